@@ -102,7 +102,5 @@ def fail_on_rejects(lines: DataFrame, job: str) -> DataFrame:
     For callers that prefer a failed batch to a quarantine table.
     """
     reason = rejection_reasons(F.col("line"))[job]
-    return lines.withColumn(
-        "_check",
-        F.when(reason.isNotNull(), F.raise_error(F.concat(F.lit(f"{job} rejects a line: "), reason))),
-    ).drop("_check")
+    failure = F.raise_error(F.concat(F.lit(f"{job} rejects a line: "), reason))
+    return lines.where(F.when(reason.isNotNull(), failure).isNull())
