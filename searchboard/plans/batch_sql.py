@@ -6,13 +6,26 @@ Each constant is a complete query over views named after the input tables
 with the Spark reports, row for row.
 """
 
-# Distinct records with their decoded line and fields (DuckDB lists are 1-based).
-_RECORDS = r"""
-WITH rec AS (
+def records_sql(feeds: tuple[str, ...] | None = None) -> str:
+    """CTEs ending in ``lines``: distinct records with their line, fields and keys.
+
+    ``lines`` carries rec_id, msg_ts, day (UTC days since the first day of
+    all records), line, f (the fields; DuckDB lists are 1-based), n_fields,
+    topic, hour_v1, hour_v2 and weight. ``feeds`` keeps only those feeds.
+    """
+    where = ""
+    if feeds:
+        where = "WHERE feed IN (" + ", ".join(f"'{name}'" for name in feeds) + ")"
+    return r"""
+WITH first_day AS (
+    SELECT min(CAST(timezone('UTC', msg_ts) AS DATE)) AS d0 FROM feed_records
+), rec AS (
     SELECT rec_id, any_value(msg_ts) AS msg_ts, any_value(decode(value)) AS line
-    FROM feed_records GROUP BY rec_id
+    FROM feed_records """ + where + r""" GROUP BY rec_id
 ), parsed AS (
-    SELECT *, string_split(rtrim(line, chr(9)), chr(9)) AS f FROM rec
+    SELECT rec.*, date_diff('day', d0, CAST(timezone('UTC', msg_ts) AS DATE))::BIGINT AS day,
+        string_split(rtrim(line, chr(9)), chr(9)) AS f
+    FROM rec, first_day
 ), keyed AS (
     SELECT *,
         len(f) AS n_fields,
@@ -29,6 +42,9 @@ WITH rec AS (
 )
 """
 
+
+_RECORDS = records_sql()
+
 # Collected log lines: one row per (file_name, line_no), file artefacts removed.
 _LOG_LINES = r"""
 WITH raw AS (
@@ -136,9 +152,7 @@ UNION ALL SELECT 'hours_v2', records, records - v2_rej - v2_def, v2_def, v2_rej
 """
 
 DAILY_BATCH_TOPIC_TOTALS_SQL = _RECORDS + """
-, first AS (SELECT min(CAST(timezone('UTC', msg_ts) AS DATE)) AS d0 FROM feed_records)
-SELECT date_diff('day', d0, CAST(timezone('UTC', msg_ts) AS DATE))::BIGINT AS batch_id, topic, count(*) AS times
-FROM lines, first WHERE topic IS NOT NULL GROUP BY 1, 2
+SELECT day AS batch_id, topic, count(*) AS times FROM lines WHERE topic IS NOT NULL GROUP BY 1, 2
 """
 
 TOPIC_BY_HOUR_SQL = _RECORDS + """

@@ -46,6 +46,24 @@ def _prepare(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
 
 
+def each_batch(handler: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """Wrap a ``foreachBatch`` handler so the micro-batch is computed once.
+
+    The handler may act on the batch several times (an emptiness test, then
+    writes); caching keeps Spark from running the stateful plan again for
+    each action.
+    """
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            handler(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return run
+
+
 def _quarantine_query(
     lines: DataFrame, job: str, path: str, checkpoint: str, trigger: dict
 ) -> StreamingQuery:
@@ -105,22 +123,16 @@ def start_top_topics_job(
     def publish(changed: DataFrame, batch_id: int) -> None:
         if changed.isEmpty():
             return
-        changed = changed.persist()
-        try:
-            sinks.add_to_topic_set(changed, job.topic_set, batch_id)
-            previous = sinks.latest_snapshot_before(
-                spark, job.leaderboard_state, batch_id, LEADERS_SCHEMA
-            )
-            board = sinks.materialize(merge_leaderboard(changed, previous, job.n))
-            sinks.append_snapshot(board, job.leaderboard_state, batch_id)
-            sinks.overwrite_table(board, job.leaders)
-        finally:
-            changed.unpersist()
+        sinks.add_to_topic_set(changed, job.topic_set, batch_id)
+        previous = sinks.latest_snapshot_before(spark, job.leaderboard_state, batch_id, LEADERS_SCHEMA)
+        board = sinks.materialize(merge_leaderboard(changed, previous, job.n))
+        sinks.append_snapshot(board, job.leaderboard_state, batch_id)
+        sinks.overwrite_table(board, job.leaders)
 
     main = (
         totals.writeStream.outputMode("update")
         .option("checkpointLocation", f"{job.checkpoint}/totals")
-        .foreachBatch(publish)
+        .foreachBatch(each_batch(publish))
         .trigger(**trigger)
         .start()
     )
@@ -160,7 +172,7 @@ def start_hour_append_job(
     main = (
         totals.writeStream.outputMode("update")
         .option("checkpointLocation", f"{job.checkpoint}/totals")
-        .foreachBatch(append)
+        .foreachBatch(each_batch(append))
         .trigger(**trigger)
         .start()
     )
@@ -195,7 +207,7 @@ def start_hour_upsert_job(
     main = (
         totals.writeStream.outputMode("update")
         .option("checkpointLocation", f"{job.checkpoint}/totals")
-        .foreachBatch(upsert)
+        .foreachBatch(each_batch(upsert))
         .trigger(**trigger)
         .start()
     )
@@ -245,6 +257,7 @@ __all__ = [
     "LIVE_FEEDS",
     "TopicJob",
     "await_all",
+    "each_batch",
     "merge_leaderboard",
     "only_feeds",
     "run_once",

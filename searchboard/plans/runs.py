@@ -39,7 +39,7 @@ def _changelog_query(
     return (
         changes.writeStream.outputMode(mode)
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: sinks.append_changes(df, path, batch_id))
+        .foreachBatch(jobs.each_batch(lambda df, batch_id: sinks.append_changes(df, path, batch_id)))
         .trigger(**AVAILABLE_NOW)
         .start()
     )
@@ -159,7 +159,7 @@ def previewed_batches(spark: SparkSession, folder: str, rows: int = 10) -> DataF
         query = (
             replay.stream()
             .writeStream.option("checkpointLocation", checkpoint)
-            .foreachBatch(keep)
+            .foreachBatch(jobs.each_batch(keep))
             .trigger(**AVAILABLE_NOW)
             .start()
         )
@@ -199,7 +199,7 @@ def streamed_new_topics(spark: SparkSession, folder: str) -> DataFrame:
         batch_topics = topics.distinct_topics(lines)
         query = (
             batch_topics.writeStream.option("checkpointLocation", checkpoint)
-            .foreachBatch(add)
+            .foreachBatch(jobs.each_batch(add))
             .trigger(**AVAILABLE_NOW)
             .start()
         )

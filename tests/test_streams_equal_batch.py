@@ -5,10 +5,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from compare import diff, spark_rows
+from compare import _norm, diff, duckdb_over, duckdb_rows, spark_rows
 from searchboard.functions import lines as L
 from searchboard.operators import hours, stores, topics
-from searchboard.plans import batch, jobs, runs, tables
+from searchboard.plans import batch, jobs, runs, runs_sql, tables
 from searchboard.sources.feeds import only_feeds
 from searchboard.streaming.replay import DayReplay
 
@@ -18,12 +18,45 @@ def folder(sf0001):
     return sf0001
 
 
+class _Runs:
+    """Each run's result, computed once per module and shared by the tests."""
+
+    def __init__(self, spark, folder):
+        self.spark, self.folder, self.rows = spark, folder, {}
+
+    def __call__(self, name):
+        if name not in self.rows:
+            self.rows[name] = getattr(runs, name)(self.spark, self.folder).collect()
+        return self.rows[name]
+
+
+@pytest.fixture(scope="module")
+def ran(spark, folder):
+    return _Runs(spark, folder)
+
+
+RUN_SQL = sorted(
+    (name[: -len("_SQL")].lower(), getattr(runs_sql, name)) for name in dir(runs_sql) if name.endswith("_SQL")
+)
+
+
+@pytest.mark.parametrize("name,sql", RUN_SQL, ids=[p[0] for p in RUN_SQL])
+def test_run_equals_sql(ran, folder, name, sql):
+    got = Counter(tuple(_norm(v) for v in row) for row in ran(name))
+    want = duckdb_rows(duckdb_over(folder), sql)
+    assert got == want, diff(got, want)
+
+
 @pytest.fixture(scope="module")
 def daily(spark, folder):
     """Batch topic counts per day, the reference for per-batch answers."""
     return [(r["batch_id"], r["topic"], r["times"]) for r in batch.daily_batch_topic_totals(spark, folder).collect()]
 
 
+def _rows(rows) -> Counter:
+    return Counter(tuple(_norm(v) for v in row) for row in rows)
+
+
 def _top(counts: Counter, n=20):
     return sorted(counts.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))[:n]
 
@@ -41,21 +74,21 @@ def _live_lines(spark, folder):
     return recs.select("rec_id", F.col("value").cast("string").alias("line"), "msg_ts")
 
 
-def test_topic_totals(spark, folder):
-    got, want = spark_rows(runs.streamed_topic_totals(spark, folder)), spark_rows(batch.topic_totals(spark, folder))
+def test_topic_totals(spark, folder, ran):
+    got, want = _rows(ran("streamed_topic_totals")), spark_rows(batch.topic_totals(spark, folder))
     assert got == want, diff(got, want)
 
 
-def test_hour_totals_both_generations(spark, folder):
+def test_hour_totals_both_generations(spark, folder, ran):
     for streamed, batched in (
-        (runs.streamed_hour_totals_v1, batch.hour_totals_v1),
-        (runs.streamed_hour_totals_v2, batch.hour_totals_v2),
+        ("streamed_hour_totals_v1", batch.hour_totals_v1),
+        ("streamed_hour_totals_v2", batch.hour_totals_v2),
     ):
-        got, want = spark_rows(streamed(spark, folder)), spark_rows(batched(spark, folder))
+        got, want = _rows(ran(streamed)), spark_rows(batched(spark, folder))
         assert got == want, diff(got, want)
 
 
-def test_hourly_windows_count_late_records(spark, folder):
+def test_hourly_windows_count_late_records(spark, folder, ran):
     lines = tables.record_lines(spark, folder, "msg_ts")
     topic = L.topic_key(L.split_fields("line"))
     want = spark_rows(
@@ -65,20 +98,20 @@ def test_hourly_windows_count_late_records(spark, folder):
         .groupBy("window_start", "topic")
         .agg(F.count("*").alias("times"))
     )
-    got = spark_rows(runs.streamed_hourly_topic_windows(spark, folder))
+    got = _rows(ran("streamed_hourly_topic_windows"))
     assert got == want, diff(got, want)
 
 
-def test_late_drop_windows_are_bounded_by_full_windows(spark, folder):
-    full = {(r[0], r[1]): r[2] for r in runs.streamed_hourly_topic_windows(spark, folder).collect()}
-    dropped = runs.streamed_windows_with_late_drop(spark, folder).collect()
+def test_late_drop_windows_are_bounded_by_full_windows(ran):
+    full = {(r[0], r[1]): r[2] for r in ran("streamed_hourly_topic_windows")}
+    dropped = ran("streamed_windows_with_late_drop")
     assert dropped
     for w, topic, times in dropped:
         assert 0 < times <= full[(w, topic)]
 
 
-def test_distinct_topic_counts_grow_to_exact(spark, folder, daily):
-    rows = sorted(runs.streamed_distinct_topic_counts(spark, folder).collect())
+def test_distinct_topic_counts_grow_to_exact(spark, folder, daily, ran):
+    rows = sorted(ran("streamed_distinct_topic_counts"))
     exact = batch.topic_set_size(spark, folder).first()["total_topics"]
     assert [r["batch_id"] for r in rows] == list(range(len(rows)))
     for r in rows:
@@ -86,18 +119,18 @@ def test_distinct_topic_counts_grow_to_exact(spark, folder, daily):
     assert rows[-1]["total_topics"] == exact
 
 
-def test_new_topics_complete_the_set(spark, folder):
-    added = runs.streamed_new_topics(spark, folder).collect()
+def test_new_topics_complete_the_set(spark, folder, ran):
+    added = ran("streamed_new_topics")
     seen = {r["topic"] for r in tables.seen_topics(spark, folder).collect()}
-    grown = {r["topic"] for r in runs.topic_set_grown_twice(spark, folder).collect()}
+    grown = {r["topic"] for r in ran("topic_set_grown_twice")}
     names = [r["topic"] for r in added]
     assert len(names) == len(set(names))
     assert seen.isdisjoint(names)
     assert seen | set(names) == grown
 
 
-def test_leaderboard_after_every_batch(spark, folder, daily):
-    rows = runs.streamed_leaderboards(spark, folder).collect()
+def test_leaderboard_after_every_batch(daily, ran):
+    rows = ran("streamed_leaderboards")
     by_batch = {}
     for r in rows:
         by_batch.setdefault(r["batch_id"], []).append((r["rank"], r["topic"], r["times"]))
@@ -106,14 +139,14 @@ def test_leaderboard_after_every_batch(spark, folder, daily):
         assert sorted(board) == want
 
 
-def test_top_topics_job_publishes_live_feed_top_20(spark, folder):
+def test_top_topics_job_publishes_live_feed_top_20(spark, folder, ran):
     want = [(t, n) for t, n in _top(Counter({r["topic"]: r["times"] for r in topics.topic_counts(_live_lines(spark, folder)).collect()}))]
-    got = runs.top_topics_job_run(spark, folder).collect()
+    got = ran("top_topics_job_run")
     assert sorted((r["topic"], r["times"]) for r in got) == sorted(want)
 
 
-def test_idle_triggers_leave_the_store(spark, folder, daily):
-    rows = runs.leaderboard_across_idle_batches(spark, folder).collect()
+def test_idle_triggers_leave_the_store(spark, folder, daily, ran):
+    rows = ran("leaderboard_across_idle_batches")
     by_trigger = {}
     for r in rows:
         by_trigger.setdefault(r["trigger_id"], set()).add((r["topic"], r["times"]))
@@ -126,20 +159,20 @@ def test_idle_triggers_leave_the_store(spark, folder, daily):
             assert by_trigger[t] == set(_top(_cumulative(daily, (t - 1) // 2)))
 
 
-def test_resume_equals_uninterrupted(spark, folder):
-    got, want = spark_rows(runs.resumed_topic_totals(spark, folder)), spark_rows(batch.topic_totals(spark, folder))
+def test_resume_equals_uninterrupted(spark, folder, ran):
+    got, want = _rows(ran("resumed_topic_totals")), spark_rows(batch.topic_totals(spark, folder))
     assert got == want, diff(got, want)
 
 
-def test_hour_upsert_job_and_resume(spark, folder):
+def test_hour_upsert_job_and_resume(spark, folder, ran):
     totals = hours.hour_counts_v2(_live_lines(spark, folder))
     want = spark_rows(stores.upserted_hour_store(tables.hour_store(spark, folder), totals))
-    for run in (runs.hour_upsert_job_run, runs.resumed_hour_upsert):
-        got = spark_rows(run(spark, folder))
+    for run in ("hour_upsert_job_run", "resumed_hour_upsert"):
+        got = _rows(ran(run))
         assert got == want, diff(got, want)
 
 
-def test_hour_append_job_snapshots(spark, folder):
+def test_hour_append_job_snapshots(spark, folder, ran):
     lines = _live_lines(spark, folder)
     replay = DayReplay(tables.feed_records(spark, folder), "")
     keyed = lines.select("rec_id", replay.day_index().alias("day"), L.hour_key_v1(L.split_fields("line")).alias("hour")).dropDuplicates(["rec_id"])
@@ -149,19 +182,19 @@ def test_hour_append_job_snapshots(spark, folder):
         snap = Counter(h for d, h in per_day if d <= b)
         for h, n in snap.items():
             want[(b, h, n)] += 1
-    got = Counter(tuple(r) for r in runs.hour_append_job_run(spark, folder).collect())
+    got = Counter(tuple(r) for r in ran("hour_append_job_run"))
     assert got == want
 
 
-def test_subscription_delivers_each_source_record_once(spark, folder):
+def test_subscription_delivers_each_source_record_once(spark, folder, ran):
     recs = only_feeds(tables.feed_records(spark, folder), jobs.LIVE_FEEDS)
     want = spark_rows(recs.select("feed", "part_idx", "msg_offset", "msg_ts", "msg_key", "value").distinct())
-    got = spark_rows(runs.subscribed_feed_records(spark, folder))
+    got = _rows(ran("subscribed_feed_records"))
     assert got == want, diff(got, want)
 
 
-def test_preview_shows_up_to_ten_distinct_records_per_batch(spark, folder):
-    rows = runs.previewed_batches(spark, folder).collect()
+def test_preview_shows_up_to_ten_distinct_records_per_batch(spark, folder, ran):
+    rows = ran("previewed_batches")
     recs = tables.record_lines(spark, folder, "msg_ts")
     replay = DayReplay(tables.feed_records(spark, folder), "")
     per_day = Counter(r["d"] for r in recs.dropDuplicates(["rec_id"]).select(replay.day_index().alias("d")).collect())
