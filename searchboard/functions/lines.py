@@ -47,68 +47,79 @@ def decode_value(value: Column | str = "value") -> Column:
     return _col(value).cast("string")
 
 
+def trimmed_line(line: Column | str = "line") -> Column:
+    """The line with all trailing tabs removed; fields are what lies between its tabs."""
+    return F.rtrim(_col(line), F.lit(TAB))
+
+
 def split_fields(line: Column | str = "line") -> Column:
-    """The line's fields: trailing tabs removed, then split on every tab."""
-    return F.split(F.rtrim(_col(line), F.lit(TAB)), TAB, -1)
+    """All fields of the line as an array: trailing tabs removed, split on every tab."""
+    return F.split(trimmed_line(line), TAB, -1)
+
 
+def field_count(line: Column | str = "line") -> Column:
+    """Number of fields; an empty line has one, a NULL line NULL.
+
+    Counted as tabs plus one, without splitting the line.
+    """
+    t = trimmed_line(line)
+    return F.length(t) - F.length(F.replace(t, F.lit(TAB), F.lit(""))) + 1
 
-def field_count(fields: Column | str = "fields") -> Column:
-    """Number of fields; an empty line has one."""
-    return F.size(_col(fields))
 
+def field(line: Column | str, position: int) -> Column:
+    """Field ``position`` (from 1) of the line, NULL when the line is shorter.
 
-def field(fields: Column | str, position: int) -> Column:
-    """Field ``position`` counted from 1, NULL when the line is shorter."""
-    return F.get(_col(fields), position - 1)
+    Cut out with ``substring_index`` on the UTF-8 bytes, with no array built.
+    """
+    t = trimmed_line(line)
+    cut = F.substring_index(F.substring_index(t, TAB, position), TAB, -1)
+    return cut if position == 1 else F.when(field_count(line) >= position, cut)
 
 
-def topic_key(fields: Column | str = "fields") -> Column:
+def topic_key(line: Column | str = "line") -> Column:
     """Third field verbatim when there are at least three fields, else NULL."""
-    f = _col(fields)
-    return F.when(F.size(f) >= MIN_TOPIC_FIELDS, F.get(f, 2))
+    return field(line, 3)
 
 
-def hour_key_v1(fields: Column | str = "fields") -> Column:
+def hour_key_v1(line: Column | str = "line") -> Column:
     """First-generation hour key: raw text before the first ':' of field 1.
 
     NULL when the line is NULL or field 1 has no ':'.
     """
-    time_field = F.get(_col(fields), 0)
+    time_field = field(line, 1)
     return F.when(F.instr(time_field, ":") > 0, F.substring_index(time_field, ":", 1))
 
 
-def trimmed_time(fields: Column | str = "fields") -> Column:
+def trimmed_time(line: Column | str = "line") -> Column:
     """Field 1 with characters U+0000 to U+0020 stripped from both ends."""
-    return F.trim(F.get(_col(fields), 0), F.lit(TIME_STRIP_CHARS))
+    return F.trim(field(line, 1), F.lit(TIME_STRIP_CHARS))
 
 
-def hour_key_v2(fields: Column | str = "fields") -> Column:
+def hour_key_v2(line: Column | str = "line") -> Column:
     """Second-generation hour key, or NULL for a rejected line.
 
     ``default`` for a non-NULL line without exactly six fields; otherwise the
     last two characters of the trimmed time field's text before its first
     ':'. Lines whose trimmed time field has no ':' are rejected.
     """
-    f = _col(fields)
-    t = trimmed_time(f)
+    t = trimmed_time(line)
     return (
-        F.when(F.size(f) != LINE_WIDTH, F.lit(DEFAULT_HOUR))
+        F.when(field_count(line) != LINE_WIDTH, F.lit(DEFAULT_HOUR))
         .when(F.instr(t, ":") > 0, F.right(F.substring_index(t, ":", 1), F.lit(2)))
     )
 
 
-def hour_weight_v2(fields: Column | str = "fields") -> Column:
+def hour_weight_v2(line: Column | str = "line") -> Column:
     """Weight of a line under the second-generation key: 1, 0 for 'default', NULL if rejected."""
-    f = _col(fields)
     return (
-        F.when(F.size(f) != LINE_WIDTH, F.lit(0))
-        .when(F.instr(trimmed_time(f), ":") > 0, F.lit(1))
+        F.when(field_count(line) != LINE_WIDTH, F.lit(0))
+        .when(F.instr(trimmed_time(line), ":") > 0, F.lit(1))
     )
 
 
-def is_default_width(fields: Column | str = "fields") -> Column:
+def is_default_width(line: Column | str = "line") -> Column:
     """True when the line does not have exactly six fields (NULL for a NULL line)."""
-    return F.size(_col(fields)) != LINE_WIDTH
+    return field_count(line) != LINE_WIDTH
 
 
 def small_int(text: Column) -> Column:

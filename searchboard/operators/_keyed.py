@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 
-from searchboard.sources.feeds import distinct_by
-
 
 def derive_once(lines: DataFrame, once_per: str | None, *cols: Column) -> DataFrame:
     """Select ``cols`` (plus the record key) and keep one row per record.
 
     Deriving before de-duplication keeps the shuffle narrow: only the record
-    key and the derived columns cross it, never the whole line.
+    key and the derived columns cross it, never the whole line. Copies of a
+    record are identical, so their derived columns are too, and a plain
+    ``distinct`` over (key, derived columns) keeps one row per record. It
+    plans as a hash aggregate with a map-side partial step, so a record
+    delivered many times sends one row per input partition.
     """
-    keep = ([once_per] if once_per else []) + list(cols)
-    return distinct_by(lines.select(*keep), once_per)
+    if once_per is None:
+        return lines.select(*cols)
+    return lines.select(once_per, *cols).distinct()

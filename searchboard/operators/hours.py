@@ -18,13 +18,13 @@ from searchboard.operators._keyed import derive_once
 
 def hour_counts_v1(lines: DataFrame, once_per: str | None = "rec_id") -> DataFrame:
     """Views per first-generation hour key: (hour, times)."""
-    keyed = derive_once(lines, once_per, L.hour_key_v1(L.split_fields("line")).alias("hour"))
+    keyed = derive_once(lines, once_per, L.hour_key_v1("line").alias("hour"))
     return keyed.where(F.col("hour").isNotNull()).groupBy("hour").agg(F.count("*").alias("times"))
 
 
 def hour_counts_v2(lines: DataFrame, once_per: str | None = "rec_id") -> DataFrame:
     """Sum of weights per second-generation hour key: (hour, times)."""
-    f = L.split_fields("line")
+    f = F.col("line")
     keyed = derive_once(
         lines, once_per, L.hour_key_v2(f).alias("hour"), L.hour_weight_v2(f).alias("weight")
     )
@@ -37,7 +37,7 @@ def hour_counts_v2(lines: DataFrame, once_per: str | None = "rec_id") -> DataFra
 
 def hour_key_mapping(lines: DataFrame, once_per: str | None = "rec_id") -> DataFrame:
     """Records per (first-generation key, second-generation key) pair, NULLs included."""
-    f = L.split_fields("line")
+    f = F.col("line")
     keyed = derive_once(
         lines, once_per, L.hour_key_v1(f).alias("hour_v1"), L.hour_key_v2(f).alias("hour_v2")
     )
@@ -46,7 +46,7 @@ def hour_key_mapping(lines: DataFrame, once_per: str | None = "rec_id") -> DataF
 
 def _used_hour_topics(lines: DataFrame, once_per: str | None) -> DataFrame:
     """(hour, topic) of six-field records whose second-generation key is not rejected."""
-    f = L.split_fields("line")
+    f = F.col("line")
     six = lines.where(L.field_count(f) == L.LINE_WIDTH)
     keyed = derive_once(six, once_per, L.hour_key_v2(f).alias("hour"), L.field(f, 3).alias("topic"))
     return keyed.where(F.col("hour").isNotNull())

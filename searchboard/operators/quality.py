@@ -20,7 +20,7 @@ JOBS = ("topics", "hours_v1", "hours_v2")
 
 def rejection_reasons(line: Column) -> dict[str, Column]:
     """Reason each job rejects ``line``, NULL when the job accepts it."""
-    f = L.split_fields(line)
+    f = line
     null_value = line.isNull()
     return {
         "topics": F.when(null_value, "null_value").when(
@@ -39,7 +39,7 @@ def rejection_reasons(line: Column) -> dict[str, Column]:
 def _outcomes(lines: DataFrame, once_per: str | None) -> DataFrame:
     line = F.col("line")
     reasons = rejection_reasons(line)
-    f = L.split_fields(line)
+    f = line
     defaulted = line.isNotNull() & (L.field_count(f) != L.LINE_WIDTH)
     return derive_once(
         lines,

@@ -19,34 +19,33 @@ def parse_lines(lines: DataFrame, once_per: str | None = "rec_id") -> DataFrame:
     Fields are verbatim; rank and click order are 32-bit integers when they
     read as one, else NULL. A NULL line gives NULL in every field.
     """
-    f = L.split_fields("line")
-    parsed = derive_once(lines, once_per, f.alias("fields"))
+    parsed = derive_once(lines, once_per, L.split_fields("line").alias("fields"))
     fields = F.col("fields")
     return parsed.select(
         *([once_per] if once_per else []),
-        L.field_count(fields).cast("int").alias("n_fields"),
-        L.field(fields, 1).alias("log_time"),
-        L.field(fields, 2).alias("user_id"),
-        L.field(fields, 3).alias("topic"),
-        L.small_int(L.field(fields, 4)).alias("result_rank"),
-        L.small_int(L.field(fields, 5)).alias("click_order"),
-        L.field(fields, 6).alias("url"),
+        F.size(fields).cast("int").alias("n_fields"),
+        F.get(fields, 0).alias("log_time"),
+        F.get(fields, 1).alias("user_id"),
+        F.get(fields, 2).alias("topic"),
+        L.small_int(F.get(fields, 3)).alias("result_rank"),
+        L.small_int(F.get(fields, 4)).alias("click_order"),
+        F.get(fields, 5).alias("url"),
     )
 
 
 def extract_topic(lines: DataFrame, once_per: str | None = "rec_id") -> DataFrame:
     """Each record keyed by its topic; NULL topic marks a rejected record."""
-    return derive_once(lines, once_per, L.topic_key(L.split_fields("line")).alias("topic"))
+    return derive_once(lines, once_per, L.topic_key("line").alias("topic"))
 
 
 def hour_keys_v1(lines: DataFrame, once_per: str | None = "rec_id") -> DataFrame:
     """Each record's first-generation hour key; NULL marks a rejected record."""
-    return derive_once(lines, once_per, L.hour_key_v1(L.split_fields("line")).alias("hour"))
+    return derive_once(lines, once_per, L.hour_key_v1("line").alias("hour"))
 
 
 def hour_keys_v2(lines: DataFrame, once_per: str | None = "rec_id") -> DataFrame:
     """Each record's second-generation hour key and weight (NULL when rejected)."""
-    f = L.split_fields("line")
+    f = F.col("line")
     return derive_once(
         lines,
         once_per,
@@ -57,7 +56,7 @@ def hour_keys_v2(lines: DataFrame, once_per: str | None = "rec_id") -> DataFrame
 
 def check_arity(lines: DataFrame, once_per: str | None = "rec_id") -> DataFrame:
     """Field count, weight (1 for exactly six fields, else 0) and the default flag."""
-    n = L.field_count(L.split_fields("line"))
+    n = L.field_count("line")
     return derive_once(
         lines,
         once_per,

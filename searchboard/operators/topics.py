@@ -23,7 +23,7 @@ TOPIC_FIELD = "topic"
 
 def _topics(lines: DataFrame, once_per: str | None, *extra: Column) -> DataFrame:
     """(key, topic, extra...) for counting records, once per record."""
-    topic = L.topic_key(L.split_fields("line")).alias(TOPIC_FIELD)
+    topic = L.topic_key("line").alias(TOPIC_FIELD)
     return derive_once(lines, once_per, topic, *extra).where(F.col(TOPIC_FIELD).isNotNull())
 
 
@@ -98,7 +98,7 @@ def oversize_topics(
     lines: DataFrame, width: int = L.LEADER_TOPIC_WIDTH, once_per: str | None = "rec_id"
 ) -> DataFrame:
     """Topics longer than ``width`` code points: (topic, chars, times)."""
-    topic = L.topic_key(L.split_fields("line"))
+    topic = L.topic_key("line")
     long_topics = derive_once(
         lines.where(F.length(topic) > width), once_per, topic.alias(TOPIC_FIELD)
     )

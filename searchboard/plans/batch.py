@@ -180,7 +180,8 @@ def top_topics_report(spark: SparkSession, folder: str, as_of: dt.date | str | N
 
 def top_topics_report_as_of_end(spark: SparkSession, folder: str) -> DataFrame:
     """The leaderboard report dated the day after the last record in the folder."""
-    last = tables.feed_records(spark, folder).select(F.date_add(F.max(F.to_date("msg_ts")), 1)).scalar()
+    last_day = tables.feed_records(spark, folder).select(F.max(feeds.utc_day("msg_ts")) + 1).scalar()
+    last = F.date_from_unix_date(last_day.cast("int"))
     return reports.top_topics_report(tables.topic_leaders(spark, folder), last)
 
 

@@ -100,11 +100,17 @@ class TopicJob:
     quarantine: str
     checkpoint: str
     n: int = 20
+    keep_history: bool = False
 
     @property
     def leaderboard_state(self) -> str:
         return f"{self.checkpoint}/leaderboard"
 
+    @property
+    def board_history(self) -> str:
+        """Every batch's top N, by batch id (kept for audits and dashboards)."""
+        return f"{self.checkpoint}/leaderboard_history"
+
 
 def start_top_topics_job(
     spark: SparkSession, records: DataFrame, job: TopicJob, trigger: dict = DEFAULT_TRIGGER
@@ -112,22 +118,30 @@ def start_top_topics_job(
     """Stream topic totals; grow the topic set and publish the top N after each batch.
 
     The leaderboard is kept incrementally: each batch merges the totals it
-    changed into the previous top N (kept per batch under the checkpoint),
-    so no batch re-ranks every topic. Idle batches leave both stores as they
+    changed into the previous top N (kept in a two-slot state table under
+    the checkpoint), so no batch re-ranks every topic. ``keep_history``
+    also keeps every batch's top N. Idle batches leave both stores as they
     are.
     """
     _prepare(spark)
     lines = running.stream_lines(records)
     totals = running.running_topic_totals(lines)
 
+    state = sinks.SlotState(job.leaderboard_state)
+
     def publish(changed: DataFrame, batch_id: int) -> None:
         if changed.isEmpty():
             return
         sinks.add_to_topic_set(changed, job.topic_set, batch_id)
-        previous = sinks.latest_snapshot_before(spark, job.leaderboard_state, batch_id, LEADERS_SCHEMA)
-        board = sinks.materialize(merge_leaderboard(changed, previous, job.n))
-        sinks.append_snapshot(board, job.leaderboard_state, batch_id)
-        sinks.overwrite_table(board, job.leaders)
+        previous, slot = state.previous(spark, batch_id, LEADERS_SCHEMA)
+        board = merge_leaderboard(changed, previous, job.n).persist()
+        try:
+            state.write(board, batch_id, slot)
+            if job.keep_history:
+                sinks.append_snapshot(board, job.board_history, batch_id)
+            sinks.overwrite_table(board, job.leaders)
+        finally:
+            board.unpersist()
 
     main = (
         totals.writeStream.outputMode("update")
@@ -147,27 +161,38 @@ class HourAppendJob:
     quarantine: str
     checkpoint: str
 
+    @property
+    def snapshot_state(self) -> str:
+        return f"{self.checkpoint}/snapshot"
+
 
 def start_hour_append_job(
     spark: SparkSession, records: DataFrame, job: HourAppendJob, trigger: dict = DEFAULT_TRIGGER
 ) -> list[StreamingQuery]:
     """Stream first-generation hour totals; append a full snapshot after each batch.
 
-    The snapshot of batch b is the snapshot of the batch before it with the
-    totals batch b changed merged in. A replayed batch replaces its own
-    snapshot; an idle batch appends nothing.
+    The snapshot of batch b is the snapshot of the batch before it (kept in
+    a two-slot state table under the checkpoint) with the totals batch b
+    changed merged in, so no batch reads the growing snapshot table. A
+    replayed batch replaces its own snapshot; an idle batch appends nothing.
     """
     _prepare(spark)
     lines = running.stream_lines(records)
     totals = running.running_hour_totals_v1(lines)
 
+    state = sinks.SlotState(job.snapshot_state)
+
     def append(changed: DataFrame, batch_id: int) -> None:
         if changed.isEmpty():
             return
-        previous = sinks.latest_snapshot_before(spark, job.snapshots, batch_id, HOURS_SCHEMA)
+        previous, slot = state.previous(spark, batch_id, HOURS_SCHEMA)
         both = previous.unionByName(changed.select("hour", "times"))
-        snapshot = both.groupBy("hour").agg(F.max("times").alias("times"))
-        sinks.append_snapshot(sinks.materialize(snapshot), job.snapshots, batch_id)
+        snapshot = both.groupBy("hour").agg(F.max("times").alias("times")).persist()
+        try:
+            state.write(snapshot, batch_id, slot)
+            sinks.append_snapshot(snapshot, job.snapshots, batch_id)
+        finally:
+            snapshot.unpersist()
 
     main = (
         totals.writeStream.outputMode("update")

@@ -214,7 +214,7 @@ def streamed_new_topics(spark: SparkSession, folder: str) -> DataFrame:
 
 # Leaderboards -------------------------------------------------------------------
 
-def _topic_job(spark: SparkSession, folder: str, name: str, feeds=None) -> tuple[DayReplay, jobs.TopicJob]:
+def _topic_job(spark: SparkSession, folder: str, name: str, keep_history: bool = False) -> tuple[DayReplay, jobs.TopicJob]:
     run, replay = _replay(spark, folder, name)
     job = jobs.TopicJob(
         leaders=f"{run}/leaders",
@@ -222,6 +222,7 @@ def _topic_job(spark: SparkSession, folder: str, name: str, feeds=None) -> tuple
         quarantine=f"{run}/quarantine",
         checkpoint=f"{run}/checkpoint",
         n=LEADERBOARD_SIZE,
+        keep_history=keep_history,
     )
     sinks.create_table(tables.topic_leaders(spark, folder), job.leaders)
     sinks.import_topic_set(tables.seen_topics(spark, folder), job.topic_set)
@@ -238,9 +239,9 @@ def _run_topic_job(replay: DayReplay, job: jobs.TopicJob, feeds=None):
 
 def streamed_leaderboards(spark: SparkSession, folder: str) -> DataFrame:
     """The top 20 after every batch, kept incrementally: (batch_id, rank, topic, times)."""
-    replay, job = _topic_job(spark, folder, "leaderboard")
+    replay, job = _topic_job(spark, folder, "leaderboard", keep_history=True)
     replay.run(replay.days(), _run_topic_job(replay, job))
-    boards = sinks.read_snapshots(spark, job.leaderboard_state)
+    boards = sinks.read_snapshots(spark, job.board_history)
     order = Window.partitionBy("batch_id").orderBy(F.desc("times"), F.asc("topic"))
     return boards.select(
         "batch_id", F.row_number().over(order).cast("int").alias("rank"), "topic", "times"
@@ -377,8 +378,8 @@ def hour_snapshots_appended_twice(spark: SparkSession, folder: str) -> DataFrame
     replay = DayReplay(tables.feed_records(spark, folder), "")
     lines = tables.record_lines(spark, folder, "msg_ts")
     keyed = lines.select(
-        "rec_id", replay.day_index().alias("day"), L.hour_key_v1(L.split_fields("line")).alias("hour")
-    ).dropDuplicates(["rec_id"])
+        "rec_id", replay.day_index().alias("day"), L.hour_key_v1("line").alias("hour")
+    ).distinct()
     daily = sinks.materialize(
         keyed.where(F.col("hour").isNotNull()).groupBy("day", "hour").agg(F.count("*").alias("times"))
     )

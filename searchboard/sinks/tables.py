@@ -22,6 +22,7 @@ read of itself would empty it.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,20 +69,34 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _location(uri: str) -> str:
+    return re.sub(r"^file:/+", "/", uri).rstrip("/")
+
+
+def reads_from(df: DataFrame, path: str) -> bool:
+    """True when computing ``df`` reads files of the table at ``path``."""
+    root = _location(path) + "/"
+    return any(_location(f).startswith(root) for f in df.inputFiles())
+
+
 def overwrite_table(df: DataFrame, path: str, skip_empty: bool = True) -> bool:
     """Replace the rows of the table at ``path`` with ``df``, keeping its definition.
 
     Returns False (and writes nothing) when ``df`` is empty and
     ``skip_empty`` is set, so an idle batch never wipes a stored table.
+    When ``df`` reads the table it replaces, it is materialised first.
     """
     spark = df.sparkSession
     if table_exists(spark, path):
         df = conform(df, spark.read.parquet(path).schema)
-    rows = materialize(df)
-    if skip_empty and rows.isEmpty():
-        return False
-    rows.write.mode("overwrite").parquet(path)
-    return True
+    rows = materialize(df) if reads_from(df, path) else df.persist()
+    try:
+        if skip_empty and rows.isEmpty():
+            return False
+        rows.write.mode("overwrite").parquet(path)
+        return True
+    finally:
+        rows.unpersist()
 
 
 def append_snapshot(df: DataFrame, path: str, batch_id: int) -> bool:
@@ -139,8 +154,8 @@ def upsert_hours(totals: DataFrame, path: str, skip_empty: bool = True) -> bool:
     return True
 
 
-def add_to_topic_set(topics: DataFrame, path: str, batch_id: int | None = None) -> DataFrame:
-    """Add topics not yet in the set at ``path``; returns the members added.
+def add_to_topic_set(topics: DataFrame, path: str, batch_id: int | None = None) -> int:
+    """Add topics not yet in the set at ``path``; returns how many were added.
 
     The set is an append-only table of (topic, added_batch). Members already
     present are never written again, so repeating a batch adds nothing and no
@@ -152,16 +167,21 @@ def add_to_topic_set(topics: DataFrame, path: str, batch_id: int | None = None)
         [T.StructField("topic", T.StringType()), T.StructField("added_batch", T.LongType())]
     )
     current = read_table(spark, path, schema).select("topic")
-    added = materialize(
+    added = (
         topics.select("topic")
         .where(F.col("topic").isNotNull())
         .distinct()
         .join(current, "topic", "left_anti")
         .withColumn("added_batch", F.lit(batch_id).cast("bigint"))
+        .persist()
     )
-    if not added.isEmpty():
-        added.write.mode("append").parquet(path)
-    return added
+    try:
+        count = added.count()
+        if count:
+            added.write.mode("append").parquet(path)
+        return count
+    finally:
+        added.unpersist()
 
 
 def import_topic_set(members: DataFrame, path: str) -> None:
@@ -189,6 +209,48 @@ def latest_totals(
     return changes.groupBy(*keys).agg(F.max(value).alias(value))
 
 
+class SlotState:
+    """The latest small table a stream keeps between batches (a top N, a snapshot).
+
+    Kept replay-safe in two slots: a batch reads the newest table written by
+    an earlier batch and writes its own into the other slot, so a replayed
+    batch still finds the table it started from, and each batch reads and
+    writes a bounded amount however long the stream runs.
+    """
+
+    def __init__(self, path: str):
+        self.path = path
+
+    def previous(self, spark: SparkSession, batch_id: int, schema: T.StructType) -> tuple[DataFrame, int]:
+        """(newest table written before ``batch_id``, slot to write next)."""
+        empty = spark.createDataFrame([], schema)
+        if not table_exists(spark, self.path):
+            return empty, 0
+        stored = spark.read.parquet(self.path)
+        marks = (
+            stored.where(F.col(BATCH_COL) < int(batch_id))
+            .groupBy("slot")
+            .agg(F.max(BATCH_COL).alias("newest"))
+            .collect()
+        )
+        if not marks:
+            return empty, 0
+        best = max(marks, key=lambda r: r["newest"])
+        rows = stored.where((F.col("slot") == best["slot"]) & (F.col(BATCH_COL) == best["newest"]))
+        return conform(rows, schema), 1 - best["slot"]
+
+    def write(self, df: DataFrame, batch_id: int, slot: int) -> None:
+        tagged = df.withColumn(BATCH_COL, F.lit(int(batch_id)).cast("bigint")).withColumn(
+            "slot", F.lit(int(slot))
+        )
+        (
+            tagged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("slot")
+            .parquet(self.path)
+        )
+
+
 def show_preview(batch: DataFrame, rows: int = 10) -> DataFrame:
     """Print up to ``rows`` raw messages of a batch, untruncated; returns them."""
     preview = batch.limit(rows)

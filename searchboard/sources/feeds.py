@@ -127,7 +127,9 @@ def distinct_by(df: DataFrame, key: str | list[str] | None) -> DataFrame:
 
     Redelivered copies are identical, so any row of a key stands for it.
     Spark plans this as a partial aggregate before the shuffle, so a key with
-    a huge number of copies sends at most one row per input partition.
+    a huge number of copies sends at most one row per input partition. When
+    every selected column is fixed by the key, ``DataFrame.distinct`` is the
+    cheaper form (a hash aggregate rather than a sort).
     """
     if key is None:
         return df
@@ -136,17 +138,29 @@ def distinct_by(df: DataFrame, key: str | list[str] | None) -> DataFrame:
 
 
 def decoded_records(records: DataFrame, *keep: str | Column) -> DataFrame:
-    """Distinct source records as ``rec_id``, ``line`` and any kept columns."""
+    """Distinct source records as ``rec_id``, ``line`` and any kept columns.
+
+    Copies are identical in every column, so ``distinct`` keeps one row per
+    record (a hash aggregate, partial before the shuffle).
+    """
     cols = [F.col("rec_id"), decode_value("value").alias("line"), *keep]
-    return distinct_by(records.select(*cols), "rec_id")
+    return records.select(*cols).distinct()
+
 
+SECONDS_PER_DAY = 86400
 
-def day_index(ts: Column | str, origin: Column) -> Column:
-    """Whole UTC days from ``origin`` (a DATE) to the day of ``ts``."""
+
+def utc_day(ts: Column | str) -> Column:
+    """Days since 1970-01-01 of ``ts`` in UTC, whatever the session time zone."""
     ts_col = F.col(ts) if isinstance(ts, str) else ts
-    return F.datediff(F.to_date(ts_col), origin).cast("bigint")
+    return F.floor(F.unix_seconds(ts_col) / SECONDS_PER_DAY).cast("bigint")
+
+
+def day_index(ts: Column | str, origin: Column | int) -> Column:
+    """Whole UTC days from ``origin`` (a UTC day number) to the day of ``ts``."""
+    return (utc_day(ts) - origin).cast("bigint")
 
 
 def first_day(records: DataFrame, ts: str = "msg_ts") -> Column:
-    """The first UTC day in the records, as a scalar subquery column."""
-    return records.select(F.min(F.to_date(ts))).scalar()
+    """The first UTC day number in the records, as a scalar subquery column."""
+    return records.select(F.min(utc_day(ts))).scalar()

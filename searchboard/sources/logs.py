@@ -24,13 +24,13 @@ def clean_log_lines(rows: DataFrame) -> DataFrame:
 
     One trailing carriage return is removed from every line, and one leading
     U+FEFF from line 1 of a file. Everything else, blank lines included, is
-    kept.
+    kept. Rows shipped twice are identical, so ``distinct`` keeps one.
     """
     no_cr = without_carriage_return(F.col("line"))
     first_line_bom = (F.col("line_no") == 1) & no_cr.startswith(BOM)
     return (
         rows.select("file_name", "line_no", "line")
-        .dropDuplicates(["file_name", "line_no"])
+        .distinct()
         .withColumn(
             "line",
             F.when(first_line_bom, no_cr.substr(F.lit(2), F.length(no_cr))).otherwise(no_cr),

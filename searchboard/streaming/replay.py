@@ -10,28 +10,28 @@ the records are not changed.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchboard.sources.feeds import FEED_RECORD_SCHEMA
+from searchboard.sources.feeds import FEED_RECORD_SCHEMA, SECONDS_PER_DAY, day_index, utc_day
 
 
 class DayReplay:
     """Lands stored records into ``landing`` one UTC day at a time."""
 
-    def __init__(self, records: DataFrame, landing: str, origin: dt.date | None = None):
+    def __init__(self, records: DataFrame, landing: str, origin: int | None = None):
         self.records = records
         self.landing = landing
         self.spark = records.sparkSession
         if origin is None:
-            origin = records.agg(F.min(F.to_date("msg_ts"))).first()[0]
+            origin = records.agg(F.min(utc_day("msg_ts"))).first()[0]
         self.origin = origin
 
     def day_index(self):
-        return F.datediff(F.to_date("msg_ts"), F.lit(self.origin)).cast("bigint")
+        """The record's batch: UTC days since the first day."""
+        return day_index("msg_ts", F.lit(self.origin))
 
     def days(self) -> list[int]:
         """The day indexes present in the records, in order (one small row per day)."""
@@ -39,8 +39,17 @@ class DayReplay:
         return sorted(r["d"] for r in rows if r["d"] is not None)
 
     def land_day(self, day: int) -> None:
-        """Append the records of day ``day`` to the landing folder."""
-        self.records.where(self.day_index() == int(day)).write.mode("append").parquet(self.landing)
+        """Append the records of day ``day`` to the landing folder.
+
+        The day is selected by a time range, which the Parquet scan can use
+        to skip row groups of other days.
+        """
+        start = (self.origin + int(day)) * SECONDS_PER_DAY
+        ts = F.col("msg_ts")
+        in_day = (ts >= F.timestamp_seconds(F.lit(start))) & (
+            ts < F.timestamp_seconds(F.lit(start + SECONDS_PER_DAY))
+        )
+        self.records.where(in_day).write.mode("append").parquet(self.landing)
 
     def land_nothing(self) -> None:
         """Land a file without records, which makes an empty micro-batch."""

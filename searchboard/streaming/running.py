@@ -58,7 +58,7 @@ def running_hour_totals_v2(lines: DataFrame) -> DataFrame:
 
 def first_seen_topics(lines: DataFrame) -> DataFrame:
     """Each topic once, in the batch where the stream first sees it."""
-    topic = L.topic_key(L.split_fields("line")).alias("topic")
+    topic = L.topic_key("line").alias("topic")
     return lines.select(topic).where(F.col("topic").isNotNull()).dropDuplicates(["topic"])
 
 
@@ -73,7 +73,7 @@ def hourly_topic_windows(lines: DataFrame) -> DataFrame:
     Lines must carry ``msg_ts``. Under a watermark, windows older than it
     are finalised and their state dropped.
     """
-    topic = L.topic_key(L.split_fields("line"))
+    topic = L.topic_key("line")
     keyed = lines.select(F.window("msg_ts", "1 hour").alias("w"), topic.alias("topic"))
     return (
         keyed.where(F.col("topic").isNotNull())

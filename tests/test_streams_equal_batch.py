@@ -90,7 +90,7 @@ def test_hour_totals_both_generations(spark, folder, ran):
 
 def test_hourly_windows_count_late_records(spark, folder, ran):
     lines = tables.record_lines(spark, folder, "msg_ts")
-    topic = L.topic_key(L.split_fields("line"))
+    topic = L.topic_key("line")
     want = spark_rows(
         lines.select("rec_id", F.date_trunc("hour", "msg_ts").alias("window_start"), topic.alias("topic"))
         .dropDuplicates(["rec_id"])
@@ -175,7 +175,7 @@ def test_hour_upsert_job_and_resume(spark, folder, ran):
 def test_hour_append_job_snapshots(spark, folder, ran):
     lines = _live_lines(spark, folder)
     replay = DayReplay(tables.feed_records(spark, folder), "")
-    keyed = lines.select("rec_id", replay.day_index().alias("day"), L.hour_key_v1(L.split_fields("line")).alias("hour")).dropDuplicates(["rec_id"])
+    keyed = lines.select("rec_id", replay.day_index().alias("day"), L.hour_key_v1("line").alias("hour")).dropDuplicates(["rec_id"])
     per_day = [(r["day"], r["hour"]) for r in keyed.where(F.col("hour").isNotNull()).collect()]
     want = Counter()
     for b in sorted({d for d, _ in per_day}):
