@@ -58,27 +58,22 @@ def split_fields(line: Column | str = "line") -> Column:
 
 
 def field_count(line: Column | str = "line") -> Column:
-    """Number of fields; an empty line has one, a NULL line NULL.
-
-    Counted as tabs plus one, without splitting the line.
-    """
-    t = trimmed_line(line)
-    return F.length(t) - F.length(F.replace(t, F.lit(TAB), F.lit(""))) + 1
+    """Number of fields; an empty line has one, a NULL line NULL."""
+    return F.size(split_fields(line))
 
 
 def field(line: Column | str, position: int) -> Column:
     """Field ``position`` (from 1) of the line, NULL when the line is shorter.
 
-    Cut out with ``substring_index`` on the UTF-8 bytes, with no array built.
+    Within one projection Spark splits each line once, however many fields
+    and counts are taken from it.
     """
-    t = trimmed_line(line)
-    cut = F.substring_index(F.substring_index(t, TAB, position), TAB, -1)
-    return cut if position == 1 else F.when(field_count(line) >= position, cut)
+    return F.get(split_fields(line), position - 1)
 
 
 def topic_key(line: Column | str = "line") -> Column:
     """Third field verbatim when there are at least three fields, else NULL."""
-    return field(line, 3)
+    return F.when(field_count(line) >= MIN_TOPIC_FIELDS, field(line, 3))
 
 
 def hour_key_v1(line: Column | str = "line") -> Column:

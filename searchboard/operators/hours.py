@@ -17,9 +17,13 @@ from searchboard.operators._keyed import derive_once
 
 
 def hour_counts_v1(lines: DataFrame, once_per: str | None = "rec_id") -> DataFrame:
-    """Views per first-generation hour key: (hour, times)."""
+    """Views per first-generation hour key: (hour, times).
+
+    Rejected records form a NULL group, dropped after aggregating (see
+    :mod:`searchboard.operators.topics` for why not before).
+    """
     keyed = derive_once(lines, once_per, L.hour_key_v1("line").alias("hour"))
-    return keyed.where(F.col("hour").isNotNull()).groupBy("hour").agg(F.count("*").alias("times"))
+    return keyed.groupBy("hour").agg(F.count("hour").alias("times")).where(F.col("times") > 0)
 
 
 def hour_counts_v2(lines: DataFrame, once_per: str | None = "rec_id") -> DataFrame:
@@ -29,9 +33,10 @@ def hour_counts_v2(lines: DataFrame, once_per: str | None = "rec_id") -> DataFra
         lines, once_per, L.hour_key_v2(f).alias("hour"), L.hour_weight_v2(f).alias("weight")
     )
     return (
-        keyed.where(F.col("hour").isNotNull())
-        .groupBy("hour")
-        .agg(F.sum("weight").cast("bigint").alias("times"))
+        keyed.groupBy("hour")
+        .agg(F.sum("weight").cast("bigint").alias("times"), F.count("hour").alias("_records"))
+        .where(F.col("_records") > 0)
+        .drop("_records")
     )
 
 
@@ -44,18 +49,25 @@ def hour_key_mapping(lines: DataFrame, once_per: str | None = "rec_id") -> DataF
     return keyed.groupBy("hour_v1", "hour_v2").agg(F.count("*").alias("records"))
 
 
-def _used_hour_topics(lines: DataFrame, once_per: str | None) -> DataFrame:
-    """(hour, topic) of six-field records whose second-generation key is not rejected."""
-    f = F.col("line")
-    six = lines.where(L.field_count(f) == L.LINE_WIDTH)
-    keyed = derive_once(six, once_per, L.hour_key_v2(f).alias("hour"), L.field(f, 3).alias("topic"))
-    return keyed.where(F.col("hour").isNotNull())
-
-
 def topic_hour_matrix(lines: DataFrame, once_per: str | None = "rec_id") -> DataFrame:
-    """Views per (hour, topic) over six-field records with a usable hour key."""
-    return _used_hour_topics(lines, once_per).groupBy("hour", "topic").agg(
-        F.count("*").alias("times")
+    """Views per (hour, topic) over six-field records with a usable hour key.
+
+    The second-generation weight is 1 exactly for those records (0 for other
+    widths, NULL when rejected), so groups whose weights sum to 0 or NULL
+    hold no used record and are dropped after aggregating.
+    """
+    f = F.col("line")
+    keyed = derive_once(
+        lines,
+        once_per,
+        L.hour_key_v2(f).alias("hour"),
+        L.field(f, 3).alias("topic"),
+        L.hour_weight_v2(f).alias("weight"),
+    )
+    return (
+        keyed.groupBy("hour", "topic")
+        .agg(F.sum("weight").cast("bigint").alias("times"))
+        .where(F.col("times") > 0)
     )
 
 

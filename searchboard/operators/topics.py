@@ -8,6 +8,10 @@ three fields, or a NULL line, are rejected and left out of every aggregate.
 All aggregates are plain ``groupBy`` aggregations: Spark combines partial
 counts before the shuffle, so a topic that carries a large share of all
 views costs one partial row per input partition, not one row per view.
+
+Rejected records (NULL topic) are dropped after aggregating, by a count of
+non-NULL topics. A filter on the topic itself would be pushed below the
+aggregate and make Spark parse every line twice.
 """
 
 from __future__ import annotations
@@ -22,14 +26,19 @@ TOPIC_FIELD = "topic"
 
 
 def _topics(lines: DataFrame, once_per: str | None, *extra: Column) -> DataFrame:
-    """(key, topic, extra...) for counting records, once per record."""
+    """(key, topic, extra...) once per record; topic is NULL for rejected records."""
     topic = L.topic_key("line").alias(TOPIC_FIELD)
-    return derive_once(lines, once_per, topic, *extra).where(F.col(TOPIC_FIELD).isNotNull())
+    return derive_once(lines, once_per, topic, *extra)
+
+
+def _views() -> Column:
+    """Views of a topic group; 0 only for the group of rejected records."""
+    return F.count(TOPIC_FIELD).alias("times")
 
 
 def topic_counts(lines: DataFrame, once_per: str | None = "rec_id") -> DataFrame:
     """Views per topic: (topic, times BIGINT)."""
-    return _topics(lines, once_per).groupBy(TOPIC_FIELD).agg(F.count("*").alias("times"))
+    return _topics(lines, once_per).groupBy(TOPIC_FIELD).agg(_views()).where(F.col("times") > 0)
 
 
 def distinct_topics(lines: DataFrame) -> DataFrame:
@@ -38,7 +47,7 @@ def distinct_topics(lines: DataFrame) -> DataFrame:
     Copies of a record carry the same topic, so no record de-duplication is
     needed here.
     """
-    return _topics(lines, None).select(TOPIC_FIELD).distinct()
+    return topic_counts(lines, once_per=None).select(TOPIC_FIELD)
 
 
 def distinct_topic_count(lines: DataFrame) -> DataFrame:
@@ -75,9 +84,11 @@ def approx_top_topics(
     bounded by a small multiple of (records / max_tracked).
     """
     sketch = _topics(lines, once_per).agg(
-        F.expr(f"approx_top_k({TOPIC_FIELD}, {int(n)}, {int(max_tracked)})").alias("top")
+        F.expr(f"approx_top_k({TOPIC_FIELD}, {int(n) + 1}, {int(max_tracked)})").alias("top")
     )
-    return sketch.select(F.inline("top")).select(
+    # One slot more than asked for, since rejected records count as a NULL item.
+    items = F.slice(F.filter("top", lambda t: t["item"].isNotNull()), 1, int(n))
+    return sketch.select(F.inline(items)).select(
         F.col("item").alias(TOPIC_FIELD), F.col("count").cast("bigint").alias("times")
     )
 
@@ -112,11 +123,8 @@ def topic_first_last_seen(lines: DataFrame, once_per: str | None = "rec_id") ->
     return (
         _topics(lines, once_per, F.col("msg_ts"))
         .groupBy(TOPIC_FIELD)
-        .agg(
-            F.min("msg_ts").alias("first_seen"),
-            F.max("msg_ts").alias("last_seen"),
-            F.count("*").alias("times"),
-        )
+        .agg(F.min("msg_ts").alias("first_seen"), F.max("msg_ts").alias("last_seen"), _views())
+        .where(F.col("times") > 0)
     )
 
 
@@ -127,7 +135,8 @@ def batch_topic_counts(
     return (
         _topics(lines, once_per, F.col(batch_col).cast("bigint").alias("batch_id"))
         .groupBy("batch_id", TOPIC_FIELD)
-        .agg(F.count("*").alias("times"))
+        .agg(_views())
+        .where(F.col("times") > 0)
     )
 
 
