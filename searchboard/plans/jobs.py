@@ -117,7 +117,9 @@ def start_top_topics_job(
 ) -> list[StreamingQuery]:
     """Stream topic totals; grow the topic set and publish the top N after each batch.
 
-    The leaderboard is kept incrementally: each batch merges the totals it
+    Only topics new to the stream are checked against the stored topic set,
+    and only in the hash buckets they fall in, so the set is not scanned
+    every batch. The leaderboard is kept incrementally: each batch merges the totals it
     changed into the previous top N (kept in a two-slot state table under
     the checkpoint), so no batch re-ranks every topic. ``keep_history``
     also keeps every batch's top N. Idle batches leave both stores as they

@@ -195,10 +195,9 @@ def streamed_new_topics(spark: SparkSession, folder: str) -> DataFrame:
 
     def once() -> None:
         jobs._prepare(spark)
-        lines = replay.stream().select(F.col("value").cast("string").alias("line"))
-        batch_topics = topics.distinct_topics(lines)
+        topics_seen = replay.stream().select(L.topic_key(F.col("value").cast("string")).alias("topic"))
         query = (
-            batch_topics.writeStream.option("checkpointLocation", checkpoint)
+            topics_seen.writeStream.option("checkpointLocation", checkpoint)
             .foreachBatch(jobs.each_batch(add))
             .trigger(**AVAILABLE_NOW)
             .start()

@@ -10,8 +10,8 @@ writing the same ``batch_id`` again must leave the same table.
   a replayed batch replaces its own rows only (the hour snapshots).
 * :func:`upsert_hours` replaces the totals of known hour keys and inserts new
   ones, leaving other rows alone (the hour table).
-* :func:`add_to_topic_set` adds members not yet present; nothing is removed
-  (the seen-topic set).
+* :func:`add_to_topic_set` adds members not yet present, reading only the
+  hash buckets they fall in; nothing is removed (the seen-topic set).
 * :func:`append_changes` and :func:`latest_totals` keep the changed keys an
   update-mode aggregate emits, and read back the current totals.
 
@@ -25,7 +25,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -34,6 +34,13 @@ from searchboard.operators.stores import upserted_hour_store
 from searchboard.session import checkpoint_root
 
 BATCH_COL = "batch_id"
+TOPIC_SET_SCHEMA = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("added_batch", T.LongType()),
+        T.StructField("bucket", T.IntegerType()),
+    ]
+)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -154,42 +161,64 @@ def upsert_hours(totals: DataFrame, path: str, skip_empty: bool = True) -> bool:
     return True
 
 
+# Hash buckets of the topic set; a set add reads only the buckets its topics fall in.
+TOPIC_SET_BUCKETS = 64
+
+
+def topic_bucket(topic: str = "topic") -> Column:
+    return F.pmod(F.xxhash64(topic), F.lit(TOPIC_SET_BUCKETS)).cast("int")
+
+
 def add_to_topic_set(topics: DataFrame, path: str, batch_id: int | None = None) -> int:
     """Add topics not yet in the set at ``path``; returns how many were added.
 
-    The set is an append-only table of (topic, added_batch). Members already
-    present are never written again, so repeating a batch adds nothing and no
-    member is ever removed. ``added_batch`` records the batch that first
-    added a member (NULL for members imported from elsewhere).
+    The set is an append-only table of (topic, added_batch), partitioned by
+    a hash bucket of the topic. Only the buckets of the incoming topics are
+    read, so a batch with few new topics touches a small part of the set.
+    Members already present are never written again, so repeating a batch
+    adds nothing and no member is ever removed. ``added_batch`` records the
+    batch that first added a member (NULL for members imported from
+    elsewhere).
     """
     spark = topics.sparkSession
-    schema = T.StructType(
-        [T.StructField("topic", T.StringType()), T.StructField("added_batch", T.LongType())]
-    )
-    current = read_table(spark, path, schema).select("topic")
-    added = (
+    candidates = (
         topics.select("topic")
         .where(F.col("topic").isNotNull())
         .distinct()
-        .join(current, "topic", "left_anti")
-        .withColumn("added_batch", F.lit(batch_id).cast("bigint"))
+        .withColumn("bucket", topic_bucket())
         .persist()
     )
     try:
-        count = added.count()
-        if count:
-            added.write.mode("append").parquet(path)
-        return count
+        buckets = [r["bucket"] for r in candidates.select("bucket").distinct().collect()]
+        if not buckets:
+            return 0
+        current = (
+            read_table(spark, path, TOPIC_SET_SCHEMA)
+            .where(F.col("bucket").isin(buckets))
+            .select("bucket", "topic")
+        )
+        added = (
+            candidates.join(current, ["bucket", "topic"], "left_anti")
+            .select("topic", F.lit(batch_id).cast("bigint").alias("added_batch"), "bucket")
+            .persist()
+        )
+        try:
+            count = added.count()
+            if count:
+                added.write.mode("append").partitionBy("bucket").parquet(path)
+            return count
+        finally:
+            added.unpersist()
     finally:
-        added.unpersist()
+        candidates.unpersist()
 
 
 def import_topic_set(members: DataFrame, path: str) -> None:
     """Start the set at ``path`` from existing members (their added_batch is NULL)."""
-    create_table(
-        members.select("topic").distinct().withColumn("added_batch", F.lit(None).cast("bigint")),
-        path,
+    rows = members.select("topic").distinct().select(
+        "topic", F.lit(None).cast("bigint").alias("added_batch"), topic_bucket().alias("bucket")
     )
+    rows.write.mode("overwrite").partitionBy("bucket").parquet(path)
 
 
 def append_changes(changes: DataFrame, path: str, batch_id: int) -> bool:

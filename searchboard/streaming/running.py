@@ -43,9 +43,28 @@ def stream_lines(records: DataFrame, horizon: str | None = DEDUPE_HORIZON, *keep
     return distinct.select("rec_id", decode_value("value").alias("line"), *keep)
 
 
-def running_topic_totals(lines: DataFrame) -> DataFrame:
-    """Views per topic since the stream started (lines already distinct)."""
-    return topics.topic_counts(lines, once_per=None)
+def running_topic_totals(lines: DataFrame, with_first_seen: bool = False) -> DataFrame:
+    """Views per topic since the stream started (lines already distinct).
+
+    ``with_first_seen`` adds ``first_seen_at``, the time of the micro-batch
+    that first saw the topic, and ``batch_at``, the time of the current
+    micro-batch (both the batch timestamp Spark fixes per micro-batch and
+    keeps on replay). A topic new to the stream has the two equal.
+    """
+    if not with_first_seen:
+        return topics.topic_counts(lines, once_per=None)
+    keyed = lines.select(L.topic_key("line").alias("topic"), F.current_timestamp().alias("_seen_at"))
+    return (
+        keyed.groupBy("topic")
+        .agg(F.count("topic").alias("times"), F.min("_seen_at").alias("first_seen_at"))
+        .where(F.col("times") > 0)
+        .withColumn("batch_at", F.current_timestamp())
+    )
+
+
+def new_to_stream(changed: DataFrame) -> DataFrame:
+    """Rows of a batch of running topic totals whose topic the stream had not seen before."""
+    return changed.where(F.col("first_seen_at") == F.col("batch_at"))
 
 
 def running_hour_totals_v1(lines: DataFrame) -> DataFrame:
