@@ -162,7 +162,7 @@ def upsert_hours(totals: DataFrame, path: str, skip_empty: bool = True) -> bool:
 
 
 # Hash buckets of the topic set; a set add reads only the buckets its topics fall in.
-TOPIC_SET_BUCKETS = 64
+TOPIC_SET_BUCKETS = 16
 
 
 def topic_bucket(topic: str = "topic") -> Column:
@@ -205,7 +205,8 @@ def add_to_topic_set(topics: DataFrame, path: str, batch_id: int | None = None)
         try:
             count = added.count()
             if count:
-                added.write.mode("append").partitionBy("bucket").parquet(path)
+                # One file per touched bucket rather than one per task and bucket.
+                added.repartition("bucket").write.mode("append").partitionBy("bucket").parquet(path)
             return count
         finally:
             added.unpersist()
@@ -218,7 +219,7 @@ def import_topic_set(members: DataFrame, path: str) -> None:
     rows = members.select("topic").distinct().select(
         "topic", F.lit(None).cast("bigint").alias("added_batch"), topic_bucket().alias("bucket")
     )
-    rows.write.mode("overwrite").partitionBy("bucket").parquet(path)
+    rows.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
 
 
 def append_changes(changes: DataFrame, path: str, batch_id: int) -> bool:
