@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from searchboard.functions import lines as L
 from searchboard.operators._keyed import derive_once
+from searchboard.sources.feeds import utc_day
 
 TOPIC_FIELD = "topic"
 
@@ -154,3 +155,43 @@ def reconcile_topic_set(lines: DataFrame, topic_set: DataFrame) -> DataFrame:
         TOPIC_FIELD,
         F.when(F.col("_in_records").isNull(), "set_only").otherwise("records_only").alias("side"),
     )
+
+
+def daily_topic_trend(lines: DataFrame, once_per: str | None = "rec_id") -> DataFrame:
+    """Views per topic per UTC day, with the previous day's views and the change.
+
+    Rows: (day DATE, topic, views, prev_views, change); ``prev_views`` is 0
+    when the topic had no views the day before. Lines must carry
+    ``msg_ts``. Daily counts are aggregated first, so the join of each day
+    with the day before sees one row per (topic, day).
+    """
+    daily = (
+        _topics(lines, once_per, utc_day("msg_ts").alias("day_number"))
+        .groupBy("topic", "day_number")
+        .agg(_views())
+        .where(F.col("times") > 0)
+    )
+    before = daily.select(
+        "topic", (F.col("day_number") + 1).alias("day_number"), F.col("times").alias("prev_views")
+    )
+    return daily.join(before, ["topic", "day_number"], "left").select(
+        F.date_from_unix_date(F.col("day_number").cast("int")).alias("day"),
+        "topic",
+        F.col("times").alias("views"),
+        F.coalesce("prev_views", F.lit(0)).cast("bigint").alias("prev_views"),
+        (F.col("times") - F.coalesce("prev_views", F.lit(0))).cast("bigint").alias("change"),
+    )
+
+
+def topic_reach(lines: DataFrame, once_per: str | None = "rec_id") -> DataFrame:
+    """Views and distinct users (field 2) per topic: (topic, views, users).
+
+    The distinct count runs as Spark's two-level distinct aggregation, so a
+    topic with many users is spread over tasks by (topic, user) first.
+    """
+    keyed = _topics(lines, once_per, L.field("line", 2).alias("user_id"))
+    return (
+        keyed.groupBy(TOPIC_FIELD)
+        .agg(F.count(TOPIC_FIELD).alias("views"), F.count_distinct("user_id").alias("users"))
+        .where(F.col("views") > 0)
+    )

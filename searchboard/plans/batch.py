@@ -92,6 +92,14 @@ def daily_batch_topic_totals(spark: SparkSession, folder: str) -> DataFrame:
     return topics.batch_topic_counts(lines.withColumn("batch_id", feeds.day_index("msg_ts", origin)))
 
 
+def daily_topic_trends(spark: SparkSession, folder: str) -> DataFrame:
+    return topics.daily_topic_trend(tables.record_lines(spark, folder, "msg_ts"))
+
+
+def topic_user_reach(spark: SparkSession, folder: str) -> DataFrame:
+    return topics.topic_reach(tables.record_lines(spark, folder))
+
+
 def topic_set_drift(spark: SparkSession, folder: str) -> DataFrame:
     return topics.reconcile_topic_set(tables.record_lines(spark, folder), tables.seen_topics(spark, folder))
 

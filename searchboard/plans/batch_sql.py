@@ -311,3 +311,18 @@ SELECT hour_list, topic_num_list,
     to_json({'hourList': hour_list, 'topicNumList': topic_num_list})::VARCHAR AS payload
 FROM l
 """
+
+DAILY_TOPIC_TRENDS_SQL = _RECORDS + """
+, daily AS (
+    SELECT topic, CAST(timezone('UTC', msg_ts) AS DATE) AS day, count(*) AS views
+    FROM lines WHERE topic IS NOT NULL GROUP BY 1, 2
+)
+SELECT d.day, d.topic, d.views, coalesce(p.views, 0)::BIGINT AS prev_views,
+    (d.views - coalesce(p.views, 0))::BIGINT AS change
+FROM daily d LEFT JOIN daily p ON p.topic = d.topic AND p.day = d.day - 1
+"""
+
+TOPIC_USER_REACH_SQL = _RECORDS + """
+SELECT topic, count(*) AS views, count(DISTINCT f[2]) AS users
+FROM lines WHERE topic IS NOT NULL GROUP BY topic
+"""
