@@ -209,4 +209,7 @@ def backfill_hour_totals(spark: SparkSession, folder: str) -> DataFrame:
     return hours.hour_counts_v2(tables.log_lines(spark, folder), once_per=None)
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {"dt", "F", "L"}]
+__all__ = sorted(
+    name for name, value in dict(globals()).items()
+    if callable(value) and getattr(value, "__module__", None) == __name__ and not name.startswith("_")
+)

@@ -215,6 +215,7 @@ def streamed_new_topics(spark: SparkSession, folder: str) -> DataFrame:
 
 def _topic_job(spark: SparkSession, folder: str, name: str, keep_history: bool = False) -> tuple[DayReplay, jobs.TopicJob]:
     run, replay = _replay(spark, folder, name)
+    replay.run_folder = run
     job = jobs.TopicJob(
         leaders=f"{run}/leaders",
         topic_set=f"{run}/topic_set",
@@ -261,7 +262,7 @@ def leaderboard_across_idle_batches(spark: SparkSession, folder: str) -> DataFra
     was. Rows: (trigger_id, topic, times).
     """
     replay, job = _topic_job(spark, folder, "idle-batches")
-    history = f"{job.checkpoint}/../store_history"
+    history = f"{replay.run_folder}/store_history"
     once = _run_topic_job(replay, job)
     days = replay.days()
     for trigger_id in range(2 * len(days) + 1):

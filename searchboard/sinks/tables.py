@@ -131,17 +131,6 @@ def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
     return df.withColumn(BATCH_COL, F.col(BATCH_COL).cast("bigint"))
 
 
-def latest_snapshot_before(
-    spark: SparkSession, path: str, batch_id: int, schema: T.StructType
-) -> DataFrame:
-    """Rows of the newest snapshot with a ``batch_id`` below ``batch_id`` (empty if none)."""
-    if not table_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    snaps = read_snapshots(spark, path).where(F.col(BATCH_COL) < int(batch_id))
-    newest = snaps.agg(F.max(BATCH_COL)).scalar()
-    return conform(snaps.where(F.col(BATCH_COL) == newest), schema)
-
-
 def upsert_hours(totals: DataFrame, path: str, skip_empty: bool = True) -> bool:
     """Upsert absolute (hour, times) totals into the hour table at ``path``.
 

@@ -122,21 +122,6 @@ def with_line(records: DataFrame, line_col: str = "line") -> DataFrame:
     return records.withColumn(line_col, decode_value("value"))
 
 
-def distinct_by(df: DataFrame, key: str | list[str] | None) -> DataFrame:
-    """One row per key; the identity when ``key`` is None.
-
-    Redelivered copies are identical, so any row of a key stands for it.
-    Spark plans this as a partial aggregate before the shuffle, so a key with
-    a huge number of copies sends at most one row per input partition. When
-    every selected column is fixed by the key, ``DataFrame.distinct`` is the
-    cheaper form (a hash aggregate rather than a sort).
-    """
-    if key is None:
-        return df
-    keys = [key] if isinstance(key, str) else list(key)
-    return df.dropDuplicates(keys)
-
-
 def decoded_records(records: DataFrame, *keep: str | Column) -> DataFrame:
     """Distinct source records as ``rec_id``, ``line`` and any kept columns.
 

@@ -24,6 +24,7 @@ class DayReplay:
     def __init__(self, records: DataFrame, landing: str, origin: int | None = None):
         self.records = records
         self.landing = landing
+        self.run_folder: str | None = None
         self.spark = records.sparkSession
         if origin is None:
             origin = records.agg(F.min(utc_day("msg_ts"))).first()[0]

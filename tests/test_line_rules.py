@@ -1,7 +1,6 @@
 """The line rules on hand-written edge cases, one per known dirty form."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from searchboard.functions import lines as L
 from searchboard.operators import hours, quality, records, topics
