@@ -77,23 +77,31 @@ def line_accounting(lines: DataFrame, once_per: str | None = "rec_id") -> DataFr
     return totals.select(F.inline(F.array(*rows)))
 
 
-def quarantine(lines: DataFrame, once_per: str | None = "rec_id") -> DataFrame:
-    """One row per (record, job) the job rejects: rec_id, job, reason, line."""
+def quarantine(
+    lines: DataFrame, once_per: str | None = "rec_id", keys: tuple[str, ...] = ()
+) -> DataFrame:
+    """One row per (record, job) the job rejects: the record key, job, reason and line.
+
+    ``keys`` names further columns that identify a line (such as file name
+    and line number for collected log files).
+    """
     line = F.col("line")
     reasons = rejection_reasons(line)
     tagged = F.filter(
         F.array(*(F.struct(F.lit(job).alias("job"), reasons[job].alias("reason")) for job in JOBS)),
         lambda r: r["reason"].isNotNull(),
     )
-    keep = [once_per] if once_per else []
+    keep = ([once_per] if once_per else []) + list(keys)
     rejected = lines.where(F.size(tagged) > 0)
-    rows = derive_once(rejected, once_per, line)
+    rows = derive_once(rejected, once_per, *[F.col(k) for k in keys], line)
     return rows.select(*keep, F.inline(tagged), "line")
 
 
-def quarantine_for(lines: DataFrame, job: str, once_per: str | None = "rec_id") -> DataFrame:
+def quarantine_for(
+    lines: DataFrame, job: str, once_per: str | None = "rec_id", keys: tuple[str, ...] = ()
+) -> DataFrame:
     """Rejected records of one job."""
-    return quarantine(lines, once_per).where(F.col("job") == job)
+    return quarantine(lines, once_per, keys).where(F.col("job") == job)
 
 
 def fail_on_rejects(lines: DataFrame, job: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from searchboard.functions import lines as L
 from searchboard.operators import hours, topics
-from searchboard.plans import jobs, tables
+from searchboard.plans import backfill, jobs, tables
 from searchboard.plans.batch import LEADERBOARD_SIZE
 from searchboard.session import run_folder
 from searchboard.sinks import tables as sinks
@@ -388,3 +388,17 @@ def hour_snapshots_appended_twice(spark: SparkSession, folder: str) -> DataFrame
         for _ in range(2):
             sinks.append_snapshot(snapshot, target, day)
     return sinks.read_snapshots(spark, target).select("batch_id", "hour", F.col("times").cast("bigint"))
+
+
+# Backfills ----------------------------------------------------------------------
+
+def backfilled_topic_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Topic totals written by a backfill over the collected log lines."""
+    run = run_folder(spark, "backfill-topics")
+    return backfill.backfill_topics(tables.log_lines(spark, folder), f"{run}/totals", f"{run}/quarantine")
+
+
+def backfilled_hour_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Second-generation hour totals written by a backfill over the collected log lines."""
+    run = run_folder(spark, "backfill-hours")
+    return backfill.backfill_hours(tables.log_lines(spark, folder), f"{run}/totals", f"{run}/quarantine")

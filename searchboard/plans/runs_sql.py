@@ -102,3 +102,6 @@ SELECT feed, part_idx, msg_offset, any_value(msg_ts) AS msg_ts, any_value(msg_ke
 FROM feed_records WHERE feed IN ('search_log', 'search_log_app')
 GROUP BY feed, part_idx, msg_offset
 """
+
+BACKFILLED_TOPIC_TOTALS_SQL = _batch.BACKFILL_TOPIC_TOTALS_SQL
+BACKFILLED_HOUR_TOTALS_SQL = _batch.BACKFILL_HOUR_TOTALS_SQL

@@ -69,3 +69,22 @@ def test_late_records_across_offset_blocks(spark):
     assert got == sorted(want) and want
     one_block = sorted((r["part_idx"], r["msg_offset"], r["lateness_us"]) for r in delivery.late_records(df).collect())
     assert one_block == got
+
+
+def test_backfill_writes_totals_and_quarantine(spark):
+    from searchboard.plans import backfill
+
+    # Made-up collected lines: one good, one blank, one too short.
+    rows = [
+        ("edge-1/search.log.2026-03-02-00", 1, "00:00:01\tu\t[a]\t1\t1\tx"),
+        ("edge-1/search.log.2026-03-02-00", 2, ""),
+        ("edge-1/search.log.2026-03-02-00", 3, "00:00:02\tu"),
+    ]
+    lines = logs.clean_log_lines(spark.createDataFrame(rows, "file_name string, line_no bigint, line string"))
+    out = tempfile.mkdtemp(prefix="searchboard-backfill-")
+    totals = backfill.backfill_topics(lines, f"{out}/totals", f"{out}/quarantine")
+    assert [tuple(r) for r in totals.collect()] == [("[a]", 1)]
+    rejected = sorted((r["line_no"], r["reason"]) for r in spark.read.parquet(f"{out}/quarantine").collect())
+    assert rejected == [(2, "too_few_fields"), (3, "too_few_fields")]
+    hours = backfill.backfill_hours(lines, f"{out}/h_totals", f"{out}/h_quarantine")
+    assert sorted(tuple(r) for r in hours.collect()) == [("00", 1), ("default", 0)]
