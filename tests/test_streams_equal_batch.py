@@ -49,7 +49,7 @@ def test_run_equals_sql(ran, folder, name, sql):
 
 @pytest.fixture(scope="module")
 def daily(spark, folder):
-    """Batch topic counts per day, the reference for per-batch answers."""
+    """Batch topic counts per day, from which the expected per-batch answers follow."""
     return [(r["batch_id"], r["topic"], r["times"]) for r in batch.daily_batch_topic_totals(spark, folder).collect()]
 
 
