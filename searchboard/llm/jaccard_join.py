@@ -9,10 +9,11 @@ fragments. Overlaps are counted fragment by fragment and summed:
    once for the block, so a passage that a third of all texts share stays small.
 2. Texts with equal sets are one class, represented by the smallest id.
 3. Two sets that are similar enough share an n-gram among the first fifth of
-   each set, rarest first. Per such n-gram, the texts are paired with its first
-   text; the overlap of each pair is counted per fragment and summed.
+   each set, rarest first. Each text is paired with the text that comes first
+   for most of these; the pair's overlap is counted per fragment and summed.
 4. Texts that are now in one component need no more links. Only pairs across
-   components that share such an n-gram are still to be counted. So a group of
+   components that share such an n-gram, early enough in both sets to allow a
+   link, are still to be counted. So a group of
    thousands of near copies costs a few comparisons for each, not all pairs.
 
 No link between different texts is lost and no group is capped. n-grams are
@@ -27,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchboard.llm.components import component_ids, kept
@@ -37,7 +38,7 @@ N_WORDS = 5
 PERCENT = 80
 TOKEN_BITS = 48
 #: The fragments in which the overlap of a pair is counted.
-PIECES = 16
+PIECES = 4
 #: n-gram frequencies are kept for this many hash buckets (a fixed 2 MB), to put frequent ones last.
 FREQUENCY_BITS = 18
 #: Sets up to this many bytes of ids are sent to all executors to filter the texts; larger ones are joined.
@@ -165,14 +166,14 @@ def _first_tokens(frequency: np.ndarray):
             rank = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             keep = rank < (sizes + (-PERCENT * sizes // 100) + 1)[row]
             ids = batch.column(0).to_numpy()
-            yield pa.record_batch([pa.array(token[order][keep]), pa.array(ids[row[keep]]), pa.array(sizes[row[keep]])], ["token", "doc_id", "n"])
+            yield pa.record_batch([pa.array(token[order][keep]), pa.array(ids[row[keep]]), pa.array(sizes[row[keep]]), pa.array(rank[keep])], ["token", "doc_id", "n", "rank"])
 
     return run
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those of ``pairs`` (a, b, na, nb) that link, by overlaps counted per fragment and summed."""
-    piece = F.transform(F.sequence(F.lit(0), F.lit(PIECES - 1)), lambda p: F.filter("tokens", lambda t: F.shiftright(t, TOKEN_BITS - 4) == p))
+    piece = F.transform(F.sequence(F.lit(0), F.lit(PIECES - 1)), lambda p: F.filter("tokens", lambda t: F.shiftright(t, TOKEN_BITS - 2) == p))
     pieces = sets.select("doc_id", F.posexplode(piece).alias("piece", "part"))
     left = pairs.join(pieces.select(F.col("doc_id").alias("a"), "piece", F.col("part").alias("pa")), "a")
     both = left.join(pieces.select(F.col("doc_id").alias("b"), "piece", F.col("part").alias("pb")), ["b", "piece"])
@@ -180,14 +181,21 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return sums.where(100 * F.col("common") >= PERCENT * (F.col("na") + F.col("nb") - F.col("common"))).select("a", "b")
 
 
-def _near_sizes(a: str, b: str):
-    return (100 * F.least(a, b)) >= (PERCENT * F.greatest(a, b))
+def _may_link(na: str, nb: str, ra: str, rb: str) -> Column:
+    """Whether sets of these sizes may link if their first common n-gram has these ranks (from 0).
+
+    All n-grams before it are missing from the other set, and either set may miss no more than its size less the least overlap.
+    """
+    least = F.ceil(PERCENT * (F.col(na) + F.col(nb)) / F.lit(100 + PERCENT) - 0.000001)
+    return (100 * F.least(na, nb) >= PERCENT * F.greatest(na, nb)) & (F.col(ra) <= F.col(na) - least) & (F.col(rb) <= F.col(nb) - least)
 
 
-def _pairs_with_first(firsts: DataFrame) -> DataFrame:
-    heads = firsts.groupBy("token").agg(F.min(F.struct("doc_id", "n")).alias("head"), F.count("*").alias("times")).where("times > 1")
-    pairs = firsts.join(heads, "token").where(F.col("doc_id") != F.col("head.doc_id"))
-    return pairs.select(F.col("head.doc_id").alias("a"), F.col("doc_id").alias("b"), F.col("head.n").alias("na"), F.col("n").alias("nb")).where(_near_sizes("na", "nb")).distinct()
+def _pairs_with_head(firsts: DataFrame) -> DataFrame:
+    """One pair for each text: with the text that heads most of its first tokens (the smallest id that has them)."""
+    heads = firsts.groupBy("token").agg(F.min(F.struct("doc_id", "n", "rank")).alias("head"), F.count("*").alias("times")).where("times > 1")
+    led = firsts.join(heads, "token").where(F.col("doc_id") != F.col("head.doc_id")).where(_may_link("n", "head.n", "rank", "head.rank"))
+    best = led.groupBy("doc_id", "n", F.struct("head.doc_id", "head.n").alias("head")).count().groupBy("doc_id", "n").agg(F.max_by("head", F.struct("count", -F.col("head.doc_id"))).alias("head"))
+    return best.select(F.col("head.doc_id").alias("a"), F.col("doc_id").alias("b"), F.col("head.n").alias("na"), F.col("n").alias("nb"))
 
 
 def _pairs_across(firsts: DataFrame, components: DataFrame) -> DataFrame:
@@ -195,9 +203,9 @@ def _pairs_across(firsts: DataFrame, components: DataFrame) -> DataFrame:
     rows = firsts.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     groups = rows.groupBy("token", "component").count().groupBy("token").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("groups"))
     mixed_rows = rows.join(groups.where("groups > 1"), "token")
-    left = mixed_rows.where("component <> main").select("token", F.col("doc_id").alias("x"), F.col("n").alias("nx"), F.col("component").alias("cx"))
-    right = mixed_rows.select("token", F.col("doc_id").alias("y"), F.col("n").alias("ny"), F.col("component").alias("cy"), "main")
-    found = left.join(right, "token").where("cx <> cy AND (cy = main OR x < y)").where(_near_sizes("nx", "ny"))
+    left = mixed_rows.where("component <> main").select("token", F.col("doc_id").alias("x"), F.col("n").alias("nx"), F.col("rank").alias("rx"), F.col("component").alias("cx"))
+    right = mixed_rows.select("token", F.col("doc_id").alias("y"), F.col("n").alias("ny"), F.col("rank").alias("ry"), F.col("component").alias("cy"), "main")
+    found = left.join(right, "token").where("cx <> cy AND (cy = main OR x < y)").where(_may_link("nx", "ny", "rx", "ry"))
     a_first = F.col("x") < F.col("y")
     return found.select(
         F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"),
@@ -211,7 +219,7 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     marks = kept(texts.mapInArrow(_set_marks, "doc_id long, n_shingles long, mark1 long, mark2 long"))
     n_total = marks.agg(F.sum("n_shingles")).first()[0] or 0
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), n_total // 4_000_000)
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), n_total // 2_000_000)
     rows = texts.mapInArrow(_fragments(parts), "part int, ids binary, sent binary, known binary, tokens binary")
     shared = rows.groupBy("part").applyInArrow(_shared_counts, "doc_id long, shared long").groupBy("doc_id").agg(F.sum("shared").alias("shared"))
     open_sets = marks.join(shared, "doc_id").where(F.col("shared") * 100 >= F.col("n_shingles") * PERCENT)
@@ -226,8 +234,8 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     frequency = np.zeros(1 << FREQUENCY_BITS, np.int64)
     for r in counts:
         frequency[r["bucket"]] = r["count"]
-    firsts = kept(sets.mapInArrow(_first_tokens(frequency), "token long, doc_id long, n long"))
-    first_pairs = kept(_pairs_with_first(firsts))
+    firsts = kept(sets.mapInArrow(_first_tokens(frequency), "token long, doc_id long, n long, rank long"))
+    first_pairs = kept(_pairs_with_head(firsts))
     links = kept(_similar(first_pairs, sets))
     components = component_ids(links)
     rest = _pairs_across(firsts, components).join(first_pairs.select("a", "b"), ["a", "b"], "left_anti")
