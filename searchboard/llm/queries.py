@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchboard.llm import curriculum, jaccard_join, url_filter
+from searchboard.llm import curriculum, jaccard_join, katz, url_filter
 from searchboard.plans.tables import table_path
 
 URL_RULES = ("block net/", "allow example.net/en/", "block example.com/de/", "allow org/fr/")
@@ -30,3 +30,14 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of every document, so that one of each can be kept."""
     return jaccard_join.near_duplicate_classes(_table(spark, folder, "documents"))
+
+
+def _fold(key: str, folds: int) -> Column:
+    """A fixed split of rows into folds by a checksum of their id."""
+    return F.crc32(F.col(key).cast("string").cast("binary")) % folds
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is under a model of nine tenths of the corpus; unlikely text is often junk."""
+    documents = _table(spark, folder, "documents")
+    return katz.scored_texts(documents.select("doc_id", "text", (_fold("doc_id", 10) == 0).alias("held_out")))
