@@ -19,7 +19,8 @@ fragments. Overlaps are counted fragment by fragment and summed:
 No link between different texts is lost and no group is capped. n-grams are
 compared by 48-bit hashes. A text with fewer words than an n-gram has its whole
 word sequence as its one element; a null or blank text has an empty set and no
-links. Ids are integers and should be unique; repeated rows count as copies.
+links. Ids are integers and should be unique; repeated rows count as copies and
+rows without an id are left out.
 """
 
 from __future__ import annotations
@@ -216,7 +217,7 @@ def _pairs_across(firsts: DataFrame, components: DataFrame) -> DataFrame:
 def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) for each document: the smallest id that links lead to."""
     spark = documents.sparkSession
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     marks = kept(texts.mapInArrow(_set_marks, "doc_id long, n_shingles long, mark1 long, mark2 long"))
     n_total = marks.agg(F.sum("n_shingles")).first()[0] or 0
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), n_total // 2_000_000)

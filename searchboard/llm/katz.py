@@ -18,7 +18,8 @@ each count occur and which pairs are unseen. Only tables bounded by the
 vocabulary pass through the Spark driver.
 
 A null or blank text is just its end mark. Without training texts every word is
-unknown. Repeated rows are scored, and counted, each for itself.
+unknown. Repeated rows are scored, and counted, each for itself; rows without an
+id are left out.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -105,7 +107,7 @@ _HEAD = np.dtype([("id", "<i8"), ("held", "?"), ("tokens", "<i8"), ("known", "<i
 
 def _sent(voc: Vocabulary, parts: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
+        for order_in_task, block in enumerate(blocks(batches)):
             words, row, first = _tokens(block)
             number = voc.numbers(words)
             before = np.concatenate(([0], number[:-1]))
@@ -123,7 +125,7 @@ def _sent(voc: Vocabulary, parts: int):
             head["base"] = sums(np.where(rare, 0, np.log10(voc.counts[number] + 0.1)))
             head["history"] = sums(np.log10(np.maximum(voc.counts[before], 1)))
             held = head["held"].tobytes()
-            name = int(head["id"][0])
+            name = (TaskContext.get().partitionId() << 32) + order_in_task
 
             pair = (before.astype(np.uint32) << np.uint32(16)) | number.astype(np.uint32)
             spread = np.where(voc.hot[before], pair, before.astype(np.uint32)).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
@@ -134,7 +136,7 @@ def _sent(voc: Vocabulary, parts: int):
             rare_part = (words[rare_at] % np.uint64(parts)).astype(np.int64)
             rare_order = np.argsort(rare_part, kind="stable")
             rare_cuts = np.searchsorted(rare_part[rare_order], np.arange(parts + 1))
-            home = abs(name) % parts
+            home = name % parts
             out = []
             for p in range(parts):
                 here, there = order[cuts[p] : cuts[p + 1]], rare_at[rare_order[rare_cuts[p] : rare_cuts[p + 1]]]
@@ -239,7 +241,7 @@ def scored_texts(documents: DataFrame) -> DataFrame:
     probability of the text and ``base_score`` that of a smoothed unigram model.
     """
     spark = documents.sparkSession
-    texts = documents.select("doc_id", "text", "held_out")
+    texts = documents.where("doc_id IS NOT NULL").select("doc_id", "text", "held_out")
     words = kept(texts.mapInArrow(_word_counts, "word long, times long").groupBy("word").agg(F.sum("times").alias("times")))
     k = MOST_DISCOUNTED
     levels = {r["level"]: r for r in words.groupBy(F.least("times", F.lit(k + 2)).alias("level")).agg(F.count("*").alias("types"), F.sum("times").alias("tokens")).collect()}

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchboard.llm import curriculum, jaccard_join, katz, url_filter
+from searchboard.llm import best_fit, curriculum, jaccard_join, katz, language_kernel, licence_scan, url_filter, voronoi_knn
 from searchboard.plans.tables import table_path
 
 URL_RULES = ("block net/", "allow example.net/en/", "block example.com/de/", "allow org/fr/")
@@ -41,3 +41,29 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely every document is under a model of nine tenths of the corpus; unlikely text is often junk."""
     documents = _table(spark, folder, "documents")
     return katz.scored_texts(documents.select("doc_id", "text", (_fold("doc_id", 10) == 0).alias("held_out")))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth, to inspect what an embedding holds alike."""
+    vectors = voronoi_knn.integer_vectors(_table(spark, folder, "embeddings"))
+    return voronoi_knn.nearest_neighbours(vectors, F.col("vec_id") % 50 == 0)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document stands in training sequences of equal length."""
+    return best_fit.packed(_table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labels; the rest shows the accuracy."""
+    documents = _table(spark, folder, "documents")
+    held_out = _fold("doc_id", 4) == 2
+    languages, weights = language_kernel.fitted(documents.where(~held_out).select("doc_id", "text", "lang"))
+    found = language_kernel.identified(documents.select("doc_id", "text"), languages, weights)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Paragraphs of documents that state a licence, so that restricted text can be left out."""
+    documents = _table(spark, folder, "documents")
+    return licence_scan.scanned(documents, licence_scan.trained(documents))
