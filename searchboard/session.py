@@ -9,7 +9,6 @@ setting (a test or a laptop run) gets a fresh temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -57,11 +56,5 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
-    """A new, uniquely named folder for one run of a job, under the checkpoint root."""
-    root = checkpoint_root(spark).rstrip("/")
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    path = f"{root}/searchboard/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A new, uniquely named path for one run of a job, under the checkpoint root; Spark creates it on the first write."""
+    return f"{checkpoint_root(spark).rstrip('/')}/searchboard/{name}-{uuid.uuid4().hex[:12]}"
