@@ -1,8 +1,8 @@
 """Scoring texts with a Katz backoff bigram model trained on the corpus itself.
 
 Tokens are the lower-cased words of a text and one end mark; the first word
-follows a start mark. The model's vocabulary is the ``VOCABULARY`` most frequent
-words of the training texts; all other words form one class. With r the count
+follows a start mark. The model's vocabulary is the most frequent words of the
+training texts, fewer than ``VOCABULARY``; all other words form one class. With r the count
 of a pair (h, w) in the training texts and c(h) the count of h:
 
 * seen:    P(w | h) = d_r * r / c(h), with Good-Turing discounts d_r
@@ -234,6 +234,21 @@ def backoff_weights(voc: Vocabulary, counts: np.ndarray, cut: np.ndarray) -> np.
     return np.where(total > 0, left / np.maximum(1 - counts[:, -1], 1e-12), 1.0)
 
 
+def frequent_words(words: DataFrame) -> DataFrame:
+    """The end mark and the most frequent of ``words`` (word, times), fewer than ``VOCABULARY`` in all.
+
+    The least count is read off a histogram of some hundred count ranges, so no word table is sorted or gathered.
+    """
+    span = F.floor(F.log2("times") * 16)
+    least, found = None, 1
+    for r in sorted(words.groupBy(span.alias("span")).count().collect(), reverse=True):
+        found += r["count"]
+        if found >= VOCABULARY:
+            break
+        least = r["span"]
+    return words.where((F.col("word") == int(END)) | (F.lit(least is not None) & (span >= F.lit(least or 0))))
+
+
 def scored_texts(documents: DataFrame) -> DataFrame:
     """(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score) for rows (doc_id, text, held_out).
 
@@ -246,7 +261,7 @@ def scored_texts(documents: DataFrame) -> DataFrame:
     k = MOST_DISCOUNTED
     levels = {r["level"]: r for r in words.groupBy(F.least("times", F.lit(k + 2)).alias("level")).agg(F.count("*").alias("types"), F.sum("times").alias("tokens")).collect()}
     total, types = sum(r["tokens"] for r in levels.values()), sum(r["types"] for r in levels.values())
-    top = words.orderBy(F.col("word") != int(END), F.desc("times"), "word").limit(VOCABULARY).toPandas()
+    top = frequent_words(words).toPandas()
     numbers = np.array([levels[r]["types"] if r in levels else 0 for r in range(1, k + 2)])
     voc = Vocabulary(top["word"].to_numpy(np.int64).view(np.uint64), top["times"].to_numpy(np.int64), total, types, numbers)
 
