@@ -59,7 +59,7 @@ def split_fields(line: Column | str = "line") -> Column:
 
 def field_count(line: Column | str = "line") -> Column:
     """Number of fields; an empty line has one, a NULL line NULL."""
-    return F.size(split_fields(line))
+    return F.array_size(split_fields(line))
 
 
 def field(line: Column | str, position: int) -> Column:

@@ -38,17 +38,8 @@ def offset_ranges(records: DataFrame) -> DataFrame:
 
 def duplicate_deliveries(records: DataFrame) -> DataFrame:
     """Records delivered more than once: rec_id, feed, part_idx, msg_offset, deliveries."""
-    return (
-        records.groupBy("rec_id")
-        .agg(
-            F.count("*").alias("deliveries"),
-            F.first("feed").alias("feed"),
-            F.first("part_idx").alias("part_idx"),
-            F.first("msg_offset").alias("msg_offset"),
-        )
-        .where(F.col("deliveries") > 1)
-        .select("rec_id", "feed", "part_idx", "msg_offset", "deliveries")
-    )
+    deliveries = records.groupBy("rec_id", "feed", "part_idx", "msg_offset").agg(F.count("*").alias("deliveries"))
+    return deliveries.where(F.col("deliveries") > 1)
 
 
 def late_records(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from searchboard.functions import lines as L
 from searchboard.operators import delivery, hours, quality, records, reports, stores, topics
 from searchboard.plans import tables
+from searchboard.session import run_folder
 from searchboard.sources import feeds
 
 LEADERBOARD_SIZE = 20
@@ -132,8 +133,15 @@ def job_line_accounting(spark: SparkSession, folder: str) -> DataFrame:
     return quality.line_accounting(tables.record_lines(spark, folder))
 
 
-def rejected_records(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.quarantine(tables.record_lines(spark, folder))
+def rejected_records(spark: SparkSession, folder: str, fail_for: str | None = None) -> DataFrame:
+    """The quarantine table: every record a job cannot use, with the job and the reason.
+
+    With ``fail_for``, the first record that this job rejects fails the run instead.
+    """
+    lines = tables.record_lines(spark, folder)
+    path = run_folder(spark, "quarantine")
+    quality.quarantine(quality.fail_on_rejects(lines, fail_for) if fail_for else lines).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 # Delivery monitoring ------------------------------------------------------------
@@ -186,13 +194,6 @@ def top_topics_report(spark: SparkSession, folder: str, as_of: dt.date | str | N
     return reports.top_topics_report(tables.topic_leaders(spark, folder), as_of)
 
 
-def top_topics_report_as_of_end(spark: SparkSession, folder: str) -> DataFrame:
-    """The leaderboard report dated the day after the last record in the folder."""
-    last_day = tables.feed_records(spark, folder).select(F.max(feeds.utc_day("msg_ts")) + 1).scalar()
-    last = F.date_from_unix_date(last_day.cast("int"))
-    return reports.top_topics_report(tables.topic_leaders(spark, folder), last)
-
-
 def hour_totals_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.hour_totals_report(tables.hour_store(spark, folder))
 

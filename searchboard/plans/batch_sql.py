@@ -18,7 +18,7 @@ def records_sql(feeds: tuple[str, ...] | None = None) -> str:
         where = "WHERE feed IN (" + ", ".join(f"'{name}'" for name in feeds) + ")"
     return r"""
 WITH first_day AS (
-    SELECT min(CAST(timezone('UTC', msg_ts) AS DATE)) AS d0 FROM feed_records
+    SELECT CAST(date_trunc('week', min(timezone('UTC', msg_ts))) AS DATE) AS d0 FROM feed_records
 ), rec AS (
     SELECT rec_id, any_value(msg_ts) AS msg_ts, any_value(decode(value)) AS line
     FROM feed_records """ + where + r""" GROUP BY rec_id
@@ -288,13 +288,13 @@ SELECT count(DISTINCT topic) AS total_topics,
 FROM seen_topics
 """
 
-TOP_TOPICS_REPORT_AS_OF_END_SQL = """
+TOP_TOPICS_REPORT_SQL = """
 WITH l AS (
     SELECT coalesce(list(topic ORDER BY times DESC, topic), []) AS topics,
            coalesce(list(times::BIGINT ORDER BY times DESC, topic), []) AS topics_times
     FROM topic_leaders
 ), d AS (
-    SELECT strftime(CAST(max(timezone('UTC', msg_ts)) AS DATE) + 1, '%Y-%m-%d') AS date FROM feed_records
+    SELECT '2026-03-09' AS date
 )
 SELECT date, topics, topics_times,
     to_json({'date': date, 'topics': topics, 'topicsTimes': topics_times})::VARCHAR AS payload

@@ -7,8 +7,7 @@ writes the records the job rejects to a quarantine table, with the reason.
 
 Every job checkpoints its state and source progress under ``checkpoint``;
 starting again on the same folder resumes where it stopped, and a new folder
-starts from zero. Micro-batches without data are not run, so batch ids
-count data batches only.
+starts from zero. A batch without data publishes nothing.
 
 ``trigger`` is passed to ``DataStreamWriter.trigger``: for a live job
 ``{"processingTime": "4 seconds"}``, for a scheduled run over whatever has
@@ -27,25 +26,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from searchboard.operators import quality, topics
 from searchboard.sinks import tables as sinks
-from searchboard.sources.feeds import only_feeds, read_feed_stream
+from searchboard.sources.feeds import only_feeds, read_feed_stream, read_kafka_stream
 from searchboard.streaming import running
 
 LIVE_FEEDS = ("search_log", "search_log_app")
 DEFAULT_TRIGGER = {"processingTime": "4 seconds"}
-LEADERS_SCHEMA = T.StructType(
-    [T.StructField("topic", T.StringType()), T.StructField("times", T.LongType())]
+BOARD_SCHEMA = T.StructType(
+    [T.StructField("topic", T.StringType()), T.StructField("times", T.LongType()), T.StructField("size", T.IntegerType())]
 )
 HOURS_SCHEMA = T.StructType(
     [T.StructField("hour", T.StringType()), T.StructField("times", T.LongType())]
 )
 
 
-def _prepare(spark: SparkSession) -> None:
-    # Run a micro-batch only when new data arrived, so an idle trigger never
-    # republishes and batch ids follow the data.
-    spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
-
-
 def each_batch(handler: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
     """Wrap a ``foreachBatch`` handler so the micro-batch is computed once.
 
@@ -68,7 +61,7 @@ def _quarantine_query(
     lines: DataFrame, job: str, path: str, checkpoint: str, trigger: dict
 ) -> StreamingQuery:
     """Append the records ``job`` rejects, with the reason, to the table at ``path``."""
-    rejected = quality.quarantine_for(lines, job, once_per="rec_id")
+    rejected = quality.quarantine_for(lines, job, once_per=None, keys=("rec_id",))
     return (
         rejected.writeStream.format("parquet")
         .outputMode("append")
@@ -91,6 +84,12 @@ def merge_leaderboard(changed: DataFrame, previous: DataFrame, n: int) -> DataFr
     return topics.top_topics(best, n)
 
 
+def totals_before(spark: SparkSession, checkpoint: str, batch_id: int) -> DataFrame:
+    """All running topic totals (topic, times) as the batch before ``batch_id`` left them in the query's state."""
+    state = spark.read.format("statestore").option("operatorId", 0).option("batchId", batch_id - 1).load(checkpoint)
+    return state.select("key.topic", F.col("value.count").alias("times")).where("times > 0")
+
+
 @dataclass
 class TopicJob:
     """Topic job outputs: the published top N, the seen-topic set, rejected records."""
@@ -123,22 +122,23 @@ def start_top_topics_job(
     changed into the previous top N (kept in a two-slot state table under
     the checkpoint), so no batch re-ranks every topic. ``keep_history``
     also keeps every batch's top N. Idle batches leave both stores as they
-    are.
+    are. A job resumed with a larger N ranks all running totals once.
     """
-    _prepare(spark)
     lines = running.stream_lines(records)
-    totals = running.running_topic_totals(lines)
-
+    totals = running.running_topic_totals(lines, with_first_seen=True)
     state = sinks.SlotState(job.leaderboard_state)
 
     def publish(changed: DataFrame, batch_id: int) -> None:
         if changed.isEmpty():
             return
-        sinks.add_to_topic_set(changed, job.topic_set, batch_id)
-        previous, slot = state.previous(spark, batch_id, LEADERS_SCHEMA)
+        sinks.add_to_topic_set(running.new_to_stream(changed), job.topic_set, batch_id)
+        previous, slot = state.previous(spark, batch_id, BOARD_SCHEMA)
+        kept_size = previous.select(F.max("size")).first()[0]
+        if kept_size is not None and kept_size < job.n:
+            previous = topics.top_topics(totals_before(spark, f"{job.checkpoint}/totals", batch_id), job.n)
         board = merge_leaderboard(changed, previous, job.n).persist()
         try:
-            state.write(board, batch_id, slot)
+            state.write(board.withColumn("size", F.lit(job.n)), batch_id, slot)
             if job.keep_history:
                 sinks.append_snapshot(board, job.board_history, batch_id)
             sinks.overwrite_table(board, job.leaders)
@@ -178,7 +178,6 @@ def start_hour_append_job(
     changed merged in, so no batch reads the growing snapshot table. A
     replayed batch replaces its own snapshot; an idle batch appends nothing.
     """
-    _prepare(spark)
     lines = running.stream_lines(records)
     totals = running.running_hour_totals_v1(lines)
 
@@ -224,7 +223,6 @@ def start_hour_upsert_job(
     written as an absolute total, so repeating a batch changes nothing. A
     failed write fails the batch, which is then retried from the checkpoint.
     """
-    _prepare(spark)
     lines = running.stream_lines(records)
     totals = running.running_hour_totals_v2(lines)
 
@@ -249,33 +247,46 @@ def await_all(queries: Iterable[StreamingQuery]) -> None:
             raise query.exception()
 
 
-def run_top_topics(
-    spark: SparkSession,
-    landing: str,
-    feeds: str | Iterable[str] = LIVE_FEEDS,
-    checkpoint: str = "",
-    n: int = 20,
-    leaders: str = "",
-    topic_set: str = "",
-    quarantine: str = "",
-    batch_interval: str | None = "4 seconds",
-) -> list[StreamingQuery]:
-    """Start the topic job on records landed under ``landing``.
+def open_source(spark: SparkSession, source: str, feeds: str | Iterable[str]) -> DataFrame:
+    """Records of the listed feeds as a stream.
 
-    ``batch_interval`` None runs once over what has arrived and stops.
+    ``source`` is a folder where records land as Parquet files, or
+    ``kafka://host:port,host:port`` to subscribe to a broker.
     """
+    if source.startswith("kafka://"):
+        return read_kafka_stream(spark, source.removeprefix("kafka://"), feeds)
+    return read_feed_stream(spark, source, feeds)
+
+
+def run_top_topics(
+    spark: SparkSession, source: str, checkpoint: str, leaders: str, topic_set: str, quarantine: str,
+    feeds: str | Iterable[str] = LIVE_FEEDS, n: int = 20, batch_interval: str | None = "4 seconds",
+) -> list[StreamingQuery]:
+    """Start or resume the topic job. ``batch_interval`` None runs once over what has arrived and stops."""
     job = TopicJob(leaders, topic_set, quarantine, checkpoint, n)
-    records = read_feed_stream(spark, landing, feeds)
-    return start_top_topics_job(spark, records, job, _trigger(batch_interval))
+    return start_top_topics_job(spark, open_source(spark, source, feeds), job, _trigger(batch_interval))
 
 
-def _trigger(batch_interval: str | None) -> dict:
-    return {"availableNow": True} if batch_interval is None else {"processingTime": batch_interval}
+def run_hour_append(
+    spark: SparkSession, source: str, checkpoint: str, snapshots: str, quarantine: str,
+    feeds: str | Iterable[str] = LIVE_FEEDS, batch_interval: str | None = "4 seconds",
+) -> list[StreamingQuery]:
+    """Start or resume the first-generation hour job."""
+    job = HourAppendJob(snapshots, quarantine, checkpoint)
+    return start_hour_append_job(spark, open_source(spark, source, feeds), job, _trigger(batch_interval))
 
 
-def run_once(start: Callable[[], list[StreamingQuery]]) -> None:
-    """Start a job with an ``availableNow`` trigger and wait until it has caught up."""
-    await_all(start())
+def run_hour_upsert(
+    spark: SparkSession, source: str, checkpoint: str, hour_table: str, quarantine: str,
+    feeds: str | Iterable[str] = LIVE_FEEDS, batch_interval: str | None = "4 seconds",
+) -> list[StreamingQuery]:
+    """Start or resume the second-generation hour job."""
+    job = HourUpsertJob(hour_table, quarantine, checkpoint)
+    return start_hour_upsert_job(spark, open_source(spark, source, feeds), job, _trigger(batch_interval))
+
+
+def _trigger(batch_interval: str | None) -> dict:
+    return {"availableNow": True} if batch_interval is None else {"processingTime": batch_interval}
 
 
 __all__ = [
@@ -287,7 +298,8 @@ __all__ = [
     "each_batch",
     "merge_leaderboard",
     "only_feeds",
-    "run_once",
+    "run_hour_append",
+    "run_hour_upsert",
     "run_top_topics",
     "start_hour_append_job",
     "start_hour_upsert_job",

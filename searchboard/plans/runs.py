@@ -35,7 +35,6 @@ def _changelog_query(
     changes: DataFrame, path: str, checkpoint: str, mode: str = "update"
 ) -> StreamingQuery:
     """Keep every batch's emitted rows in a changelog table, by batch id."""
-    jobs._prepare(changes.sparkSession)
     return (
         changes.writeStream.outputMode(mode)
         .option("checkpointLocation", checkpoint)
@@ -45,36 +44,33 @@ def _changelog_query(
     )
 
 
-def _replay_totals(spark: SparkSession, folder: str, name: str, totals_of, keys: list[str], keep=()):
-    run, replay = _replay(spark, folder, name)
-    changelog, checkpoint = f"{run}/changes", f"{run}/checkpoint"
-
-    def once() -> None:
-        lines = running.stream_lines(replay.stream(), running.DEDUPE_HORIZON, *keep)
-        jobs.await_all([_changelog_query(totals_of(lines), changelog, checkpoint)])
-
-    replay.run(replay.days(), once)
-    return sinks.latest_totals(spark, changelog, keys)
+def _streamed_totals(spark: SparkSession, folder: str, name: str, totals_of, keys: list[str], keep=()) -> DataFrame:
+    """Final totals of a stream that reads the stored records where they are."""
+    run = run_folder(spark, name)
+    records = tables.feed_record_stream(spark, folder)
+    lines = running.stream_lines(records, None, *keep)
+    jobs.await_all([_changelog_query(totals_of(lines), f"{run}/changes", f"{run}/checkpoint")])
+    return sinks.latest_totals(spark, f"{run}/changes", keys)
 
 
 # Running totals -----------------------------------------------------------------
 
 def streamed_topic_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Running views per topic after the whole stream (changed topics kept per batch)."""
-    return _replay_totals(spark, folder, "topic-totals", running.running_topic_totals, ["topic"])
+    return _streamed_totals(spark, folder, "topic-totals", running.running_topic_totals, ["topic"])
 
 
 def streamed_hour_totals_v1(spark: SparkSession, folder: str) -> DataFrame:
-    return _replay_totals(spark, folder, "hours-v1", running.running_hour_totals_v1, ["hour"])
+    return _streamed_totals(spark, folder, "hours-v1", running.running_hour_totals_v1, ["hour"])
 
 
 def streamed_hour_totals_v2(spark: SparkSession, folder: str) -> DataFrame:
-    return _replay_totals(spark, folder, "hours-v2", running.running_hour_totals_v2, ["hour"])
+    return _streamed_totals(spark, folder, "hours-v2", running.running_hour_totals_v2, ["hour"])
 
 
 def streamed_hourly_topic_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Views per topic in one-hour windows of record time, late records included."""
-    return _replay_totals(
+    return _streamed_totals(
         spark,
         folder,
         "hourly-windows",
@@ -95,7 +91,6 @@ def streamed_windows_with_late_drop(spark: SparkSession, folder: str, lateness:
     out, checkpoint = f"{run}/windows", f"{run}/checkpoint"
 
     def once() -> None:
-        jobs._prepare(spark)
         lines = running.stream_lines(replay.stream(), lateness, "msg_ts")
         query = (
             running.hourly_topic_windows(lines)
@@ -116,57 +111,38 @@ def streamed_windows_with_late_drop(spark: SparkSession, folder: str, lateness:
 
 def subscribed_feed_records(spark: SparkSession, folder: str, feeds: str = "search_log,search_log_app") -> DataFrame:
     """The listed feeds as one stream, each source record once, all columns kept."""
-    run, replay = _replay(spark, folder, "subscribe")
-    out, checkpoint = f"{run}/records", f"{run}/checkpoint"
-
-    def once() -> None:
-        jobs._prepare(spark)
-        stream = only_feeds(replay.stream(), feeds)
-        distinct = stream.withWatermark("msg_ts", running.DEDUPE_HORIZON).dropDuplicatesWithinWatermark(
-            SOURCE_RECORD_KEY
-        )
-        query = (
-            distinct.select(*SOURCE_RECORD_KEY, "msg_ts", "msg_key", "value")
-            .writeStream.format("parquet")
-            .outputMode("append")
-            .option("path", out)
-            .option("checkpointLocation", checkpoint)
-            .trigger(**AVAILABLE_NOW)
-            .start()
-        )
-        jobs.await_all([query])
-
-    replay.run(replay.days(), once)
-    return spark.read.parquet(out)
+    run = run_folder(spark, "subscribe")
+    distinct = only_feeds(tables.feed_record_stream(spark, folder), feeds).dropDuplicates(SOURCE_RECORD_KEY)
+    query = (
+        distinct.select(*SOURCE_RECORD_KEY, "msg_ts", "msg_key", "value")
+        .writeStream.format("parquet")
+        .outputMode("append")
+        .option("path", f"{run}/records")
+        .option("checkpointLocation", f"{run}/checkpoint")
+        .trigger(**AVAILABLE_NOW)
+        .start()
+    )
+    jobs.await_all([query])
+    return spark.read.parquet(f"{run}/records")
 
 
 def previewed_batches(spark: SparkSession, folder: str, rows: int = 10) -> DataFrame:
-    """Up to ``rows`` raw messages of each micro-batch, as printed for inspection.
-
-    The preview keeps no state: each batch shows distinct records of that
-    batch.
-    """
+    """Up to ``rows`` raw messages of each micro-batch, for inspection; nothing is stored."""
     run, replay = _replay(spark, folder, "preview")
-    out, checkpoint = f"{run}/preview", f"{run}/checkpoint"
-
-    def keep(batch: DataFrame, batch_id: int) -> None:
-        distinct = batch.dropDuplicates(["rec_id"]).select(F.col("value").cast("string").alias("line"))
-        shown = sinks.show_preview(distinct, rows)
-        sinks.append_snapshot(sinks.materialize(shown), out, batch_id)
+    shown: list[tuple[int, str | None]] = []
 
     def once() -> None:
-        jobs._prepare(spark)
         query = (
             replay.stream()
-            .writeStream.option("checkpointLocation", checkpoint)
-            .foreachBatch(jobs.each_batch(keep))
+            .writeStream.option("checkpointLocation", f"{run}/checkpoint")
+            .foreachBatch(lambda batch, batch_id: shown.extend((batch_id, line) for line in sinks.preview_messages(batch, rows)))
             .trigger(**AVAILABLE_NOW)
             .start()
         )
         jobs.await_all([query])
 
     replay.run(replay.days(), once)
-    return sinks.read_snapshots(spark, out).select("batch_id", "line")
+    return spark.createDataFrame(shown, "batch_id bigint, line string")
 
 
 # Topic set ----------------------------------------------------------------------
@@ -194,7 +170,6 @@ def streamed_new_topics(spark: SparkSession, folder: str) -> DataFrame:
         sinks.add_to_topic_set(batch, topic_set, batch_id)
 
     def once() -> None:
-        jobs._prepare(spark)
         topics_seen = replay.stream().select(L.topic_key(F.col("value").cast("string")).alias("topic"))
         query = (
             topics_seen.writeStream.option("checkpointLocation", checkpoint)
@@ -224,7 +199,7 @@ def _topic_job(spark: SparkSession, folder: str, name: str, keep_history: bool =
         n=LEADERBOARD_SIZE,
         keep_history=keep_history,
     )
-    sinks.create_table(tables.topic_leaders(spark, folder), job.leaders)
+    sinks.store_rows(tables.topic_leaders(spark, folder), job.leaders)
     sinks.import_topic_set(tables.seen_topics(spark, folder), job.topic_set)
     return replay, job
 
@@ -252,7 +227,7 @@ def top_topics_job_run(spark: SparkSession, folder: str) -> DataFrame:
     """The leaderboard table after the topic job has read the live feeds."""
     replay, job = _topic_job(spark, folder, "topic-job")
     replay.run(replay.days(), _run_topic_job(replay, job, jobs.LIVE_FEEDS))
-    return spark.read.parquet(job.leaders)
+    return sinks.stored_rows(spark, job.leaders)
 
 
 def leaderboard_across_idle_batches(spark: SparkSession, folder: str) -> DataFrame:
@@ -271,7 +246,7 @@ def leaderboard_across_idle_batches(spark: SparkSession, folder: str) -> DataFra
         else:
             replay.land_day(days[(trigger_id - 1) // 2])
         once()
-        stored = sinks.materialize(spark.read.parquet(job.leaders))
+        stored = sinks.materialize(sinks.stored_rows(spark, job.leaders))
         sinks.append_snapshot(stored, history, trigger_id)
     return sinks.read_snapshots(spark, history).select(
         F.col("batch_id").alias("trigger_id"), "topic", F.col("times").cast("bigint")
@@ -313,7 +288,7 @@ def hour_append_job_run(spark: SparkSession, folder: str) -> DataFrame:
 def _hour_upsert(spark: SparkSession, folder: str, name: str, stop_after: int | None = None) -> DataFrame:
     run, replay = _replay(spark, folder, name)
     job = jobs.HourUpsertJob(f"{run}/hour_table", f"{run}/quarantine", f"{run}/checkpoint")
-    sinks.create_table(tables.hour_store(spark, folder), job.hour_table)
+    sinks.store_rows(tables.hour_store(spark, folder), job.hour_table)
 
     def once() -> None:
         stream = only_feeds(replay.stream(), jobs.LIVE_FEEDS)
@@ -323,7 +298,7 @@ def _hour_upsert(spark: SparkSession, folder: str, name: str, stop_after: int |
     phases = [days] if stop_after is None else [days[: stop_after + 1], days[stop_after + 1:]]
     for phase in phases:
         replay.run(phase, once)
-    return spark.read.parquet(job.hour_table)
+    return sinks.stored_rows(spark, job.hour_table)
 
 
 def hour_upsert_job_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -341,21 +316,21 @@ def resumed_hour_upsert(spark: SparkSession, folder: str, stop_after: int = 2) -
 def leaders_overwritten_twice(spark: SparkSession, folder: str) -> DataFrame:
     """The stored leaderboard after writing the current top 20 over it, twice."""
     target = f"{run_folder(spark, 'overwrite-leaders')}/leaders"
-    sinks.create_table(tables.topic_leaders(spark, folder), target)
+    sinks.store_rows(tables.topic_leaders(spark, folder), target)
     fresh = topics.top_topics(topics.topic_counts(tables.record_lines(spark, folder)), LEADERBOARD_SIZE)
     for _ in range(2):
         sinks.overwrite_table(fresh, target)
-    return spark.read.parquet(target)
+    return sinks.stored_rows(spark, target)
 
 
 def hour_store_upserted_twice(spark: SparkSession, folder: str) -> DataFrame:
     """The stored hour table after upserting all second-generation totals, twice."""
     target = f"{run_folder(spark, 'upsert-hours')}/hour_table"
-    sinks.create_table(tables.hour_store(spark, folder), target)
+    sinks.store_rows(tables.hour_store(spark, folder), target)
     totals = sinks.materialize(hours.hour_counts_v2(tables.record_lines(spark, folder)))
     for _ in range(2):
         sinks.upsert_hours(totals, target)
-    return spark.read.parquet(target)
+    return sinks.stored_rows(spark, target)
 
 
 def topic_set_grown_twice(spark: SparkSession, folder: str) -> DataFrame:

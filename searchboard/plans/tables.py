@@ -19,6 +19,13 @@ def feed_records(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.read_feed_records(spark, table_path(folder, "feed_records"))
 
 
+def feed_record_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored feed records as a stream, read where they are."""
+    # A streaming read takes a single file only through a pattern.
+    path = table_path(folder, "feed_records")
+    return spark.readStream.schema(feeds.FEED_RECORD_SCHEMA).parquet(f"{path[:-1]}[{path[-1]}]")
+
+
 def record_lines(spark: SparkSession, folder: str, *keep: str) -> DataFrame:
     """Feed records as (rec_id, line, kept columns...), one row per delivery.
 

@@ -15,14 +15,12 @@ writing the same ``batch_id`` again must leave the same table.
 * :func:`append_changes` and :func:`latest_totals` keep the changed keys an
   update-mode aggregate emits, and read back the current totals.
 
-A table that a write reads from is materialised into the checkpoint folder
-first (``DataFrame.checkpoint``), because overwriting a table from a lazy
-read of itself would empty it.
+The leaderboard and the hour table are replaced by writing a new version beside
+the old one (:func:`store_rows`); read them with :func:`stored_rows`.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,6 +36,7 @@ TOPIC_SET_SCHEMA = T.StructType(
     [
         T.StructField("topic", T.StringType()),
         T.StructField("added_batch", T.LongType()),
+        T.StructField("buckets", T.IntegerType()),
         T.StructField("bucket", T.IntegerType()),
     ]
 )
@@ -65,9 +64,28 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields))
 
 
-def create_table(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a new table (replacing any previous one at ``path``)."""
-    df.write.mode("overwrite").parquet(path)
+def stored_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version of the table at ``path``."""
+    stored = spark.read.parquet(path)
+    newest = stored.select(F.max("version")).scalar()
+    return stored.where((F.col("version") == newest) & ~F.col("is_mark")).drop("version", "is_mark", "slot")
+
+
+def store_rows(df: DataFrame, path: str) -> None:
+    """Write ``df`` as the next version of the table at ``path``.
+
+    A table has two slots. A version is written into the slot that readers
+    don't use and counts once its write is complete, so a failed write loses
+    nothing and ``df`` may read the table itself. A mark row stands for the
+    version even if ``df`` is empty.
+    """
+    spark = df.sparkSession
+    newest = spark.read.parquet(path).agg(F.max(F.struct("version", "slot"))).first()[0] if table_exists(spark, path) else None
+    version, slot = (newest["version"] + 1, 1 - newest["slot"]) if newest else (0, 0)
+    mark = spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields), F.lit(True).alias("is_mark"))
+    rows = df.withColumn("is_mark", F.lit(False)).unionByName(mark)
+    rows = rows.withColumns({"version": F.lit(version).cast("bigint"), "slot": F.lit(slot)})
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("slot").parquet(path)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -76,31 +94,19 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _location(uri: str) -> str:
-    return re.sub(r"^file:/+", "/", uri).rstrip("/")
-
-
-def reads_from(df: DataFrame, path: str) -> bool:
-    """True when computing ``df`` reads files of the table at ``path``."""
-    root = _location(path) + "/"
-    return any(_location(f).startswith(root) for f in df.inputFiles())
-
-
 def overwrite_table(df: DataFrame, path: str, skip_empty: bool = True) -> bool:
     """Replace the rows of the table at ``path`` with ``df``, keeping its definition.
 
     Returns False (and writes nothing) when ``df`` is empty and
     ``skip_empty`` is set, so an idle batch never wipes a stored table.
-    When ``df`` reads the table it replaces, it is materialised first.
     """
-    spark = df.sparkSession
-    if table_exists(spark, path):
-        df = conform(df, spark.read.parquet(path).schema)
-    rows = materialize(df) if reads_from(df, path) else df.persist()
+    if table_exists(df.sparkSession, path):
+        df = conform(df, stored_rows(df.sparkSession, path).schema)
+    rows = df.persist()
     try:
         if skip_empty and rows.isEmpty():
             return False
-        rows.write.mode("overwrite").parquet(path)
+        store_rows(rows, path)
         return True
     finally:
         rows.unpersist()
@@ -144,18 +150,24 @@ def upsert_hours(totals: DataFrame, path: str, skip_empty: bool = True) -> bool:
     store_schema = T.StructType(
         [T.StructField("hour", T.StringType()), T.StructField("times", T.LongType())]
     )
-    current = read_table(spark, path, store_schema)
-    result = materialize(conform(upserted_hour_store(current, totals), store_schema))
-    result.write.mode("overwrite").parquet(path)
+    current = stored_rows(spark, path) if table_exists(spark, path) else spark.createDataFrame([], store_schema)
+    store_rows(conform(upserted_hour_store(current, totals), store_schema), path)
     return True
 
 
-# Hash buckets of the topic set; a set add reads only the buckets its topics fall in.
-TOPIC_SET_BUCKETS = 16
+# Members a hash bucket of the topic set starts with at most; a set add reads only the buckets its topics fall in.
+MEMBERS_PER_BUCKET = 250_000
+LEAST_BUCKETS = 16
+
+
+def topic_bucket(buckets: int, topic: str = "topic") -> Column:
+    return F.pmod(F.xxhash64(topic), F.lit(buckets)).cast("int")
 
 
-def topic_bucket(topic: str = "topic") -> Column:
-    return F.pmod(F.xxhash64(topic), F.lit(TOPIC_SET_BUCKETS)).cast("int")
+def _bucket_count(spark: SparkSession, path: str) -> int:
+    """The number of buckets that the set at ``path`` was started with."""
+    first = spark.read.parquet(path).select("buckets").first() if table_exists(spark, path) else None
+    return first["buckets"] if first else LEAST_BUCKETS
 
 
 def add_to_topic_set(topics: DataFrame, path: str, batch_id: int | None = None) -> int:
@@ -170,11 +182,12 @@ def add_to_topic_set(topics: DataFrame, path: str, batch_id: int | None = None)
     elsewhere).
     """
     spark = topics.sparkSession
+    count = _bucket_count(spark, path)
     candidates = (
         topics.select("topic")
         .where(F.col("topic").isNotNull())
         .distinct()
-        .withColumn("bucket", topic_bucket())
+        .withColumn("bucket", topic_bucket(count))
         .persist()
     )
     try:
@@ -188,15 +201,15 @@ def add_to_topic_set(topics: DataFrame, path: str, batch_id: int | None = None)
         )
         added = (
             candidates.join(current, ["bucket", "topic"], "left_anti")
-            .select("topic", F.lit(batch_id).cast("bigint").alias("added_batch"), "bucket")
+            .select("topic", F.lit(batch_id).cast("bigint").alias("added_batch"), F.lit(count).alias("buckets"), "bucket")
             .persist()
         )
         try:
-            count = added.count()
-            if count:
+            new = added.count()
+            if new:
                 # One file per touched bucket rather than one per task and bucket.
-                added.repartition("bucket").write.mode("append").partitionBy("bucket").parquet(path)
-            return count
+                added.repartition("bucket").write.mode("append").partitionBy("buckets", "bucket").parquet(path)
+            return new
         finally:
             added.unpersist()
     finally:
@@ -204,11 +217,15 @@ def add_to_topic_set(topics: DataFrame, path: str, batch_id: int | None = None)
 
 
 def import_topic_set(members: DataFrame, path: str) -> None:
-    """Start the set at ``path`` from existing members (their added_batch is NULL)."""
+    """Start the set at ``path`` from existing members (their added_batch is NULL).
+
+    The number of buckets follows the number of members and stays with the set.
+    """
+    buckets = max(LEAST_BUCKETS, members.count() // MEMBERS_PER_BUCKET)
     rows = members.select("topic").distinct().select(
-        "topic", F.lit(None).cast("bigint").alias("added_batch"), topic_bucket().alias("bucket")
+        "topic", F.lit(None).cast("bigint").alias("added_batch"), F.lit(buckets).alias("buckets"), topic_bucket(buckets).alias("bucket")
     )
-    rows.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+    rows.repartition("bucket").write.mode("overwrite").partitionBy("buckets", "bucket").parquet(path)
 
 
 def append_changes(changes: DataFrame, path: str, batch_id: int) -> bool:
@@ -270,8 +287,15 @@ class SlotState:
         )
 
 
-def show_preview(batch: DataFrame, rows: int = 10) -> DataFrame:
-    """Print up to ``rows`` raw messages of a batch, untruncated; returns them."""
-    preview = batch.limit(rows)
-    preview.show(rows, truncate=False)
-    return preview
+def preview_messages(batch: DataFrame, rows: int = 10) -> list[str | None]:
+    """Up to ``rows`` messages of different records of a batch, as text.
+
+    Only a few rows are read, and more only while copies leave the preview short.
+    """
+    asked = 2 * rows
+    while True:
+        taken = batch.select("rec_id", F.col("value").cast("string").alias("line")).limit(asked).collect()
+        shown = list({r["rec_id"]: r["line"] for r in taken}.values())[:rows]
+        if len(shown) == rows or len(taken) < asked:
+            return shown
+        asked *= 4

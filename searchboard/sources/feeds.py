@@ -146,6 +146,14 @@ def day_index(ts: Column | str, origin: Column | int) -> Column:
     return (utc_day(ts) - origin).cast("bigint")
 
 
+def week_start(day: Column) -> Column:
+    """The Monday on or before a UTC day number; 1970-01-01 was a Thursday."""
+    return day - F.pmod(day + 3, F.lit(7))
+
+
 def first_day(records: DataFrame, ts: str = "msg_ts") -> Column:
-    """The first UTC day number in the records, as a scalar subquery column."""
-    return records.select(F.min(utc_day(ts))).scalar()
+    """The Monday of the records' first week, from which day batches are numbered, as a scalar subquery column.
+
+    A day without records keeps its number, also when it is the first.
+    """
+    return records.select(week_start(F.min(utc_day(ts)))).scalar()

@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchboard.sources.feeds import FEED_RECORD_SCHEMA, SECONDS_PER_DAY, day_index, utc_day
+from searchboard.sources.feeds import FEED_RECORD_SCHEMA, SECONDS_PER_DAY, day_index, first_day
 
 
 class DayReplay:
@@ -27,17 +27,17 @@ class DayReplay:
         self.run_folder: str | None = None
         self.spark = records.sparkSession
         if origin is None:
-            origin = records.agg(F.min(utc_day("msg_ts"))).first()[0]
+            origin = self.spark.range(1).select(first_day(records)).first()[0]
         self.origin = origin
 
     def day_index(self):
-        """The record's batch: UTC days since the first day."""
+        """The record's batch: UTC days since the Monday of the first week."""
         return day_index("msg_ts", F.lit(self.origin))
 
     def days(self) -> list[int]:
-        """The day indexes present in the records, in order (one small row per day)."""
-        rows = self.records.select(self.day_index().alias("d")).distinct().collect()
-        return sorted(r["d"] for r in rows if r["d"] is not None)
+        """All day indexes up to the last day with records; a day without any is an empty batch."""
+        last = self.records.agg(F.max(self.day_index())).first()[0]
+        return [] if last is None else list(range(last + 1))
 
     def land_day(self, day: int) -> None:
         """Append the records of day ``day`` to the landing folder.

@@ -2,8 +2,7 @@
 
 The operators of :mod:`searchboard.operators` work on streaming DataFrames
 unchanged; this module adds what only a stream needs: de-duplicating
-redelivered records without unbounded state, and the stateful forms of the
-aggregates.
+redelivered records, and the stateful forms of the aggregates.
 
 Running totals never reset or expire, so their state grows with the number
 of distinct keys (topics or hour keys), never with the number of records.
@@ -19,25 +18,21 @@ from searchboard.functions import lines as L
 from searchboard.operators import hours, topics
 from searchboard.sources.feeds import decode_value
 
-# How long a record id is remembered to drop its redelivered copies.
-DEDUPE_HORIZON = "24 hours"
 
-
-def once_per_record(records: DataFrame, horizon: str | None = DEDUPE_HORIZON) -> DataFrame:
+def once_per_record(records: DataFrame, horizon: str | None = None) -> DataFrame:
     """Drop redelivered copies of a record (same ``rec_id``) from a stream.
 
-    With a ``horizon``, a record id is kept in state until the watermark on
-    ``msg_ts`` passes the record's time by ``horizon``; copies that arrive
-    within it are dropped and the state stays bounded. Records later than
-    the horizon are dropped too, so the horizon must exceed the feed's
-    lateness. ``None`` remembers every id forever.
+    Every id is remembered, so a record counts however late it comes, and the
+    state grows by one id per record. A ``horizon`` bounds the state: ids are
+    forgotten once the watermark on ``msg_ts`` has passed them by that much,
+    and later records are dropped. Use it only where that loss is wanted.
     """
     if horizon is None:
         return records.dropDuplicates(["rec_id"])
     return records.withWatermark("msg_ts", horizon).dropDuplicatesWithinWatermark(["rec_id"])
 
 
-def stream_lines(records: DataFrame, horizon: str | None = DEDUPE_HORIZON, *keep: str) -> DataFrame:
+def stream_lines(records: DataFrame, horizon: str | None = None, *keep: str) -> DataFrame:
     """Distinct records of a stream as (rec_id, line, kept columns...)."""
     distinct = once_per_record(records, horizon)
     return distinct.select("rec_id", decode_value("value").alias("line"), *keep)

@@ -17,6 +17,9 @@ def test_every_sql_has_a_report():
     assert not missing
 
 
+ARGUMENTS = {"top_topics_report": {"as_of": "2026-03-09"}}
+
+
 @pytest.fixture(scope="module")
 def duck(sf001):
     return duckdb_over(sf001)
@@ -29,13 +32,13 @@ def duck_odd(odd_folder):
 
 @pytest.mark.parametrize("name,sql", PAIRS, ids=[p[0] for p in PAIRS])
 def test_report_equals_sql(spark, sf001, duck, name, sql):
-    got = spark_rows(getattr(batch, name)(spark, sf001))
+    got = spark_rows(getattr(batch, name)(spark, sf001, **ARGUMENTS.get(name, {})))
     want = duckdb_rows(duck, sql)
     assert got == want, diff(got, want)
 
 
 @pytest.mark.parametrize("name,sql", PAIRS, ids=[p[0] for p in PAIRS])
 def test_report_equals_sql_on_odd_rows(spark, odd_folder, duck_odd, name, sql):
-    got = spark_rows(getattr(batch, name)(spark, odd_folder))
+    got = spark_rows(getattr(batch, name)(spark, odd_folder, **ARGUMENTS.get(name, {})))
     want = duckdb_rows(duck_odd, sql)
     assert got == want, diff(got, want)

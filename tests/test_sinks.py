@@ -22,12 +22,12 @@ def _table(spark, rows, schema="topic string, times bigint"):
 
 
 def _rows(spark, path, cols=("topic", "times")):
-    return sorted(tuple(r) for r in spark.read.parquet(path).select(*cols).collect())
+    return sorted(tuple(r) for r in sinks.stored_rows(spark, path).select(*cols).collect())
 
 
 def test_overwrite_replaces_and_repeats(spark, folder):
     path = f"{folder}/leaders"
-    sinks.create_table(_table(spark, [("a", 2), ("b", 1)]), path)
+    sinks.store_rows(_table(spark, [("a", 2), ("b", 1)]), path)
     batch = _table(spark, [("b", 3), ("a", 2)])
     for _ in range(2):
         assert sinks.overwrite_table(batch, path)
@@ -36,25 +36,24 @@ def test_overwrite_replaces_and_repeats(spark, folder):
 
 def test_overwrite_skips_empty_batch(spark, folder):
     path = f"{folder}/leaders"
-    sinks.create_table(_table(spark, [("a", 2), ("b", 1)]), path)
+    sinks.store_rows(_table(spark, [("a", 2), ("b", 1)]), path)
     assert not sinks.overwrite_table(_table(spark, []), path)
     assert _rows(spark, path) == [("a", 2), ("b", 1)]
 
 
 def test_overwrite_from_a_read_of_itself_keeps_rows(spark, folder):
     path = f"{folder}/leaders"
-    sinks.create_table(_table(spark, [("a", 2), ("b", 1)]), path)
-    doubled = spark.read.parquet(path).withColumn("times", F.col("times") * 2)
-    assert sinks.reads_from(doubled, path)
+    sinks.store_rows(_table(spark, [("a", 2), ("b", 1)]), path)
+    doubled = sinks.stored_rows(spark, path).withColumn("times", F.col("times") * 2)
     sinks.overwrite_table(doubled, path)
     assert _rows(spark, path) == [("a", 4), ("b", 2)]
 
 
 def test_overwrite_keeps_the_table_definition(spark, folder):
     path = f"{folder}/leaders"
-    sinks.create_table(spark.createDataFrame([("a", 2)], "topic string, times int"), path)
+    sinks.store_rows(spark.createDataFrame([("a", 2)], "topic string, times int"), path)
     sinks.overwrite_table(_table(spark, [("b", 3)]), path)
-    assert spark.read.parquet(path).schema.simpleString() == "struct<topic:string,times:int>"
+    assert sinks.stored_rows(spark, path).schema.simpleString() == "struct<topic:string,times:int>"
 
 
 def test_snapshot_append_replaces_a_replayed_batch(spark, folder):
@@ -71,11 +70,11 @@ def test_snapshot_append_replaces_a_replayed_batch(spark, folder):
 def test_upsert_updates_inserts_and_leaves_the_rest(spark, folder):
     path = f"{folder}/hours"
     hours = "hour string, times bigint"
-    sinks.create_table(_table(spark, [("00", 1), ("01", 2), ("01", None), (None, 7)], hours), path)
+    sinks.store_rows(_table(spark, [("00", 1), ("01", 2), ("01", None), (None, 7)], hours), path)
     batch = _table(spark, [("01", 5), ("02", 3)], hours)
     for _ in range(2):
         sinks.upsert_hours(batch, path)
-        got = sorted(spark.read.parquet(path).collect(), key=lambda r: (r[0] is None, r[0] or "", r[1] or 0))
+        got = sorted(sinks.stored_rows(spark, path).collect(), key=lambda r: (r[0] is None, r[0] or "", r[1] or 0))
         assert [tuple(r) for r in got] == [("00", 1), ("01", 5), ("01", 5), ("02", 3), (None, 7)]
 
 
@@ -125,7 +124,6 @@ def test_running_totals_resume_and_emit_changed_keys(spark, folder):
             emitted.append(sorted((r["topic"], r["times"]) for r in df.collect()))
             sinks.append_changes(df, changes, batch_id)
 
-        jobs._prepare(spark)
         q = (
             totals.writeStream.outputMode("update")
             .option("checkpointLocation", ckpt)
@@ -147,3 +145,16 @@ def test_merge_leaderboard_equals_full_ranking(spark):
     changed = _table(spark, [("c", 4), ("b", 6)])
     board = [tuple(r) for r in jobs.merge_leaderboard(changed, previous, 2).collect()]
     assert board == [("b", 6), ("a", 5)]
+
+
+def test_failed_write_keeps_all_rows(spark, folder):
+    path = f"{folder}/hours"
+    hours = "hour string, times bigint"
+    sinks.store_rows(_table(spark, [("00", 1), ("01", 2)], hours), path)
+    batch = _table(spark, [("02", 3)], hours)
+    broken = batch.unionByName(_table(spark, [("03", 4)], hours).withColumn("times", F.raise_error(F.lit("made up for the test")).cast("bigint")))
+    with pytest.raises(Exception, match="made up for the test"):
+        sinks.store_rows(broken, path)
+    assert _rows(spark, path, ("hour", "times")) == [("00", 1), ("01", 2)]
+    sinks.upsert_hours(batch, path)
+    assert _rows(spark, path, ("hour", "times")) == [("00", 1), ("01", 2), ("02", 3)]
