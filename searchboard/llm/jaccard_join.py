@@ -29,6 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -82,7 +83,7 @@ def _bytes6(tokens: np.ndarray) -> np.ndarray:
 
 
 def _fragments(parts: int):
-    """Rows (part, ids, sent, known, tokens): a block's n-grams in one fragment.
+    """Rows (part, block, ids, sent, known, tokens): a block's n-grams in one fragment.
 
     ``sent`` and ``known`` count, for each id, the n-grams in ``tokens`` and
     those already seen twice in the block. Of the latter, one each stands at
@@ -90,10 +91,11 @@ def _fragments(parts: int):
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
+        for number, block in enumerate(blocks(batches)):
             row, token = _shingles(block)
             if not len(row):
                 continue
+            name = (TaskContext.get().partitionId() << 32) + number
             part = ((token >> np.uint64(16)) * np.uint64(parts) >> np.uint64(TOKEN_BITS - 16)).astype(np.int64)
             distinct, where, times = np.unique(token, return_inverse=True, return_counts=True)
             twice = times[where] > 1
@@ -112,15 +114,15 @@ def _fragments(parts: int):
                 known = np.bincount(at[twice[a:b]], minlength=len(own))
                 sent = np.bincount(at, minlength=len(own)) - known
                 tokens = np.concatenate((token[a:b][~twice[a:b]], common[common_cuts[p] : common_cuts[p + 1]]))
-                out.append((p, ids[own].astype("<i8").tobytes(), sent.astype("<i4").tobytes(), known.astype("<i4").tobytes(), _bytes6(tokens).tobytes()))
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out), (pa.int32(), *[pa.binary()] * 4))], ["part", "ids", "sent", "known", "tokens"])
+                out.append((p, name, ids[own].astype("<i8").tobytes(), sent.astype("<i4").tobytes(), known.astype("<i4").tobytes(), _bytes6(tokens).tobytes()))
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out), (pa.int32(), pa.int64(), *[pa.binary()] * 4))], ["part", "block", "ids", "sent", "known", "tokens"])
 
     return run
 
 
 def _shared_counts(group: pa.Table) -> pa.Table:
     """For one fragment of all texts: how many of each text's n-grams another text has too."""
-    columns = {n: group.column(n).to_pylist() for n in ("ids", "sent", "known", "tokens")}
+    columns = {n: group.column(n).to_pylist() for n in ("sent", "known", "tokens")}
     sizes = np.array([len(t) // 6 for t in columns["tokens"]])
     tokens = np.zeros((int(sizes.sum()), 8), np.uint8)
     tokens[:, :6] = np.frombuffer(b"".join(columns.pop("tokens")), np.uint8).reshape(-1, 6)
@@ -131,19 +133,22 @@ def _shared_counts(group: pa.Table) -> pa.Table:
     equal = ranked[1:] == ranked[:-1]
     twin[order[1:][equal]] = True
     twin[order[:-1][equal]] = True
-    ids, shared = [], []
-    at = 0
+    out, at = [], 0
     for i, size in enumerate(sizes):
-        own = np.frombuffer(columns["ids"][i], "<i8")
-        sent = np.frombuffer(columns["sent"][i], "<i4")
-        rows = np.repeat(np.arange(len(own)), sent)
+        sent, known = np.frombuffer(columns["sent"][i], "<i4"), np.frombuffer(columns["known"][i], "<i4")
+        rows = np.repeat(np.arange(len(sent)), sent)
         # tokens stand in order of their text within the fragment
-        found = np.bincount(rows, weights=twin[at : at + len(rows)], minlength=len(own)).astype(np.int64)
-        ids.append(own)
-        shared.append(found + np.frombuffer(columns["known"][i], "<i4"))
+        out.append((np.bincount(rows, weights=twin[at : at + len(rows)], minlength=len(sent)).astype("<i4") + known).tobytes())
         at += size
-    some = np.concatenate(shared) > 0
-    return pa.table({"doc_id": np.concatenate(ids)[some], "shared": np.concatenate(shared)[some]})
+    return pa.table({"block": group.column("block"), "ids": group.column("ids"), "shared": pa.array(out, pa.binary())})
+
+
+def _summed(group: pa.Table) -> pa.Table:
+    """The shared n-grams of one block's texts, summed over all fragments."""
+    ids = np.frombuffer(b"".join(group.column("ids").to_pylist()), "<i8")
+    own, place = np.unique(ids, return_inverse=True)
+    shared = np.frombuffer(b"".join(group.column("shared").to_pylist()), "<i4")
+    return pa.table({"doc_id": own, "shared": np.bincount(place, weights=shared).astype(np.int64)})
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -221,8 +226,9 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     marks = kept(texts.mapInArrow(_set_marks, "doc_id long, n_shingles long, mark1 long, mark2 long"))
     n_total = marks.agg(F.sum("n_shingles")).first()[0] or 0
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), n_total // 2_000_000)
-    rows = texts.mapInArrow(_fragments(parts), "part int, ids binary, sent binary, known binary, tokens binary")
-    shared = rows.groupBy("part").applyInArrow(_shared_counts, "doc_id long, shared long").groupBy("doc_id").agg(F.sum("shared").alias("shared"))
+    rows = texts.mapInArrow(_fragments(parts), "part int, block long, ids binary, sent binary, known binary, tokens binary")
+    shared = rows.groupBy("part").applyInArrow(_shared_counts, "block long, ids binary, shared binary")
+    shared = shared.groupBy("block").applyInArrow(_summed, "doc_id long, shared long")
     open_sets = marks.join(shared, "doc_id").where(F.col("shared") * 100 >= F.col("n_shingles") * PERCENT)
     classes = kept(open_sets.groupBy("n_shingles", "mark1", "mark2").agg(F.min("doc_id").alias("class_id")))
     size = classes.count()
@@ -231,10 +237,9 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
         chosen = F.broadcast(chosen)
     sets = kept(texts.join(chosen, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, tokens array<long>"))
 
-    counts = sets.select(F.explode("tokens").alias("token")).select(F.shiftright("token", TOKEN_BITS - FREQUENCY_BITS).alias("bucket")).groupBy("bucket").count().collect()
+    counts = sets.select(F.explode("tokens").alias("token")).select(F.shiftright("token", TOKEN_BITS - FREQUENCY_BITS).alias("bucket")).groupBy("bucket").count().toArrow()
     frequency = np.zeros(1 << FREQUENCY_BITS, np.int64)
-    for r in counts:
-        frequency[r["bucket"]] = r["count"]
+    frequency[counts.column("bucket").to_numpy()] = counts.column("count").to_numpy()
     firsts = kept(sets.mapInArrow(_first_tokens(frequency), "token long, doc_id long, n long, rank long"))
     first_pairs = kept(_pairs_with_head(firsts))
     links = kept(_similar(first_pairs, sets))

@@ -261,16 +261,16 @@ def scored_texts(documents: DataFrame) -> DataFrame:
     k = MOST_DISCOUNTED
     levels = {r["level"]: r for r in words.groupBy(F.least("times", F.lit(k + 2)).alias("level")).agg(F.count("*").alias("types"), F.sum("times").alias("tokens")).collect()}
     total, types = sum(r["tokens"] for r in levels.values()), sum(r["types"] for r in levels.values())
-    top = frequent_words(words).toPandas()
+    top = frequent_words(words).toArrow()
     numbers = np.array([levels[r]["types"] if r in levels else 0 for r in range(1, k + 2)])
-    voc = Vocabulary(top["word"].to_numpy(np.int64).view(np.uint64), top["times"].to_numpy(np.int64), total, types, numbers)
+    voc = Vocabulary(top.column("word").to_numpy().view(np.uint64), top.column("times").to_numpy(), total, types, numbers)
 
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // TOKENS_PER_PART)
     counted = kept(texts.mapInArrow(_sent(voc, parts), SENT).groupBy("part").applyInArrow(_counted(voc), COUNTED))
     sums = [F.sum(F.col("numbers")[i]) for i in range(k + 3)]
-    histories = counted.where("history IS NOT NULL").groupBy("history").agg(*sums).toPandas().to_numpy(float)
+    histories = counted.where("history IS NOT NULL").groupBy("history").agg(*sums).toArrow()
     counts = np.zeros((len(voc.counts), k + 3))
-    counts[histories[:, 0].astype(int)] = histories[:, 1:]
+    counts[histories.column(0).to_numpy()] = np.stack([c.to_numpy() for c in histories.columns[1:]], axis=1)
     pair_numbers = np.append(counts[:, :k].sum(axis=0) / np.arange(1, k + 1), counts[:, -1].sum())
     cut = discounts(pair_numbers)
     backoff = backoff_weights(voc, counts[:, :-1], cut)
