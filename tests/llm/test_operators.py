@@ -141,6 +141,15 @@ def test_mix_meets_targets(documents):
     assert mix.columns == documents.columns and mix.where("text IS NULL").isEmpty()
 
 
+def test_mix_of_repeated_ids_does_not_depend_on_row_order(spark):
+    rows = [(i % 3, "s", "w " * (i + 1)) for i in range(12)] + [(None, "s", "w"), (None, "s", "w w w")]
+    found = []
+    for some in (rows, rows[::-1]):
+        mix = curriculum.scheduled(spark.createDataFrame(some, "doc_id long, source string, text string").repartition(3), budget=0.5)
+        found.append(sorted((r["doc_id"] is None, r["doc_id"] or 0, r["size"], len(r["times"])) for r in mix.collect()))
+    assert found[0] == found[1] and 0 < sum(n for *_, n in found[0]) < len(rows)
+
+
 def test_urls(spark):
     urls = ["http://A.example.net/en/1?x", "http://a.example.net/de/1", "https://fr.example.com/de/", "http://x.org/fr/a#b", "http://notnet/", "http://net", None, "no address", "http://casino-win.example.com/en/1", "http://therst.example.com/en/2"]
     rows = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
