@@ -117,6 +117,20 @@ def is_default_width(line: Column | str = "line") -> Column:
     return field_count(line) != LINE_WIDTH
 
 
+def event_time(line: Column | str, received: Column | str) -> Column:
+    """When a line was logged: the last moment up to ``received`` with the UTC clock time of field 1.
+
+    Text before the clock time (a date, a byte order mark) is passed over.
+    Without a valid H:mm:ss or HH:mm:ss the record's own time is used.
+    """
+    clock = F.regexp_extract(trimmed_time(line), r"(?s)^(?:.*[ \uFEFF])?(.*)\z", 1)
+    parts = F.split(clock, ":")
+    hour, minute, second = (F.get(parts, F.lit(i)).try_cast("bigint") for i in range(3))
+    since = F.pmod(F.unix_micros(_col(received)) - ((hour * 60 + minute) * 60 + second) * 1_000_000, F.lit(86_400_000_000))
+    valid = clock.rlike(r"^([01]?[0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z")
+    return F.when(valid, F.timestamp_micros(F.unix_micros(_col(received)) - since)).otherwise(_col(received))
+
+
 def small_int(text: Column) -> Column:
     """A field as a 32-bit integer: optional sign and ASCII digits after trimming spaces.
 

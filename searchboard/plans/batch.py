@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchboard.functions import lines as L
-from searchboard.operators import delivery, hours, quality, records, reports, stores, topics
+from searchboard.operators import delivery, hours, quality, records, reports, searches, stores, topics
 from searchboard.plans import tables
 from searchboard.session import run_folder
 from searchboard.sources import feeds
@@ -101,6 +101,25 @@ def topic_user_reach(spark: SparkSession, folder: str) -> DataFrame:
     return topics.topic_reach(tables.record_lines(spark, folder))
 
 
+def estimated_topic_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct users per topic from daily sketches, which are stored by day and then merged."""
+    path = run_folder(spark, "user-sketches")
+    searches.daily_user_sketches(tables.record_lines(spark, folder, "msg_ts")).write.partitionBy("day").parquet(path)
+    return searches.estimated_reach(spark.read.parquet(path))
+
+
+def user_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return searches.user_sessions(tables.record_lines(spark, folder, "msg_ts"))
+
+
+def related_topics(spark: SparkSession, folder: str) -> DataFrame:
+    return searches.related_topics(tables.record_lines(spark, folder, "msg_ts"))
+
+
+def site_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    return searches.site_clicks(tables.record_lines(spark, folder))
+
+
 def topic_set_drift(spark: SparkSession, folder: str) -> DataFrame:
     return topics.reconcile_topic_set(tables.record_lines(spark, folder), tables.seen_topics(spark, folder))
 

@@ -326,3 +326,39 @@ TOPIC_USER_REACH_SQL = _RECORDS + """
 SELECT topic, count(*) AS views, count(DISTINCT f[2]) AS users
 FROM lines WHERE topic IS NOT NULL GROUP BY topic
 """
+
+USER_SESSIONS_SQL = _RECORDS + """
+, searches AS (
+    SELECT f[2] AS user_id, topic, msg_ts,
+        CASE WHEN msg_ts - lag(msg_ts) OVER (PARTITION BY f[2] ORDER BY msg_ts) <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS opens
+    FROM lines WHERE topic IS NOT NULL AND f[2] <> ''
+), numbered AS (
+    SELECT *, sum(opens) OVER (PARTITION BY user_id ORDER BY msg_ts) AS session FROM searches
+)
+SELECT user_id, min(msg_ts) AS session_start, max(msg_ts) AS session_end, count(*) AS searches, count(DISTINCT topic) AS topics
+FROM numbered GROUP BY user_id, session
+"""
+
+RELATED_TOPICS_SQL = _RECORDS + """
+, searches AS (
+    SELECT f[2] AS user_id, topic, msg_ts, lead(topic) OVER w AS next_topic, lead(msg_ts) OVER w AS next_ts
+    FROM lines WHERE topic IS NOT NULL AND f[2] <> '' WINDOW w AS (PARTITION BY f[2] ORDER BY msg_ts, rec_id)
+), moves AS (
+    SELECT topic, next_topic, count(DISTINCT user_id) AS users
+    FROM searches WHERE next_ts - msg_ts <= INTERVAL 30 MINUTE AND next_topic <> topic GROUP BY 1, 2
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY topic ORDER BY users DESC, next_topic) AS rank FROM moves
+)
+SELECT topic, rank::INT AS rank, next_topic, users FROM ranked WHERE rank <= 5
+"""
+
+SITE_CLICKS_SQL = _RECORDS + r"""
+, clicks AS (
+    SELECT translate(regexp_replace(regexp_extract(f[6], '^[^/?#:]*'), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'),
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS site,
+        topic, CASE WHEN regexp_matches(trim(f[4]), '^0*([1-9]|10)$') THEN trim(f[4])::INT END AS rank
+    FROM lines WHERE n_fields >= 6
+)
+SELECT site, count(*) AS clicks, count(DISTINCT topic) AS topics, avg(rank) AS mean_rank
+FROM clicks WHERE site <> '' GROUP BY site
+"""

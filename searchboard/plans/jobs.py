@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from searchboard.functions.lines import decode_value, event_time
 from searchboard.operators import quality, topics
 from searchboard.sinks import tables as sinks
-from searchboard.sources.feeds import only_feeds, read_feed_stream, read_kafka_stream
+from searchboard.sources.feeds import only_feeds, read_feed_stream, read_kafka_stream, utc_day
 from searchboard.streaming import running
 
 LIVE_FEEDS = ("search_log", "search_log_app")
@@ -239,6 +240,18 @@ def start_hour_upsert_job(
     return [main, _quarantine_query(lines, "hours_v2", job.quarantine, job.checkpoint, trigger)]
 
 
+def start_archive_job(records: DataFrame, archive: str, checkpoint: str, trigger: dict) -> list[StreamingQuery]:
+    """Land every record once, unchanged, in a Parquet archive partitioned by event day.
+
+    Spark's file sink logs the files of each micro-batch, so a replayed batch
+    adds nothing. Records are kept however late they arrive.
+    """
+    timed = running.once_per_record(records).withColumn("event_ts", event_time(decode_value("value"), "msg_ts"))
+    dated = timed.withColumn("event_day", F.date_from_unix_date(utc_day("event_ts").cast("int")))
+    query = dated.writeStream.format("parquet").partitionBy("event_day").option("checkpointLocation", checkpoint)
+    return [query.trigger(**trigger).start(archive)]
+
+
 def await_all(queries: Iterable[StreamingQuery]) -> None:
     """Wait for every query to finish (for ``availableNow`` runs); re-raise failures."""
     for query in queries:
@@ -285,6 +298,14 @@ def run_hour_upsert(
     return start_hour_upsert_job(spark, open_source(spark, source, feeds), job, _trigger(batch_interval))
 
 
+def run_archive(
+    spark: SparkSession, source: str, checkpoint: str, archive: str,
+    feeds: str | Iterable[str] = LIVE_FEEDS, batch_interval: str | None = "1 minute",
+) -> list[StreamingQuery]:
+    """Start or resume the archive job."""
+    return start_archive_job(open_source(spark, source, feeds), archive, checkpoint, _trigger(batch_interval))
+
+
 def _trigger(batch_interval: str | None) -> dict:
     return {"availableNow": True} if batch_interval is None else {"processingTime": batch_interval}
 
@@ -298,9 +319,11 @@ __all__ = [
     "each_batch",
     "merge_leaderboard",
     "only_feeds",
+    "run_archive",
     "run_hour_append",
     "run_hour_upsert",
     "run_top_topics",
+    "start_archive_job",
     "start_hour_append_job",
     "start_hour_upsert_job",
     "start_top_topics_job",

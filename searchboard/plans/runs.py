@@ -107,6 +107,13 @@ def streamed_windows_with_late_drop(spark: SparkSession, folder: str, lateness:
     return spark.read.parquet(out)
 
 
+def archived_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The archive after all stored records have been streamed into it."""
+    run = run_folder(spark, "archive")
+    jobs.await_all(jobs.start_archive_job(tables.feed_record_stream(spark, folder), f"{run}/records", f"{run}/checkpoint", AVAILABLE_NOW))
+    return spark.read.parquet(f"{run}/records")
+
+
 # Subscriptions and previews -----------------------------------------------------
 
 def subscribed_feed_records(spark: SparkSession, folder: str, feeds: str = "search_log,search_log_app") -> DataFrame:

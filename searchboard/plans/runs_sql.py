@@ -105,3 +105,18 @@ GROUP BY feed, part_idx, msg_offset
 
 BACKFILLED_TOPIC_TOTALS_SQL = _batch.BACKFILL_TOPIC_TOTALS_SQL
 BACKFILLED_HOUR_TOTALS_SQL = _batch.BACKFILL_HOUR_TOTALS_SQL
+
+ARCHIVED_RECORDS_SQL = _ALL + r"""
+, clocks AS (
+    SELECT rec_id, regexp_extract(t, '(?s)^(?:.*[ \x{FEFF}])?(.*)$', 1) AS clock, epoch_us(msg_ts) AS received FROM lines
+), times AS (
+    SELECT rec_id, received, CASE WHEN regexp_matches(clock, '^([01]?[0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$')
+        THEN epoch_us(CAST(clock AS TIME)) END AS clock_us FROM clocks
+), events AS (
+    SELECT rec_id, CASE WHEN clock_us IS NULL THEN received
+        ELSE received - (received - clock_us + 86400000000) % 86400000000 END AS event_us FROM times
+)
+SELECT DISTINCT rec_id, feed, part_idx, msg_offset, msg_ts, msg_key, value,
+    make_timestamp(event_us) AS event_ts, CAST(make_timestamp(event_us) AS DATE) AS event_day
+FROM feed_records JOIN events USING (rec_id)
+"""

@@ -56,6 +56,17 @@ def test_hour_jobs_resume(spark, folder):
     assert sorted((r["hour"], r["times"]) for r in last.collect()) == want
 
 
+def test_archive_keeps_each_record_once_by_event_day(spark, folder):
+    def once():
+        jobs.await_all(jobs.run_archive(spark, f"{folder}/landing", f"{folder}/checkpoint", f"{folder}/archive", batch_interval=None))
+        return sorted((r["rec_id"], r["event_ts"].hour, r["event_day"].day) for r in spark.read.parquet(f"{folder}/archive").collect())
+
+    _land(spark, folder, [(1, 0, "a"), (2, -11, "a")])
+    assert once() == [(1, 1, 5), (2, 2, 4)] == once()
+    _land(spark, folder, [(3, -72, "b"), (1, 0, "a")])
+    assert once() == [(1, 1, 5), (2, 2, 4), (3, 0, 2)]
+
+
 def test_null_line_has_no_fields_without_ansi_mode(spark):
     spark.conf.set("spark.sql.ansi.enabled", "false")
     try:
