@@ -119,18 +119,42 @@ def test_katz_base_scores_and_normalisation(documents):
         assert got[i]["score"] < 0 and got[i]["train_tokens"] == total
 
 
-def test_katz_probabilities_sum_to_one():
-    """Of all classes of words, and of them after a history that has seen some."""
-    words, times = np.array([2, 10, 11, 12], np.uint64), np.array([9, 7, 2, 1])
-    voc = katz.Vocabulary(words, times, total=24, types=8, numbers=np.array([4, 2, 0, 0, 0, 0]))
-    assert voc.chance.sum() == pytest.approx(1) and (voc.chance[:-1] > 0).all()
-    pairs = np.array([8, 0, 2, 0, 1])
-    seen, level = pairs > 0, np.minimum(pairs, katz.MOST_DISCOUNTED + 1)
-    cut = katz.discounts(np.array([5, 3, 1, 0, 0, 0]))
-    numbers = [pairs[level == r].sum() for r in range(1, katz.MOST_DISCOUNTED + 2)]
-    alpha = katz.backoff_weights(voc, np.array([[*numbers, voc.chance[:-1][seen].sum()]]), cut)[0]
-    after = np.where(seen, cut[level - 1] * pairs / pairs.sum(), alpha * voc.chance[:-1])
-    assert after.sum() == pytest.approx(1) and (after > 0).all()
+class PlainKatz:
+    """The same model by its formulas, from token lists that each end with None."""
+
+    def __init__(self, texts):
+        self.words = Counter(w for ws in texts for w in ws)
+        self.pairs = Counter(p for ws in texts for p in zip(["<start>", *ws], ws))
+        self.after = Counter(h for h, _ in self.pairs.elements())
+        self.word_cut, self.pair_cut = (katz.discounts(np.array([list(c.values()).count(r) for r in range(1, 7)])) for c in (self.words, self.pairs))
+
+    def word(self, w):
+        def known(c):
+            return self.word_cut[min(c, 6) - 1] * c / self.words.total()
+
+        return known(self.words[w]) if self.words[w] else 1 - sum(known(c) for c in self.words.values())
+
+    def chance(self, h, w):
+        def seen(r):
+            return self.pair_cut[min(r, 6) - 1] * r / self.after[h]
+
+        if self.pairs[h, w]:
+            return seen(self.pairs[h, w])
+        found = {v: r for (g, v), r in self.pairs.items() if g == h}
+        return (1 - sum(map(seen, found.values()))) / (1 - sum(map(self.word, found))) * self.word(w)
+
+
+@pytest.mark.parametrize("listed", [1, 12, katz.LISTED])
+def test_katz_scores_equal_the_formulas_however_many_words_are_listed(spark, listed):
+    rng = np.random.default_rng(11)
+    rows = [(i, " ".join(f"w{int(x)}" for x in rng.zipf(1.4, 30) % 400), i % 5 == 0) for i in range(60)] + [(60, None, False), (65, "never seen w1 never", True)]
+    texts = {i: (text or "").split() + [None] for i, text, _ in rows}
+    model = PlainKatz([texts[i] for i, _, held in rows if not held])
+    for h in ("<start>", "w1", "w2", "unheard"):
+        assert sum(model.chance(h, w) for w in [*model.words, "unheard"]) == pytest.approx(1)
+    got = _by_id(katz.scored_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean").repartition(3), listed))
+    for i, words in texts.items():
+        assert got[i]["score"] == pytest.approx(sum(math.log10(model.chance(h, w)) for h, w in zip(["<start>", *words], words)))
 
 
 def test_mix_meets_targets(documents):
