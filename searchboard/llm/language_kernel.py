@@ -63,8 +63,13 @@ def _unit(present: np.ndarray) -> np.ndarray:
 
 def fitted(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     """The languages in order and a weight for each n-gram and language, from rows (doc_id, text, lang)."""
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ids = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang").withColumn("place", F.row_number().over(first)).where(F.col("place") <= PER_LANGUAGE)
+    place = F.xxhash64("doc_id")
+    named = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang", place.alias("place"))
+    # Only the lowest hashes, about four times as many as needed, go on to be ranked, however large a language is.
+    low = (F.col("place") / F.lit(2.0**64) + 0.5) * F.col("count") < 4 * PER_LANGUAGE
+    first = Window.partitionBy("lang").orderBy("place", "doc_id")
+    ranked = named.join(F.broadcast(named.groupBy("lang").count()), "lang").where(low).withColumn("rank", F.row_number().over(first))
+    ids = ranked.where(F.col("rank") <= PER_LANGUAGE)
     sample = labelled.join(F.broadcast(ids.select("doc_id")), "doc_id", "left_semi").where("lang IS NOT NULL AND text IS NOT NULL")
     rows = sorted((r["lang"], bytes(r["grams"])) for r in sample.select("lang", "text").mapInArrow(_packed, "lang string, grams binary").collect())
     languages = sorted({lang for lang, _ in rows})
