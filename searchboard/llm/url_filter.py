@@ -15,7 +15,7 @@ no rule fits and it is allowed, since nothing speaks against it.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import product
+from itertools import chain, product
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
@@ -28,18 +28,43 @@ FEATURES = 1 << 16
 #: Above one half, so that hosts of words the model has never seen are allowed.
 BLOCK_FROM = 0.7
 
-#: Words of hosts to block and to allow, made up from common knowledge of spam and ordinary sites.
-BLOCKED_WORDS = (
-    "casino", "casino-win", "poker", "slots", "jackpot", "free-bets", "betting", "bets", "lottery", "roulette",
-    "cheap-pills", "pills", "viagra", "cialis", "pharmacy-deals", "cheap-meds", "payday-loans", "fast-loans",
-    "quick-cash", "free-money", "earn-cash", "xxx", "porn", "adult-cams", "sex-chat", "escorts", "replica-watches",
-    "crypto-doubler", "free-download", "cracked-software", "keygen", "weight-loss", "miracle-diet", "click-prizes",
-)
+#: Words of hosts to block, by the kind of site. Parts come back in several words, so that new compounds of them are known.
+UNWANTED_WORDS = {
+    "advertising": (
+        "ads", "adserver", "ad-server", "ads-network", "banner-ads", "popup-ads", "adclick", "click-ads", "best-ads", "my-ads",
+        "advertising", "adverts", "sponsored-links", "banners", "popunder", "promo-clicks",
+    ),
+    "tracking": (
+        "tracker", "tracking", "track", "click-tracker", "user-tracking", "pixel-track", "track-clicks", "web-beacon", "tracking-pixel",
+        "clickstats", "visitor-tracker", "spyware", "adware", "malware",
+    ),
+    "link farms": (
+        "linkfarm", "link-farm", "links-farm", "content-farm", "click-farm", "spam", "spam-links", "spam-blog", "seo-spam", "webspam",
+        "buy-links", "backlinks", "cheap-backlinks", "link-exchange", "traffic-exchange", "doorway-pages",
+    ),
+    "scams": (
+        "scam", "crypto-scam", "phishing", "free-money", "earn-cash", "quick-cash", "win-prizes", "click-prizes", "free-prizes", "you-win",
+        "crypto-doubler", "payday-loans", "fast-loans", "get-rich", "miracle-diet", "weight-loss", "replica-watches", "cheap-watches",
+    ),
+    "gambling": (
+        "casino", "online-casino", "casino-bonus", "poker", "poker-win", "slots", "free-slots", "jackpot", "betting", "bets", "sports-bets",
+        "lottery", "roulette", "gambling",
+    ),
+    "medicine": ("pills", "diet-pills", "buy-pills", "viagra", "cheap-viagra", "cialis", "cheap-meds", "pharmacy-deals", "steroids"),
+    "adult": ("xxx", "porn", "free-porn", "adult-cams", "sex", "sex-chat", "escorts"),
+    "piracy": ("free-download", "cracked-software", "keygen", "warez", "free-cracks", "serial-keys"),
+}
+BLOCKED_WORDS = tuple(chain.from_iterable(UNWANTED_WORDS.values()))
+#: Words of ordinary hosts. Some share letters with the words above.
 ALLOWED_WORDS = (
-    "news", "library", "university", "school", "museum", "weather", "recipes", "garden", "travel", "history",
-    "science", "physics", "chess", "music", "theatre", "cinema", "books", "review", "council", "parliament",
-    "hospital", "research", "wiki", "archive", "forum", "photos", "football", "cycling", "railway", "bakery",
-    "street", "harbour", "thornton", "anderson", "northern", "eastfield", "interior", "thistle", "tionne", "hering",
+    "news", "library", "university", "school", "museum", "weather", "recipes", "garden", "travel", "history", "science", "physics",
+    "chess", "music", "theatre", "cinema", "books", "review", "council", "parliament", "hospital", "research", "wiki", "archive", "forum",
+    "photos", "football", "cycling", "railway", "bakery", "street", "harbour", "thornton", "anderson", "northern", "eastfield", "interior",
+    "thistle", "nation", "stationery", "education", "weather-station", "heritage", "reading", "writing", "table",
+    "sustainable", "the-herald", "the-times", "athletics", "mathematics", "southern", "northampton", "youth", "health",
+    "monthly", "friendly", "organic-farm", "farmers-market", "farmhouse", "dairy-farm", "racetrack", "railway-tracks", "soundtrack",
+    "leads", "roads", "threads", "beads", "linking-words", "alphabet", "better-homes", "pharmacy", "free-library", "free-school",
+    "windows", "winter", "twin-towns", "cheap-travel", "sussex", "software", "downloads", "watchmaker", "clickers", "banner-museum",
 )
 HOST_STARTS = ("", "www.", "m.", "blog.")
 PATHS = ("/en/1234", "/de/77.html", "/fr/5678/", "/", "/es/articles/2024")
@@ -72,9 +97,9 @@ def grams(host: Column, path: Column) -> Column:
     return F.concat(of(host, "h"), of(path, "p"))
 
 
-def labelled_addresses(spark: SparkSession) -> DataFrame:
+def labelled_addresses(spark: SparkSession, blocked: Sequence[str] = BLOCKED_WORDS, allowed: Sequence[str] = ALLOWED_WORDS) -> DataFrame:
     """(url, label): hosts of blocked (1) and allowed (0) words, each with the same starts and paths."""
-    words = [(w, 1.0) for w in BLOCKED_WORDS] + [(w, 0.0) for w in ALLOWED_WORDS]
+    words = [(w, 1.0) for w in blocked] + [(w, 0.0) for w in allowed]
     hosts = F.array(*[F.struct(F.lit(w).alias("word"), F.lit(y).alias("label")) for w, y in words])
     frames = F.array(*[F.struct(F.lit(a).alias("start"), F.lit(b).alias("path")) for a, b in product(HOST_STARTS, PATHS)])
     rows = spark.range(1).select(F.explode(hosts).alias("w")).select("w", F.explode(frames).alias("f"))

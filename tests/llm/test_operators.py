@@ -184,6 +184,16 @@ def test_urls(spark):
     assert (got[0]["host"], got[0]["path"], got[6]["host"]) == ("a.example.net", "/en/1", "")
 
 
+def test_unwanted_hosts_of_words_left_out_of_training(spark):
+    # Host names made up for the test.
+    unwanted = ["banner-tracker", "ad-tracking", "spam-backlinks", "click-spam", "phishing-prizes", "slots-casino", "meds-pills"]
+    ordinary = ["orchestra", "village-hall", "geology", "botany", "castle", "observatory"]
+    assert not set(unwanted + ordinary) & {*url_filter.BLOCKED_WORDS, *url_filter.ALLOWED_WORDS}
+    rows = spark.createDataFrame([(h, f"https://www.{h}.example.com/en/5") for h in unwanted + ordinary], "page_id string, url string")
+    got = _by_id(url_filter.judged(rows, (), url_filter.trained_model(url_filter.labelled_addresses(spark))), "page_id")
+    assert [h for h in got if got[h]["verdict"] == "block"] == unwanted
+
+
 def test_licences(spark, documents):
     texts = [(1, "A story.\nReleased under the MIT License.\nThe end."), (2, "He lost his driving license."), (3, None), (4, "licensed under CC BY-NC 4.0.")]
     rows = spark.createDataFrame(texts, "doc_id long, text string")
