@@ -33,8 +33,8 @@ def mix_sources(spark: SparkSession, documents: DataFrame, folder: str) -> DataF
 
 
 def pack_sequences(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Place the mix in sequences of equal length."""
-    return best_fit.packed(documents)
+    """Place the mix in sequences of equal length, numbered in training order."""
+    return best_fit.packed(documents, in_order=True)
 
 
 STAGES = [

@@ -9,7 +9,10 @@ if none has, a new sequence begins.
 
 Texts are dealt to shards of about ``SHARD_ROWS`` by a hash of their ids, and
 each shard is packed by one task, so memory is bounded and a common source is
-spread evenly. A text longer than a sequence is cut into full pieces, each a
+spread evenly. Where the texts are stored in training order, a shard is a
+stretch of ``STRETCH_ROWS`` texts in a row instead, and sequences are numbered
+by the mean place of their texts, so that reading them by number keeps the order
+to within a stretch. A text longer than a sequence is cut into full pieces, each a
 sequence of its own, and a rest that is packed. Sizes are words. A null or blank
 text has one piece without a sequence. A null source or cluster conflicts with
 nothing. Equal tables give equal packings.
@@ -26,6 +29,7 @@ from searchboard.llm.curriculum import word_count
 
 SEQUENCE_WORDS = 2048
 SHARD_ROWS = 20_000
+STRETCH_ROWS = 2_000
 
 
 class OpenSequences:
@@ -85,26 +89,45 @@ def _bits(values: pd.Series, first: int) -> tuple[list[int], int]:
 
 def _packer(capacity: int):
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["n_words", "doc_id", "piece"], ascending=[False, True, True], ignore_index=True)
+        rows = rows.sort_values(["n_words", "doc_id", "place", "piece"], ascending=[False, True, True, True], ignore_index=True)
         full = int((rows["n_words"] == capacity).sum())
         sources, free = _bits(rows["source"][full:], 0)
         clusters, _ = _bits(rows["cluster"][full:], free)
         rest = packed_shard(rows["n_words"].to_numpy()[full:], [a | b for a, b in zip(sources, clusters)], capacity)
         number = np.concatenate((np.arange(full), rest + full))
+        middle = np.bincount(number, weights=rows["place"]) / np.bincount(number)
+        number = np.argsort(np.argsort(middle, kind="stable"))[number]
         return rows[["doc_id", "piece", "first_word", "n_words"]].assign(sequence_id=(rows["shard"].to_numpy(np.int64) << 32) + number)
 
     return run
 
 
-def packed(documents: DataFrame, cluster: Column | None = None, capacity: int = SEQUENCE_WORDS) -> DataFrame:
+def _stored_places(documents: DataFrame) -> tuple[Column, DataFrame]:
+    """The name of a row's file, and (file, start): how many rows stand in the files before it. One row per file is collected."""
+    name = F.col("_metadata.file_name")
+    counts = documents.select(name.alias("file")).groupBy("file").count().collect()
+    starts, start = [], 0
+    for file, n in sorted(counts, key=lambda r: (len(r[0]), r[0])):
+        starts.append((file, start))
+        start += n
+    return name, documents.sparkSession.createDataFrame(starts, "file string, start long")
+
+
+def packed(documents: DataFrame, cluster: Column | None = None, capacity: int = SEQUENCE_WORDS, in_order: bool = False) -> DataFrame:
     """(doc_id, piece, first_word, n_words, sequence_id) of all pieces of all ``documents`` (doc_id, text, source).
 
     ``cluster`` names the duplicate cluster of a row; by default texts that are equal but for case are one.
+    ``in_order`` says that ``documents`` are read from files that Spark wrote in training order.
     """
     cluster = F.xxhash64(F.lower("text")) if cluster is None else cluster
-    shards = documents.count() // SHARD_ROWS + 1
-    sized = documents.select("doc_id", "source", cluster.alias("cluster"), word_count(F.col("text")).alias("size"))
-    sized = sized.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int"))
+    columns = ["doc_id", "source", cluster.alias("cluster"), word_count(F.col("text")).alias("size")]
+    if in_order:
+        file, starts = _stored_places(documents)
+        sized = documents.select(*columns, file.alias("file"), F.col("_metadata.row_index").alias("row_index")).join(F.broadcast(starts), "file")
+        sized = sized.withColumn("place", F.col("start") + F.col("row_index")).withColumn("shard", F.floor(F.col("place") / STRETCH_ROWS).cast("int"))
+    else:
+        shards = documents.count() // SHARD_ROWS + 1
+        sized = documents.select(*columns, F.lit(0).cast("long").alias("place"), F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int").alias("shard"))
     pieces = sized.withColumn("piece", F.explode(F.sequence(F.lit(0), F.floor((F.greatest("size", F.lit(1)) - 1) / capacity).cast("int"))))
     pieces = pieces.withColumn("first_word", F.col("piece").cast("long") * capacity)
     pieces = pieces.withColumn("n_words", F.least(F.col("size") - F.col("first_word"), F.lit(capacity)))

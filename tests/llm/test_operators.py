@@ -95,6 +95,20 @@ def test_packing_keeps_all_words_and_conflicts_apart(documents):
     assert dict(words) == sizes and max(filled.values()) <= 100 and max(sources.values()) == 1
 
 
+def test_packing_keeps_the_stored_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(best_fit, "STRETCH_ROWS", 10)
+    rows = spark.range(95).selectExpr("(id * 37) % 95 AS doc_id", "id AS place", "repeat('w ', 1 + CAST(id % 7 AS int)) || id AS text", "CAST(id % 3 AS string) AS source")
+    rows.repartitionByRange(4, "place").sortWithinPartitions("place").write.parquet(str(tmp_path / "mix"))
+    place = {r["doc_id"]: r["place"] for r in rows.collect()}
+    sequences = {}
+    for r in best_fit.packed(spark.read.parquet(str(tmp_path / "mix")), capacity=12, in_order=True).collect():
+        sequences.setdefault(r["sequence_id"], []).append(place[r["doc_id"]])
+    found = [sequences[i] for i in sorted(sequences)]
+    assert sorted(sum(found, [])) == list(range(95)) and all(len({p // 10 for p in s}) == 1 for s in found)
+    middles = [sum(s) / len(s) for s in found]
+    assert middles == sorted(middles) and len(found) < 95
+
+
 def test_best_fit_takes_the_tightest_compatible_sequence():
     # Rooms of 5 and 4 are left; the tighter one has the same source (bit 1).
     assert best_fit.packed_shard(np.array([6, 5, 4]), [1, 2, 1], 10).tolist() == [0, 1, 1]
