@@ -55,10 +55,10 @@ def _shingles(block: Block) -> tuple[np.ndarray, np.ndarray]:
         return row, words
     total = np.zeros(len(words), np.uint64)
     for i, step in enumerate(_STEPS):
-        same = row[i:] == row[: len(row) - i]
-        total[: len(row) - i] += np.where(same, words[i:] * step, np.uint64(0))
+        same = row[i:] == row[: max(len(row) - i, 0)]
+        total[: len(same)] += np.where(same, words[i:] * step, np.uint64(0))
     full = np.zeros(len(words), bool)
-    full[: len(row) - N_WORDS + 1] = row[N_WORDS - 1 :] == row[: len(row) - N_WORDS + 1]
+    full[: max(len(row) - N_WORDS + 1, 0)] = row[N_WORDS - 1 :] == row[: max(len(row) - N_WORDS + 1, 0)]
     first = np.concatenate(([True], row[1:] != row[:-1]))
     keep = full | (first & (np.bincount(row)[row] < N_WORDS))
     keys = np.unique((row[keep].astype(np.uint64) << np.uint64(TOKEN_BITS)) | (mixed(total[keep]) >> np.uint64(64 - TOKEN_BITS)))
@@ -256,7 +256,21 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     return found.select(*marks.columns, "component_id").unionByName(empty).select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def row_key() -> Column:
+    """The ``doc_id`` of a row or, where it is null, a number from 2^62 on that its ``text`` decides."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.shiftrightunsigned(F.xxhash64("text"), 2).bitwiseOR(F.lit(1 << 62)))
+
+
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
-    """``documents`` less all but the smallest id of each near-duplicate class."""
-    first = near_duplicate_classes(documents).where("doc_id = component_id").select("doc_id").distinct()
-    return documents.join(first, "doc_id", "left_semi")
+    """``documents`` less all but the smallest id of each near-duplicate class, with one row for each kept id and text.
+
+    Rows without an id take part too. They come after all ids, so one stays only where no row with an id is alike.
+    """
+    classes = near_duplicate_classes(documents.select(row_key().alias("doc_id"), "text"))
+    ids = classes.groupBy("doc_id").agg(F.count("*").alias("times"), F.max(F.col("doc_id") == F.col("component_id")).alias("first"))
+    first = kept(ids.where("first").select(F.col("doc_id").alias("key"), "times"))
+    rows = documents.select(F.struct("*").alias("row"), row_key().alias("key"), F.xxhash64("text").alias("mark"))
+    once = rows.join(first.where("times = 1"), "key", "left_semi").select("row.*")
+    # Only repeated ids send their texts through a shuffle, one row from each task.
+    repeated = rows.join(first.where("times > 1"), "key", "left_semi").groupBy("key", "mark").agg(F.min("row").alias("row"))
+    return once.unionByName(repeated.select("row.*"))

@@ -60,6 +60,13 @@ def test_jaccard_join_equals_brute_force(spark):
     assert {i: (r["n_shingles"], r["component_id"]) for i, r in got.items()} == {i: (len(sets[i]), best[i]) for i in sets}
 
 
+def test_one_row_stays_of_repeated_rows_and_of_rows_without_an_id(spark):
+    text = "one two three four five six seven"
+    rows = [(1, text), (1, text), (2, text), (3, "another text"), (None, text), (None, "only here"), (None, "only here"), (4, "last")]
+    kept = jaccard_join.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, text), (3, "another text"), (None, "only here"), (4, "last")], key=str)
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (101, 101)], "a long, b long")
     got = {r["node"]: r["component"] for r in components.component_ids(links).collect()}
