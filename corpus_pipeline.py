@@ -8,6 +8,7 @@ costs an earlier stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from searchboard.llm import best_fit, curriculum, jaccard_join, language_kernel
 from searchboard.plans.tables import table_path
@@ -15,10 +16,15 @@ from searchboard.session import run_folder
 
 
 def keep_identified(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without any language: null texts and those that have no letter."""
+    """Drop null texts and those that have no letter, and fill in the language of the others where it is null.
+
+    Text in a language that no label names is kept, whatever its score.
+    """
     languages, weights = language_kernel.fitted(documents)
     found = language_kernel.identified(documents, languages, weights)
     kept = found.where(found["lang_pred"] != language_kernel.UNKNOWN) if languages else found.where(found["text"].rlike(r"\p{L}"))
+    if languages:
+        kept = kept.withColumn("lang", F.coalesce("lang", "lang_pred"))
     return kept.select(documents.columns)
 
 

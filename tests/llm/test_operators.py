@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from searchboard.llm import best_fit, chat_format, components, curriculum, jaccard_join, katz, language_kernel, licence_scan, syncmers, url_filter, voronoi_knn
 
 
@@ -128,6 +129,11 @@ def test_languages(documents):
     assert language_kernel.fitted(documents.where("false"))[0] == []
 
 
+def test_missing_languages_are_filled_in(spark, documents):
+    got = {i: r["lang"] for i, r in _by_id(corpus_pipeline.keep_identified(spark, documents, "")).items()}
+    assert set(got) == {1, 2, 3, 4, 8, 10, 11, 12} and got[3] == "en" and got[4] == "de" and got[12] is not None
+
+
 def test_katz_base_scores_and_normalisation(documents):
     held = documents.withColumn("held_out", F.col("doc_id") == 4)
     got = _by_id(katz.scored_texts(held))
