@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchboard.llm.curriculum import word_count
+from searchboard.llm.jaccard_join import row_key
 
 SEQUENCE_WORDS = 2048
 SHARD_ROWS = 20_000
@@ -113,13 +114,13 @@ def _stored_places(documents: DataFrame) -> tuple[Column, DataFrame]:
     return name, documents.sparkSession.createDataFrame(starts, "file string, start long")
 
 
-def packed(documents: DataFrame, cluster: Column | None = None, capacity: int = SEQUENCE_WORDS, in_order: bool = False) -> DataFrame:
+def packed(documents: DataFrame, clusters: DataFrame | None = None, capacity: int = SEQUENCE_WORDS, in_order: bool = False) -> DataFrame:
     """(doc_id, piece, first_word, n_words, sequence_id) of all pieces of all ``documents`` (doc_id, text, source).
 
-    ``cluster`` names the duplicate cluster of a row; by default texts that are equal but for case are one.
+    ``clusters`` (doc_id, component_id) names the duplicate cluster of each ``row_key``; by default texts that are equal but for case are one.
     ``in_order`` says that ``documents`` are read from files that Spark wrote in training order.
     """
-    cluster = F.xxhash64(F.lower("text")) if cluster is None else cluster
+    cluster = F.xxhash64(F.lower("text")) if clusters is None else row_key()
     columns = ["doc_id", "source", cluster.alias("cluster"), word_count(F.col("text")).alias("size")]
     if in_order:
         file, starts = _stored_places(documents)
@@ -128,6 +129,10 @@ def packed(documents: DataFrame, cluster: Column | None = None, capacity: int =
     else:
         shards = documents.count() // SHARD_ROWS + 1
         sized = documents.select(*columns, F.lit(0).cast("long").alias("place"), F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int").alias("shard"))
+    if clusters is not None:
+        # Joined by sizes, so that no text is shuffled.
+        named = clusters.groupBy(F.col("doc_id").alias("cluster")).agg(F.min("component_id").alias("component_id"))
+        sized = sized.join(named, "cluster", "left").drop("cluster").withColumnRenamed("component_id", "cluster")
     pieces = sized.withColumn("piece", F.explode(F.sequence(F.lit(0), F.floor((F.greatest("size", F.lit(1)) - 1) / capacity).cast("int"))))
     pieces = pieces.withColumn("first_word", F.col("piece").cast("long") * capacity)
     pieces = pieces.withColumn("n_words", F.least(F.col("size") - F.col("first_word"), F.lit(capacity)))

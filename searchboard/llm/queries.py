@@ -50,8 +50,10 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each document stands in training sequences of equal length."""
-    return best_fit.packed(_table(spark, folder, "documents"))
+    """Where each document stands in training sequences of equal length, apart from its near duplicates."""
+    documents = _table(spark, folder, "documents")
+    classes = jaccard_join.near_duplicate_classes(documents.select(jaccard_join.row_key().alias("doc_id"), "text"))
+    return best_fit.packed(documents, classes)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

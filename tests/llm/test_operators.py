@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from searchboard.llm import best_fit, chat_format, components, curriculum, jaccard_join, katz, language_kernel, licence_scan, syncmers, url_filter, voronoi_knn
+from searchboard.llm import best_fit, chat_format, components, curriculum, jaccard_join, katz, language_kernel, licence_scan, queries, syncmers, url_filter, voronoi_knn
 
 
 def _by_id(df, key="doc_id"):
@@ -117,6 +117,14 @@ def test_packing_keeps_the_stored_order(spark, tmp_path, monkeypatch):
     assert middles == sorted(middles) and len(found) < 95
 
 
+def test_near_copies_do_not_share_a_sequence(spark, tmp_path):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, text, "a"), (2, text + " end", "b"), (None, "start " + text, "c"), (4, "something else", "d")]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(str(tmp_path / "documents.parquet"))
+    packed = {r["doc_id"]: r["sequence_id"] for r in queries.packed_documents(spark, str(tmp_path)).collect()}
+    assert len({packed[i] for i in (1, 2, None)}) == 3 and packed[4] in (packed[1], packed[2], packed[None])
+
+
 def test_best_fit_takes_the_tightest_compatible_sequence():
     # Rooms of 5 and 4 are left; the tighter one has the same source (bit 1).
     assert best_fit.packed_shard(np.array([6, 5, 4]), [1, 2, 1], 10).tolist() == [0, 1, 1]
