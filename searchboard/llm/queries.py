@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchboard.llm import best_fit, curriculum, jaccard_join, katz, language_kernel, licence_scan, url_filter, voronoi_knn
+from searchboard.llm import best_fit, curriculum, hilbert_shards, jaccard_join, katz, language_kernel, licence_scan, token_alignment, url_filter, voronoi_knn
 from searchboard.plans.tables import table_path
 
 URL_RULES = ("block net/", "allow example.net/en/", "block example.com/de/", "allow org/fr/")
@@ -69,3 +71,20 @@ def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Paragraphs of documents that state a licence, so that restricted text can be left out."""
     documents = _table(spark, folder, "documents")
     return licence_scan.scanned(documents, licence_scan.trained(documents))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of every document, from which readers can pick those of a language, source and length."""
+    text = F.col("text")
+    facts = _table(spark, folder, "documents").select(
+        "doc_id", (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"), "lang", "source", "n_chars")
+    placed = hilbert_shards.sharded(facts, ["lang", "source", "n_chars"], shards=16)
+    return placed.select("doc_id", "size", "text_crc32", "law", "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "curve", "lang", "source", "n_chars")
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """How two tokenizers align on every document, with a digest of the groups; their files are in TOKENIZER_DIR by default."""
+    files = tokenizer_folder or os.environ["TOKENIZER_DIR"]
+    found = token_alignment.aligned_documents(_table(spark, folder, "documents"), f"{files}/byte_bpe_50k.json", f"{files}/piece_bpe_32k.model", as_text=False)
+    return found.withColumnRenamed("groups", "groups_sha256")
