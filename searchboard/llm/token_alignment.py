@@ -43,8 +43,9 @@ from searchboard.session import run_folder
 CHUNK_BYTES = 1 << 16
 FAN = 8
 #: A unit of documents, whose link counts are looked up together, ends after so many distinct pieces or bytes of text.
-UNIT_PIECES = 400_000
+UNIT_PIECES = 300_000
 UNIT_BYTES = 16 << 20
+DOCUMENTS_AT_ONCE = 256
 #: Pieces are tokenized in strings of about this many characters.
 ENCODED_CHARS = 4000
 _CUT = re.compile(r"(?<=\S) (?=\S)")
@@ -69,6 +70,8 @@ class Tokenizers:
         pieces = range(self.b.get_piece_size())
         self.b_bytes = [bytes([int(self.b.id_to_piece(i)[3:5], 16)]) if self.b.is_byte(i) else self.b.id_to_piece(i).replace("▁", " ").encode() for i in pieces]
         self.a_size, self.b_size = (np.array([len(t) for t in own]) for own in (self.a_bytes, self.b_bytes))
+        #: Each id of A as it stands inside and at the end of its half of a group, then those of B.
+        self.names = np.array([b"%d%b" % (i, mark) for size, marks in ((self.a_size, b",|"), (self.b_size, b",;")) for mark in (marks[:1], marks[1:]) for i in range(len(size))], object)
 
     def tokens(self, text: str) -> tuple[list[int], list[int]] | None:
         """Ids of a space and ``text`` by A and B; None if one of them doesn't keep its bytes."""
@@ -84,62 +87,52 @@ def tokenizers(a_path: str, b_path: str) -> Tokenizers:
     return Tokenizers(a_path, b_path)
 
 
-@dataclass(eq=False)
-class Aligned:
-    """Closed groups: their text, the linked pairs as codes with how often each is linked, and counts."""
-
-    groups: bytes = b""
-    pairs: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
-    times: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
-    n_a: int = 0
-    n_b: int = 0
-    n_groups: int = 0
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order, by sorting, which is faster here than numpy's hashing."""
+    values = np.sort(values)
+    return values[np.diff(values, prepend=values[:1] - 1) > 0]
 
 
 def _summed(pairs: list[np.ndarray], times: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs in order and the sum of their times."""
-    if not pairs:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
     distinct, place = np.unique(np.concatenate(pairs), return_inverse=True)
     sums = np.zeros(len(distinct), np.int64)
     np.add.at(sums, place, np.concatenate(times))
     return distinct, sums
 
 
-def _joined(parts: list[Aligned]) -> Aligned:
-    counts = (sum(getattr(p, name) for p in parts) for name in ("n_a", "n_b", "n_groups"))
-    return Aligned(b";".join(p.groups for p in parts if p.groups), *_summed([p.pairs for p in parts], [p.times for p in parts]), *counts)
-
-
-def aligned(known: Tokenizers, a: list[int], b: list[int], ends: np.ndarray) -> list[Aligned]:
-    """The groups and links of tokens that cover the same bytes, for each stretch that ends at one of ``ends``."""
-    ids_a, ids_b = np.array(a, np.int64), np.array(b, np.int64)
-    ends_a, ends_b = np.cumsum(known.a_size[ids_a]), np.cumsum(known.b_size[ids_b])
-    common, any_end = np.intersect1d(ends_a, ends_b, assume_unique=True), np.union1d(ends_a, ends_b)
-    codes = ids_a[np.searchsorted(ends_a, any_end)] << _CODE_BITS | ids_b[np.searchsorted(ends_b, any_end)]
-    cut_a, cut_b = (np.searchsorted(e, common, side="right").tolist() for e in (ends_a, ends_b))
-    names_a, names_b = list(map(str, a)), list(map(str, b))
-    groups = [f"{','.join(names_a[i:j])}|{','.join(names_b[k:m])}" for i, j, k, m in zip([0, *cut_a], cut_a, [0, *cut_b], cut_b)]
-    out, at = [], (0, 0, 0, 0)
-    for to in zip(*(np.searchsorted(e, ends, side="right").tolist() for e in (common, any_end, ends_a, ends_b))):
-        own = codes[at[1] : to[1]]
-        out.append(Aligned(";".join(groups[at[0] : to[0]]).encode(), own, np.ones(len(own), np.int64), to[2] - at[2], to[3] - at[3], to[0] - at[0]))
-        at = to
-    return out
+@dataclass(eq=False)
+class Aligned:
+    """Closed groups: their text (each ends in ``;``), the linked pairs as codes with how often each is linked, and the numbers of A tokens, B tokens and groups."""
+
+    groups: bytes = b""
+    pairs: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
+    times: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
+    counts: np.ndarray = field(default_factory=lambda: np.zeros(3, np.int64))
+
+    def then(self, *others: Aligned) -> Aligned:
+        parts = (self, *others)
+        return Aligned(b"".join(p.groups for p in parts), *_summed([p.pairs for p in parts], [p.times for p in parts]), sum(p.counts for p in parts))
 
 
 class Pieces:
-    """The alignment of each distinct piece that a task has met; None for a piece whose bytes a tokenizer changes."""
+    """The alignment of each distinct piece that a task has met, by number."""
 
     def __init__(self, known: Tokenizers) -> None:
-        self.known, self.place, self.found = known, {}, []
+        self.known, self.place, self.groups = known, {}, []
+        #: Numbers of pieces whose bytes a tokenizer changes.
+        self.changed: set[int] = set()
+        self.codes: dict[int, int] = {}
+        self._counts, self._links, self._link_counts = ([] for _ in range(3))
 
     def learn(self, pieces: Iterable[str]) -> None:
-        # A piece that ends in white space would run into the one after it.
         new = [p for p in dict.fromkeys(pieces) if p not in self.place]
-        alone = [p for p in new if not p or p[-1].isspace()]
         size, batch = 0, []
-        for piece in (p for p in new if p and not p[-1].isspace()):
+        for piece in new:
+            # A piece that ends in white space would run into the one after it.
+            if not piece or piece[-1].isspace():
+                self._add([piece])
+                continue
             batch.append(piece)
             size += len(piece)
             if size > ENCODED_CHARS:
@@ -147,8 +140,6 @@ class Pieces:
                 size, batch = 0, []
         if batch:
             self._add(batch)
-        for piece in alone:
-            self._add([piece])
 
     def _add(self, batch: list[str]) -> None:
         tokens = self.known.tokens(" ".join(batch))
@@ -156,10 +147,57 @@ class Pieces:
             for piece in batch:
                 self._add([piece])
             return
-        ends = np.cumsum([len(p.encode()) + 1 for p in batch])
-        for piece, found in zip(batch, [None] if tokens is None else aligned(self.known, *tokens, ends)):
-            self.place[piece] = len(self.found)
-            self.found.append(found)
+        first = len(self.groups)
+        self.place.update(zip(batch, range(first, first + len(batch))))
+        if tokens is None:
+            self.changed.add(first)
+            tokens = [], []
+        self.align(*tokens, np.cumsum([len(p.encode()) + 1 for p in batch]))
+
+    def align(self, a: list[int], b: list[int], ends: np.ndarray) -> None:
+        """Add the groups and links of tokens that cover the same bytes, for each piece that ends at one of ``ends``."""
+        known, ids_a, ids_b = self.known, np.array(a, np.int64), np.array(b, np.int64)
+        ends_a, ends_b = np.cumsum(known.a_size[ids_a]), np.cumsum(known.b_size[ids_b])
+        common, any_end = np.intersect1d(ends_a, ends_b, assume_unique=True), _distinct(np.concatenate((ends_a, ends_b)))
+        # Tokens in the order of the groups' text: those of A, then those of B, group by group.
+        group_a, group_b = np.searchsorted(common, ends_a), np.searchsorted(common, ends_b)
+        cut_a, cut_b = np.searchsorted(ends_a, common, side="right"), np.searchsorted(ends_b, common, side="right")
+        order = np.empty(len(a) + len(b), np.int64)
+        order[np.arange(len(a)) + np.concatenate(([0], cut_b))[group_a]] = ids_a + len(known.a_size) * (common[group_a] == ends_a)
+        order[np.arange(len(b)) + cut_a[group_b]] = 2 * len(known.a_size) + ids_b + len(known.b_size) * (common[group_b] == ends_b)
+        text = known.names[order].tolist()
+        upto = np.stack([np.searchsorted(e, ends, side="right") for e in (ends_a, ends_b, common)], axis=1)
+        cuts = (upto[:, 0] + upto[:, 1]).tolist()
+        self.groups += [b"".join(text[i:j]) for i, j in zip([0, *cuts], cuts)]
+        codes, place = np.unique(ids_a[np.searchsorted(ends_a, any_end)] << _CODE_BITS | ids_b[np.searchsorted(ends_b, any_end)], return_inverse=True)
+        numbers = [self.codes.setdefault(code, len(self.codes)) for code in codes.tolist()]
+        self._links.append(np.array(numbers, np.int32)[place])
+        self._link_counts.append(np.diff(np.searchsorted(any_end, ends, side="right"), prepend=0))
+        self._counts.append(np.diff(upto, axis=0, prepend=0))
+
+    def tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Counts of each piece, codes of all pairs by number, the pairs that pieces link, and where each piece's end."""
+        codes = np.fromiter(self.codes, np.int64, len(self.codes))
+        return np.concatenate(self._counts), codes, np.concatenate(self._links), np.cumsum(np.concatenate(self._link_counts))
+
+    def whole(self, pieces: list[str]) -> Aligned | None:
+        """A text's alignment from those of its pieces."""
+        words = [self.place[p] for p in pieces]
+        if not words:
+            return Aligned()
+        if not self.changed.isdisjoint(words):
+            return None
+        counts, codes, links, ends = self.tables()
+        pairs = codes[links[_spread(np.array(words), ends)[1]]]
+        return Aligned(b"".join([self.groups[w] for w in words]), *_summed([pairs], [np.ones(len(pairs), np.int64)]), counts[words].sum(axis=0))
+
+
+def _spread(words: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each entry that belongs to a word, the position of the word in ``words`` and of the entry; word w has those up to ``ends[w]``."""
+    starts = np.concatenate(([0], ends))[words]
+    sizes = ends[words] - starts
+    owner = np.repeat(np.arange(len(words)), sizes)
+    return owner, np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes - starts, sizes)
 
 
 @dataclass(eq=False)
@@ -179,8 +217,12 @@ class Fragment:
     def then(self, other: Fragment, known: Tokenizers) -> Fragment:
         """This range and the one right after it as one; the order of joining doesn't matter."""
         a, b, kept_all = self.next_a + other.open_a, self.next_b + other.open_b, self.kept and other.kept
-        middle = aligned(known, a, b, np.array([known.a_size[a].sum()])) if kept_all and a else []
-        return Fragment(self.open_a, self.open_b, _joined([self.closed, *middle, other.closed]), other.next_a, other.next_b, kept_all)
+        middle = Pieces(known)
+        if kept_all and a:
+            middle.place[""] = 0
+            middle.align(a, b, np.array([known.a_size[a].sum()]))
+        closed = self.closed.then(middle.whole([*middle.place]), other.closed)
+        return Fragment(self.open_a, self.open_b, closed, other.next_a, other.next_b, kept_all)
 
 
 def ranges(text: str, size: int) -> list[tuple[str, int, int]]:
@@ -216,9 +258,9 @@ def fragment(text: str, low: int, high: int, known: Tokenizers) -> Fragment:
             out.next_a, out.next_b = ([t for t, s in zip(own, np.cumsum(size[own]) - size[own]) if s < room] for own, size in zip(tokens, (known.a_size, known.b_size)))
     inside = Pieces(known)
     inside.learn(pieces)
-    found = [inside.found[inside.place[p]] for p in pieces]
-    out.kept &= all(f is not None for f in found)
-    out.closed = _joined(found) if out.kept else Aligned()
+    closed = inside.whole(pieces)
+    out.kept &= closed is not None
+    out.closed = closed or Aligned()
     return out
 
 
@@ -236,31 +278,30 @@ _UNIT_DDL = (
 
 
 class Unit:
-    """Documents as lists of piece numbers, and the pairs that each piece links, to be looked up together."""
+    """Documents as lists of piece numbers, to be looked up together."""
 
     def __init__(self, as_text: bool) -> None:
-        self.as_text, self.docs, self.words, self.pairs, self.times = as_text, [], [], [], []
+        self.as_text, self.ids, self.groups, self.words = as_text, [], [], []
 
-    def add(self, doc_id: int | None, words: list[int], found: list[Aligned]) -> None:
-        """A document whose pieces have the numbers ``words`` and the alignments ``found``."""
-        groups = b";".join([f.groups for f in found])
-        text = groups.decode() if self.as_text or not groups else hashlib.sha256(groups).hexdigest()
-        self.docs.append((doc_id, sum([f.n_a for f in found]), sum([f.n_b for f in found]), sum([f.n_groups for f in found]), text))
+    def add(self, doc_id: int | None, words: list[int], groups: bytes) -> None:
+        """A document made of the pieces with the numbers ``words``."""
+        text = groups[:-1].decode() if self.as_text or not groups else hashlib.sha256(groups[:-1]).hexdigest()
+        self.ids.append(doc_id)
+        self.groups.append(text)
         self.words.append(np.array(words, np.int32))
-        if found:
-            self.pairs.append(np.unique(np.concatenate([f.pairs for f in found])))
-            self.times.append(np.ones(len(self.pairs[-1]), np.int64))
-        if len(self.pairs) > 2000:
-            self.pairs, self.times = ([x] for x in _summed(self.pairs, self.times))
-
-    def batch(self, name: int, pieces: list[Aligned | None]) -> pa.RecordBatch:
-        """The unit as one row; ``pieces`` are the alignments by number."""
-        pairs, held = _summed(self.pairs, self.times)
-        known = [p or Aligned() for p in pieces]
-        links = np.searchsorted(pairs, np.concatenate([np.zeros(0, np.int64), *(p.pairs for p in known)]))
-        times = np.concatenate([np.zeros(0, np.int64), *(p.times for p in known)])
-        packed = (np.concatenate([np.zeros(0, np.int32), *self.words]), np.cumsum([len(w) for w in self.words]), links, times, np.cumsum([len(p.pairs) for p in known]))
-        row = [name, *map(list, zip(*self.docs)), *(x.astype("<i4").tobytes() for x in packed), pairs, held]
+
+    def batch(self, name: int, counts: np.ndarray, codes: np.ndarray, links: np.ndarray, link_ends: np.ndarray, times: np.ndarray | None = None) -> pa.RecordBatch:
+        """The unit as one row, from the tables of its pieces; ``times`` says how often each link counts, if not once."""
+        sums, held = [], np.zeros(len(codes), np.int64)
+        for at in range(0, len(self.words), DOCUMENTS_AT_ONCE):
+            some = self.words[at : at + DOCUMENTS_AT_ONCE]
+            row, words = np.repeat(np.arange(len(some)), [len(w) for w in some]), np.concatenate(some)
+            sums.append(np.stack([np.bincount(row, counts[words, i], len(some)) for i in range(3)]).astype(np.int64))
+            once = _distinct(row << 32 | words)
+            owner, link = _spread(once & 0xFFFFFFFF, link_ends)
+            held += np.bincount(_distinct((once >> 32)[owner] * len(codes) + links[link]) % max(len(codes), 1), minlength=len(codes))
+        packed = (np.concatenate(self.words), np.cumsum([len(w) for w in self.words]), links, [] if times is None else times, link_ends)
+        row = [name, self.ids, *np.concatenate(sums, axis=1), self.groups, *(np.asarray(x, "<i4").tobytes() for x in packed), codes, held]
         return pa.record_batch([pa.array([x], f.type) for x, f in zip(row, _UNIT)], schema=_UNIT)
 
 
@@ -268,28 +309,31 @@ def _units(a_path: str, b_path: str, as_text: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, name = tokenizers(a_path, b_path), TaskContext.get().partitionId() << 32
         unit, pieces, size = Unit(as_text), Pieces(known), 0
+        pieces.learn([""])
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                rows = batch.slice(at, 256)
+            for at in range(0, batch.num_rows, DOCUMENTS_AT_ONCE):
+                rows = batch.slice(at, DOCUMENTS_AT_ONCE)
                 texts = [_CUT.split(t) if t else [] for t in rows.column("text").to_pylist()]
                 pieces.learn(chain.from_iterable(texts))
                 for doc_id, own in zip(rows.column("doc_id").to_pylist(), texts):
-                    words = list(map(pieces.place.__getitem__, own))
-                    found = [pieces.found[w] for w in words]
-                    unit.add(doc_id, *(([], []) if None in found else (words, found)))
+                    words = [pieces.place[p] for p in own]
+                    if not pieces.changed.isdisjoint(words):
+                        words = []
+                    unit.add(doc_id, words, b"".join([pieces.groups[w] for w in words]))
                 size += rows.column("text").nbytes
-                if size > UNIT_BYTES or len(pieces.found) > UNIT_PIECES:
-                    yield unit.batch(name, pieces.found)
+                if size > UNIT_BYTES or len(pieces.groups) > UNIT_PIECES:
+                    yield unit.batch(name, *pieces.tables())
                     unit, pieces, size, name = Unit(as_text), Pieces(known), 0, name + 1
-        if unit.docs:
-            yield unit.batch(name, pieces.found)
+                    pieces.learn([""])
+        if unit.ids:
+            yield unit.batch(name, *pieces.tables())
 
     return run
 
 
 _FRAGMENT_DDL = (
     "row long, at long, doc_id long, open_a array<int>, open_b array<int>, next_a array<int>, next_b array<int>, kept boolean, "
-    "groups binary, pairs array<long>, times array<long>, n_a long, n_b long, n_groups long"
+    "groups binary, pairs array<long>, times array<long>, counts array<long>"
 )
 
 
@@ -309,14 +353,14 @@ def _fragment_row(row: int, at: int, doc_id: int | None, f: Fragment) -> dict:
 
 
 def _from_row(r: dict) -> Fragment:
-    closed = Aligned(r["groups"], np.array(r["pairs"], np.int64), np.array(r["times"], np.int64), r["n_a"], r["n_b"], r["n_groups"])
+    closed = Aligned(r["groups"], *(np.array(r[name], np.int64) for name in ("pairs", "times", "counts")))
     return Fragment(r["open_a"], r["open_b"], closed, r["next_a"], r["next_b"], r["kept"])
 
 
 def _fragment_batch(rows: list[dict]) -> dict[str, pa.Array]:
     ints, longs = pa.list_(pa.int32()), pa.list_(pa.int64())
     kinds = {"row": pa.int64(), "at": pa.int64(), "doc_id": pa.int64(), "open_a": ints, "open_b": ints, "next_a": ints, "next_b": ints, "kept": pa.bool_(),
-             "groups": pa.binary(), "pairs": longs, "times": longs, "n_a": pa.int64(), "n_b": pa.int64(), "n_groups": pa.int64()}
+             "groups": pa.binary(), "pairs": longs, "times": longs, "counts": longs}
     return {name: pa.array([r[name] for r in rows], kind) for name, kind in kinds.items()}
 
 
@@ -339,8 +383,10 @@ def _long_texts(documents: DataFrame, a_path: str, b_path: str, as_text: bool) -
         for batch in batches:
             for r in batch.to_pylist():
                 unit, whole = Unit(as_text), _from_row(r)
-                unit.add(r["doc_id"], *(([0], [whole.closed]) if whole.kept else ([], [])))
-                yield unit.batch(r["row"] | 1 << 62, [whole.closed])
+                closed = whole.closed if whole.kept else Aligned()
+                unit.add(r["doc_id"], [0], closed.groups)
+                n = len(closed.pairs)
+                yield unit.batch(r["row"] | 1 << 62, closed.counts[None], closed.pairs, np.arange(n), np.array([n]), closed.times)
 
     parts = documents.mapInArrow(_ranges, "row long, at long, doc_id long, text string, low long, high long").repartition("row", "at")
     fragments = kept(parts.mapInArrow(cut, _FRAGMENT_DDL))
@@ -355,7 +401,10 @@ def _counted(unit: pa.Table, pairs: pa.Table) -> pa.Table:
     """Sums over the links of each document of a unit, given the counts of its pairs."""
     row = {name: unit.column(name)[0] for name in unit.column_names}
     words, word_ends, links, times, link_ends = (np.frombuffer(row[n].as_py(), "<i4") for n in ("words", "word_ends", "links", "times", "link_ends"))
-    order = np.argsort(pairs.column("pair").to_numpy())
+    times = times if len(times) else np.ones(len(links), np.int64)
+    codes = row["pairs"].values.to_numpy()
+    # Pairs come in any order; each of the unit's is there once.
+    order = np.argsort(pairs.column("pair").to_numpy())[np.argsort(np.argsort(codes))]
 
     def per_document(value: np.ndarray) -> np.ndarray:
         for ends in (link_ends, word_ends):
@@ -390,4 +439,4 @@ def aligned_documents(documents: DataFrame, a_path: str, b_path: str, as_text: b
     best = pairs.join(pairs.groupBy("a").agg(F.max("n").alias("most")), "a").select("pair", "n", (F.col("n") == F.col("most")).alias("best"))
     answers = held.select(F.col("unit").alias("asked"), "pair").join(best, "pair")
     columns = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
-    return units.drop("pairs", "held").groupBy("unit").cogroup(answers.groupBy("asked")).applyInArrow(_counted, columns)
+    return units.drop("held").groupBy("unit").cogroup(answers.groupBy("asked")).applyInArrow(_counted, columns)
