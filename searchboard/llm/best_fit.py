@@ -91,14 +91,16 @@ def _bits(values: pd.Series, first: int) -> tuple[list[int], int]:
 def _packer(capacity: int):
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["n_words", "doc_id", "place", "piece"], ascending=[False, True, True, True], ignore_index=True)
-        full = int((rows["n_words"] == capacity).sum())
-        sources, free = _bits(rows["source"][full:], 0)
-        clusters, _ = _bits(rows["cluster"][full:], free)
-        rest = packed_shard(rows["n_words"].to_numpy()[full:], [a | b for a, b in zip(sources, clusters)], capacity)
+        full, some = int((rows["n_words"] == capacity).sum()), int((rows["n_words"] > 0).sum())
+        sources, free = _bits(rows["source"][full:some], 0)
+        clusters, _ = _bits(rows["cluster"][full:some], free)
+        rest = packed_shard(rows["n_words"].to_numpy()[full:some], [a | b for a, b in zip(sources, clusters)], capacity)
         number = np.concatenate((np.arange(full), rest + full))
-        middle = np.bincount(number, weights=rows["place"]) / np.bincount(number)
+        middle = np.bincount(number, weights=rows["place"][:some]) / np.bincount(number)
         number = np.argsort(np.argsort(middle, kind="stable"))[number]
-        return rows[["doc_id", "piece", "first_word", "n_words"]].assign(sequence_id=(rows["shard"].to_numpy(np.int64) << 32) + number)
+        sequence = pd.array((rows["shard"].to_numpy(np.int64)[:some] << 32) + number, "Int64")
+        # Blank texts come last and have no sequence.
+        return rows[["doc_id", "piece", "first_word", "n_words"]].assign(sequence_id=pd.array([*sequence, *[pd.NA] * (len(rows) - some)], "Int64"))
 
     return run
 
@@ -117,11 +119,13 @@ def _stored_places(documents: DataFrame) -> tuple[Column, DataFrame]:
 def packed(documents: DataFrame, clusters: DataFrame | None = None, capacity: int = SEQUENCE_WORDS, in_order: bool = False) -> DataFrame:
     """(doc_id, piece, first_word, n_words, sequence_id) of all pieces of all ``documents`` (doc_id, text, source).
 
-    ``clusters`` (doc_id, component_id) names the duplicate cluster of each ``row_key``; by default texts that are equal but for case are one.
+    ``clusters``, a result of ``near_duplicate_classes`` over all ``row_key``s, names duplicate clusters and sizes; by default texts that are equal but for case are one cluster.
     ``in_order`` says that ``documents`` are read from files that Spark wrote in training order.
     """
-    cluster = F.xxhash64(F.lower("text")) if clusters is None else row_key()
-    columns = ["doc_id", "source", cluster.alias("cluster"), word_count(F.col("text")).alias("size")]
+    if clusters is None:
+        columns = ["doc_id", "source", F.xxhash64(F.lower("text")).alias("cluster"), word_count(F.col("text")).alias("size")]
+    else:
+        columns = ["doc_id", "source", row_key().alias("key"), F.xxhash64("text").alias("text_mark")]
     if in_order:
         file, starts = _stored_places(documents)
         sized = documents.select(*columns, file.alias("file"), F.col("_metadata.row_index").alias("row_index")).join(F.broadcast(starts), "file")
@@ -130,12 +134,11 @@ def packed(documents: DataFrame, clusters: DataFrame | None = None, capacity: in
         shards = documents.count() // SHARD_ROWS + 1
         sized = documents.select(*columns, F.lit(0).cast("long").alias("place"), F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int").alias("shard"))
     if clusters is not None:
-        # Joined by sizes, so that no text is shuffled.
-        named = clusters.groupBy(F.col("doc_id").alias("cluster")).agg(F.min("component_id").alias("component_id"))
-        sized = sized.join(named, "cluster", "left").drop("cluster").withColumnRenamed("component_id", "cluster")
+        # Joined by hashes, so that no text is shuffled or counted again.
+        named = clusters.groupBy(F.col("doc_id").alias("key"), "text_mark").agg(F.min("component_id").alias("cluster"), F.min("n_words").alias("size"))
+        sized = sized.join(named, ["key", "text_mark"])
     pieces = sized.withColumn("piece", F.explode(F.sequence(F.lit(0), F.floor((F.greatest("size", F.lit(1)) - 1) / capacity).cast("int"))))
     pieces = pieces.withColumn("first_word", F.col("piece").cast("long") * capacity)
     pieces = pieces.withColumn("n_words", F.least(F.col("size") - F.col("first_word"), F.lit(capacity)))
     columns = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, piece int, first_word long, n_words long, sequence_id long"
-    blank = pieces.where("n_words = 0").select("doc_id", "piece", "first_word", "n_words", F.lit(None).cast("long").alias("sequence_id"))
-    return pieces.where("n_words > 0").groupBy("shard").applyInPandas(_packer(capacity), columns).unionByName(blank)
+    return pieces.groupBy("shard").applyInPandas(_packer(capacity), columns)

@@ -12,8 +12,8 @@ fragments. Overlaps are counted fragment by fragment and summed:
    each set, rarest first. Each text is paired with the text that comes first
    for most of these; the pair's overlap is counted per fragment and summed.
 4. Texts that are now in one component need no more links. Only pairs across
-   components that share such an n-gram, early enough in both sets to allow a
-   link, are still to be counted. So a group of
+   components that share such an n-gram, early enough in both sets and at sizes
+   that allow a link, are still to be counted. So a group of
    thousands of near copies costs a few comparisons for each, not all pairs.
 
 No link between different texts is lost and no group is capped. n-grams are
@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchboard.llm.components import component_ids, kept
-from searchboard.llm.text_blocks import Block, blocks, mixed
+from searchboard.llm.text_blocks import Block, blocks, distinct, mixed
 
 N_WORDS = 5
 PERCENT = 80
@@ -45,14 +45,21 @@ PIECES = 4
 FREQUENCY_BITS = 18
 #: Sets up to this many bytes of ids are sent to all executors to filter the texts; larger ones are joined.
 BROADCAST_BYTES = 32 << 20
+#: What is known of each text after hashing: ``text_mark`` is a hash of its bytes.
+_FACTS = ("doc_id", "n_shingles", "mark1", "mark2", "n_words", "text_mark")
+#: A fragment for about so many bytes of text.
+FRAGMENT_BYTES = 12 << 20
+#: Sizes within about 4% of each other are compared by one join key.
+SIZES_PER_E = 25
 _STEPS = mixed(np.arange(1, N_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
-def _shingles(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct (row, 48-bit n-gram hash), sorted by both."""
+def _shingles(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct (row, 48-bit n-gram hash), sorted by both, and the number of words of each row."""
     words, row = block.words()
+    n_words = np.bincount(row, minlength=len(block.offsets) - 1)
     if not len(words):
-        return row, words
+        return row, words, n_words
     total = np.zeros(len(words), np.uint64)
     for i, step in enumerate(_STEPS):
         same = row[i:] == row[: max(len(row) - i, 0)]
@@ -60,22 +67,18 @@ def _shingles(block: Block) -> tuple[np.ndarray, np.ndarray]:
     full = np.zeros(len(words), bool)
     full[: max(len(row) - N_WORDS + 1, 0)] = row[N_WORDS - 1 :] == row[: max(len(row) - N_WORDS + 1, 0)]
     first = np.concatenate(([True], row[1:] != row[:-1]))
-    keep = full | (first & (np.bincount(row)[row] < N_WORDS))
-    keys = np.unique((row[keep].astype(np.uint64) << np.uint64(TOKEN_BITS)) | (mixed(total[keep]) >> np.uint64(64 - TOKEN_BITS)))
-    return (keys >> np.uint64(TOKEN_BITS)).astype(np.int64), keys & np.uint64((1 << TOKEN_BITS) - 1)
+    keep = full | (first & (n_words[row] < N_WORDS))
+    keys = distinct((row[keep].astype(np.uint64) << np.uint64(TOKEN_BITS)) | (mixed(total[keep]) >> np.uint64(64 - TOKEN_BITS)))
+    return (keys >> np.uint64(TOKEN_BITS)).astype(np.int64), keys & np.uint64((1 << TOKEN_BITS) - 1), n_words
 
 
-def _set_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Size of each set and two sums that tell sets apart."""
-    for block in blocks(batches):
-        row, token = _shingles(block)
-        marks = []
-        for seed in (1, 2):
-            sums = np.zeros(len(block.offsets), np.uint64)
-            np.add.at(sums, row, mixed(token + np.uint64(seed << 50)))
-            marks.append(sums[:-1].view(np.int64))
-        size = np.bincount(row, minlength=len(block.offsets) - 1)
-        yield pa.record_batch([block.rows.column(0), pa.array(size), *map(pa.array, marks)], ["doc_id", "n_shingles", "mark1", "mark2"])
+def _facts(block: Block, row: np.ndarray, token: np.ndarray, n_words: np.ndarray) -> bytes:
+    """For each text its id, the size of its set, two sums that tell sets apart, its words and its text_mark."""
+    marks = []
+    for seed in (1, 2):
+        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mixed(token + np.uint64(seed << 50)), dtype=np.uint64)))
+        marks.append(np.diff(sums[np.searchsorted(row, np.arange(len(n_words) + 1))]).view(np.int64))
+    return np.stack([block.column("doc_id"), np.bincount(row, minlength=len(n_words)), *marks, n_words, block.column("text_mark")]).astype("<i8").tobytes()
 
 
 def _bytes6(tokens: np.ndarray) -> np.ndarray:
@@ -83,39 +86,39 @@ def _bytes6(tokens: np.ndarray) -> np.ndarray:
 
 
 def _fragments(parts: int):
-    """Rows (part, block, ids, sent, known, tokens): a block's n-grams in one fragment.
+    """Rows (part, block, facts, texts, sent, known, tokens): a block's n-grams in one fragment.
 
-    ``sent`` and ``known`` count, for each id, the n-grams in ``tokens`` and
-    those already seen twice in the block. Of the latter, one each stands at
-    the end of ``tokens`` for the other blocks.
+    ``sent`` and ``known`` count, for each row of ``texts``, the n-grams in ``tokens``
+    and those already seen twice in the block. Of the latter, one each stands at
+    the end of ``tokens`` for the other blocks. ``facts`` of all texts go with one of the fragments.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, block in enumerate(blocks(batches)):
-            row, token = _shingles(block)
-            if not len(row):
-                continue
-            name = (TaskContext.get().partitionId() << 32) + number
+            row, token, n_words = _shingles(block)
+            task = TaskContext.get().partitionId()
+            name, facts = (task << 32) + number, _facts(block, row, token, n_words)
             part = ((token >> np.uint64(16)) * np.uint64(parts) >> np.uint64(TOKEN_BITS - 16)).astype(np.int64)
-            distinct, where, times = np.unique(token, return_inverse=True, return_counts=True)
-            twice = times[where] > 1
-            ids = block.column("doc_id")
-            order = np.argsort(part, kind="stable")
+            ordered = np.sort(token)
+            common = distinct(ordered[1:][ordered[1:] == ordered[:-1]])
+            at = np.minimum(np.searchsorted(common, token), max(len(common) - 1, 0))
+            twice = common[at] == token if len(common) else np.zeros(len(token), bool)
+            order = np.argsort(part.astype(np.min_scalar_type(parts)), kind="stable")
             row, token, part, twice = row[order], token[order], part[order], twice[order]
-            common = distinct[times > 1]
             common_part = ((common >> np.uint64(16)) * np.uint64(parts) >> np.uint64(TOKEN_BITS - 16)).astype(np.int64)
-            out: list[tuple] = []
+            out: list[tuple] = [((task + number) % parts, name, facts, *[b""] * 4)]
             cuts, common_cuts = np.searchsorted(part, np.arange(parts + 1)), np.searchsorted(common_part, np.arange(parts + 1))
             for p in range(parts):
                 a, b = cuts[p], cuts[p + 1]
                 if a == b:
                     continue
-                own, at = np.unique(row[a:b], return_inverse=True)
+                first = np.concatenate(([True], row[a + 1 : b] != row[a : b - 1]))
+                own, at = row[a:b][first], np.cumsum(first) - 1
                 known = np.bincount(at[twice[a:b]], minlength=len(own))
                 sent = np.bincount(at, minlength=len(own)) - known
                 tokens = np.concatenate((token[a:b][~twice[a:b]], common[common_cuts[p] : common_cuts[p + 1]]))
-                out.append((p, name, ids[own].astype("<i8").tobytes(), sent.astype("<i4").tobytes(), known.astype("<i4").tobytes(), _bytes6(tokens).tobytes()))
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out), (pa.int32(), pa.int64(), *[pa.binary()] * 4))], ["part", "block", "ids", "sent", "known", "tokens"])
+                out.append((p, name, None, own.astype("<i4").tobytes(), sent.astype("<i4").tobytes(), known.astype("<i4").tobytes(), _bytes6(tokens).tobytes()))
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out), (pa.int32(), pa.int64(), *[pa.binary()] * 5))], ["part", "block", "facts", "texts", "sent", "known", "tokens"])
 
     return run
 
@@ -140,20 +143,19 @@ def _shared_counts(group: pa.Table) -> pa.Table:
         # tokens stand in order of their text within the fragment
         out.append((np.bincount(rows, weights=twin[at : at + len(rows)], minlength=len(sent)).astype("<i4") + known).tobytes())
         at += size
-    return pa.table({"block": group.column("block"), "ids": group.column("ids"), "shared": pa.array(out, pa.binary())})
+    return pa.table({"block": group.column("block"), "facts": group.column("facts"), "texts": group.column("texts"), "shared": pa.array(out, pa.binary())})
 
 
 def _summed(group: pa.Table) -> pa.Table:
-    """The shared n-grams of one block's texts, summed over all fragments."""
-    ids = np.frombuffer(b"".join(group.column("ids").to_pylist()), "<i8")
-    own, place = np.unique(ids, return_inverse=True)
-    shared = np.frombuffer(b"".join(group.column("shared").to_pylist()), "<i4")
-    return pa.table({"doc_id": own, "shared": np.bincount(place, weights=shared).astype(np.int64)})
+    """The facts of one block's texts, and their shared n-grams summed over all fragments."""
+    facts = np.frombuffer(b"".join(f for f in group.column("facts").to_pylist() if f), "<i8").reshape(len(_FACTS), -1)
+    texts, shared = (np.frombuffer(b"".join(group.column(name).to_pylist()), "<i4") for name in ("texts", "shared"))
+    return pa.table(dict(zip(_FACTS, facts)) | {"shared": np.bincount(texts, weights=shared, minlength=facts.shape[1]).astype(np.int64)})
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches):
-        row, token = _shingles(block)
+        row, token, _ = _shingles(block)
         ends = np.searchsorted(row, np.arange(len(block.offsets)))
         lists = pa.LargeListArray.from_arrays(pa.array(ends), pa.array(token.astype(np.int64))).cast(pa.list_(pa.int64()))
         yield pa.record_batch([block.rows.column(0), lists], ["doc_id", "tokens"])
@@ -204,14 +206,32 @@ def _pairs_with_head(firsts: DataFrame) -> DataFrame:
     return best.select(F.col("head.doc_id").alias("a"), F.col("doc_id").alias("b"), F.col("head.n").alias("na"), F.col("n").alias("nb"))
 
 
+def _size_step(n: Column) -> Column:
+    return F.floor(F.log(n) * SIZES_PER_E)
+
+
 def _pairs_across(firsts: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs that share a first token but no component, listed from the token's smaller components."""
+    """Pairs that share a first token but no component.
+
+    A text whose rank for the token is r can link with a larger one of at most 1.25 n - 2.25 r n-grams, so texts
+    meet by token and size, the smaller one at all sizes it may link with. Texts that share a
+    passage but differ too much to link have its n-grams at later ranks and don't meet. A token's largest component
+    is only compared with the others.
+    """
     rows = firsts.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     groups = rows.groupBy("token", "component").count().groupBy("token").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("groups"))
-    mixed_rows = rows.join(groups.where("groups > 1"), "token")
-    left = mixed_rows.where("component <> main").select("token", F.col("doc_id").alias("x"), F.col("n").alias("nx"), F.col("rank").alias("rx"), F.col("component").alias("cx"))
-    right = mixed_rows.select("token", F.col("doc_id").alias("y"), F.col("n").alias("ny"), F.col("rank").alias("ry"), F.col("component").alias("cy"), "main")
-    found = left.join(right, "token").where("cx <> cy AND (cy = main OR x < y)").where(_may_link("nx", "ny", "rx", "ry"))
+    mixed_rows = rows.join(groups.where("groups > 1"), "token").withColumn("is_main", F.col("component") == F.col("main"))
+    most = F.floor((5 * F.col("n") - 9 * F.col("rank")) / 4) + 1
+    smaller = mixed_rows.withColumn("most", most).where("most >= n").select(
+        "token", F.explode(F.sequence(_size_step(F.col("n")), _size_step(F.col("most")))).alias("step"),
+        F.col("doc_id").alias("x"), F.col("n").alias("nx"), F.col("rank").alias("rx"), F.col("component").alias("cx"), "is_main")
+    larger = mixed_rows.select(
+        "token", _size_step(F.col("n")).alias("step"), F.col("doc_id").alias("y"), F.col("n").alias("ny"), F.col("rank").alias("ry"), F.col("component").alias("cy"), "is_main")
+    meet = [
+        smaller.where("NOT is_main").drop("is_main").join(larger.drop("is_main"), ["token", "step"]),
+        smaller.where("is_main").drop("is_main").join(larger.where("NOT is_main").drop("is_main"), ["token", "step"]),
+    ]
+    found = meet[0].unionByName(meet[1]).where("cx <> cy AND (nx < ny OR nx = ny AND x < y)").where(_may_link("nx", "ny", "rx", "ry"))
     a_first = F.col("x") < F.col("y")
     return found.select(
         F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"),
@@ -220,16 +240,17 @@ def _pairs_across(firsts: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def near_duplicate_classes(documents: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, component_id) for each document: the smallest id that links lead to."""
-    spark = documents.sparkSession
-    texts = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    marks = kept(texts.mapInArrow(_set_marks, "doc_id long, n_shingles long, mark1 long, mark2 long"))
-    n_total = marks.agg(F.sum("n_shingles")).first()[0] or 0
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), n_total // 2_000_000)
-    rows = texts.mapInArrow(_fragments(parts), "part int, block long, ids binary, sent binary, known binary, tokens binary")
-    shared = rows.groupBy("part").applyInArrow(_shared_counts, "block long, ids binary, shared binary")
-    shared = shared.groupBy("block").applyInArrow(_summed, "doc_id long, shared long")
-    open_sets = marks.join(shared, "doc_id").where(F.col("shared") * 100 >= F.col("n_shingles") * PERCENT)
+    """(doc_id, n_shingles, component_id, n_words, text_mark) for each document: component_id is the smallest id that links lead to.
+
+    n_words and text_mark (the text's ``xxhash64``) spare callers another pass over the texts.
+    """
+    texts = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_mark"))
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_bytes // FRAGMENT_BYTES)
+    rows = texts.mapInArrow(_fragments(parts), "part int, block long, facts binary, texts binary, sent binary, known binary, tokens binary")
+    shared = rows.groupBy("part").applyInArrow(_shared_counts, "block long, facts binary, texts binary, shared binary")
+    marks = kept(shared.groupBy("block").applyInArrow(_summed, ", ".join(f"{name} long" for name in (*_FACTS, "shared"))))
+    open_sets = marks.where((F.col("n_shingles") > 0) & (F.col("shared") * 100 >= F.col("n_shingles") * PERCENT))
     classes = kept(open_sets.groupBy("n_shingles", "mark1", "mark2").agg(F.min("doc_id").alias("class_id")))
     size = classes.count()
     chosen = classes.select(F.col("class_id").alias("doc_id"))
@@ -253,7 +274,8 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
         "n_shingles", "mark1", "mark2", F.coalesce("component", "class_id").alias("component_id"))
     found = marks.where("n_shingles > 0").join(named, ["n_shingles", "mark1", "mark2"], "left")
     empty = marks.where("n_shingles = 0").withColumn("component_id", F.lit(None).cast("long"))
-    return found.select(*marks.columns, "component_id").unionByName(empty).select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    every = found.select(*marks.columns, "component_id").unionByName(empty)
+    return every.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "n_words", "text_mark")
 
 
 def row_key() -> Column:

@@ -61,6 +61,11 @@ def _unit(present: np.ndarray) -> np.ndarray:
     return present / np.sqrt(np.maximum(present.sum(axis=1, keepdims=True), 1)).astype(np.float32)
 
 
+def _unpacked(packed: np.ndarray) -> Iterator[np.ndarray]:
+    for at in range(0, len(packed), ROWS_AT_ONCE):
+        yield _unit(np.unpackbits(packed[at : at + ROWS_AT_ONCE], axis=1))
+
+
 def fitted(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     """The languages in order and a weight for each n-gram and language, from rows (doc_id, text, lang)."""
     place = F.xxhash64("doc_id")
@@ -76,15 +81,16 @@ def fitted(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     if not rows:
         return [], np.zeros((1 << FEATURE_BITS, 0), np.float32)
     names = np.array([languages.index(lang) for lang, _ in rows])
-    texts = _unit(np.unpackbits(np.frombuffer(b"".join(g for _, g in rows), np.uint8).reshape(len(rows), -1), axis=1).astype(np.float32))
-    place = np.arange(len(rows)) - np.searchsorted(names, names)
-    landmarks = texts[place < LANDMARKS_PER_LANGUAGE]
-    to_marks, among = (texts @ landmarks.T).astype(float), (landmarks @ landmarks.T).astype(float)
+    packed = np.frombuffer(b"".join(g for _, g in rows), np.uint8).reshape(len(rows), -1)
+    marks = packed[np.arange(len(rows)) - np.searchsorted(names, names) < LANDMARKS_PER_LANGUAGE]
+    # Texts are unpacked some hundred at a time, so memory doesn't grow with the number of languages but for the kernel itself.
+    to_marks, among = (np.block([[a @ b.T for b in _unpacked(marks)] for a in _unpacked(own)]).astype(float) for own in (packed, marks))
     is_language = (names[:, None] == np.arange(len(languages))).astype(float)
     balance = (1 / np.bincount(names)[names])[:, None]
-    ridge = to_marks.T @ (balance * to_marks) + RIDGE * among / len(rows) + 1e-9 * np.eye(len(landmarks))
+    ridge = to_marks.T @ (balance * to_marks) + RIDGE * among / len(rows) + 1e-9 * np.eye(len(marks))
     weights = np.linalg.solve(ridge, to_marks.T @ (balance * is_language))
-    return languages, (landmarks.T @ weights).astype(np.float32)
+    parts = (m.T @ weights[at * ROWS_AT_ONCE :][: len(m)] for at, m in enumerate(_unpacked(marks)))
+    return languages, sum(parts).astype(np.float32)
 
 
 def identified(documents: DataFrame, languages: list[str], weights: np.ndarray) -> DataFrame:

@@ -43,6 +43,12 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values of an array of integers in order. Sorting takes a fraction of the time of numpy's own hashing."""
+    values = np.sort(values)
+    return values[np.concatenate((np.ones(min(len(values), 1), bool), values[1:] != values[:-1]))]
+
+
 @dataclass
 class Block:
     """Some rows of a batch: ``data`` are their bytes, lower-cased; row i has ``data[offsets[i]:offsets[i + 1]]``."""

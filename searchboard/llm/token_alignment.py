@@ -38,6 +38,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchboard.llm.components import kept
+from searchboard.llm.text_blocks import distinct
 from searchboard.session import run_folder
 
 CHUNK_BYTES = 1 << 16
@@ -87,12 +88,6 @@ def tokenizers(a_path: str, b_path: str) -> Tokenizers:
     return Tokenizers(a_path, b_path)
 
 
-def _distinct(values: np.ndarray) -> np.ndarray:
-    """The distinct values in order, by sorting, which is faster here than numpy's hashing."""
-    values = np.sort(values)
-    return values[np.diff(values, prepend=values[:1] - 1) > 0]
-
-
 def _summed(pairs: list[np.ndarray], times: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs in order and the sum of their times."""
     distinct, place = np.unique(np.concatenate(pairs), return_inverse=True)
@@ -158,7 +153,7 @@ class Pieces:
         """Add the groups and links of tokens that cover the same bytes, for each piece that ends at one of ``ends``."""
         known, ids_a, ids_b = self.known, np.array(a, np.int64), np.array(b, np.int64)
         ends_a, ends_b = np.cumsum(known.a_size[ids_a]), np.cumsum(known.b_size[ids_b])
-        common, any_end = np.intersect1d(ends_a, ends_b, assume_unique=True), _distinct(np.concatenate((ends_a, ends_b)))
+        common, any_end = np.intersect1d(ends_a, ends_b, assume_unique=True), distinct(np.concatenate((ends_a, ends_b)))
         # Tokens in the order of the groups' text: those of A, then those of B, group by group.
         group_a, group_b = np.searchsorted(common, ends_a), np.searchsorted(common, ends_b)
         cut_a, cut_b = np.searchsorted(ends_a, common, side="right"), np.searchsorted(ends_b, common, side="right")
@@ -297,9 +292,9 @@ class Unit:
             some = self.words[at : at + DOCUMENTS_AT_ONCE]
             row, words = np.repeat(np.arange(len(some)), [len(w) for w in some]), np.concatenate(some)
             sums.append(np.stack([np.bincount(row, counts[words, i], len(some)) for i in range(3)]).astype(np.int64))
-            once = _distinct(row << 32 | words)
+            once = distinct(row << 32 | words)
             owner, link = _spread(once & 0xFFFFFFFF, link_ends)
-            held += np.bincount(_distinct((once >> 32)[owner] * len(codes) + links[link]) % max(len(codes), 1), minlength=len(codes))
+            held += np.bincount(distinct((once >> 32)[owner] * len(codes) + links[link]) % max(len(codes), 1), minlength=len(codes))
         packed = (np.concatenate(self.words), np.cumsum([len(w) for w in self.words]), links, [] if times is None else times, link_ends)
         row = [name, self.ids, *np.concatenate(sums, axis=1), self.groups, *(np.asarray(x, "<i4").tobytes() for x in packed), codes, held]
         return pa.record_batch([pa.array([x], f.type) for x, f in zip(row, _UNIT)], schema=_UNIT)

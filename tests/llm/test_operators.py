@@ -261,3 +261,19 @@ def test_empty_tables(documents):
     none = documents.where("false")
     assert jaccard_join.near_duplicate_classes(none).isEmpty() and best_fit.packed(none).isEmpty() and curriculum.mixed_documents(none).isEmpty()
     assert katz.scored_texts(none.withColumn("held_out", F.lit(False))).isEmpty()
+
+
+def test_texts_that_share_a_passage_but_do_not_link_hardly_meet(spark):
+    """Made-up near misses: a shared passage of 400 words, and 75 to 120 words of their own."""
+    passage = " ".join(f"p{i}" for i in range(400))
+    texts = [(i, " ".join(f"t{i}x{j}" for j in range(75 + i % 45)) + " " + passage) for i in range(120)]
+    texts += [(1000 + i, texts[i][1] + " end") for i in range(5)]
+    rows = spark.createDataFrame(texts, "doc_id long, text string")
+    got = _by_id(jaccard_join.near_duplicate_classes(rows))
+    assert {i: r["component_id"] for i, r in got.items()} == {i: i % 1000 for i, _ in texts}
+
+
+def test_pipeline_keeps_the_users_columns(spark, documents):
+    kept = corpus_pipeline.keep_identified(spark, documents.selectExpr("*", "'own' AS lang_pred"), "")
+    assert kept.columns == [*documents.columns, "lang_pred"] and kept.count() == 8
+    assert kept.where("score <> 'mine' OR lang_pred <> 'own'").isEmpty()
