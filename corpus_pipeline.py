@@ -21,11 +21,12 @@ def keep_identified(spark: SparkSession, documents: DataFrame, folder: str) -> D
     Text in a language that no label names is kept, whatever its score.
     """
     languages, weights = language_kernel.fitted(documents)
-    found = language_kernel.identified(documents, languages, weights)
+    own = {name: f"own {name}" for name in ("lang_pred", "score") if name in documents.columns}
+    found = language_kernel.identified(documents.withColumnsRenamed(own), languages, weights)
     kept = found.where(found["lang_pred"] != language_kernel.UNKNOWN) if languages else found.where(found["text"].rlike(r"\p{L}"))
     if languages:
         kept = kept.withColumn("lang", F.coalesce("lang", "lang_pred"))
-    return kept.select(documents.columns)
+    return kept.select(*(F.col(f"`{own.get(name, name)}`").alias(name) for name in documents.columns))
 
 
 def keep_one_of_each(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
