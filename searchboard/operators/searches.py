@@ -100,3 +100,22 @@ def daily_user_sketches(lines: DataFrame) -> DataFrame:
 def estimated_reach(sketches: DataFrame) -> DataFrame:
     """(topic, users): estimated distinct users per topic over all days of ``sketches``; the standard error is 1.6%."""
     return sketches.groupBy("topic").agg(F.hll_sketch_estimate(F.hll_union_agg("users")).alias("users"))
+
+
+def search_suggestions(lines: DataFrame, longest: int = 20, most: int = 10) -> DataFrame:
+    """(typed, rank, topic, times): for each start of a topic of up to ``longest`` characters, the ``most`` searched topics that begin with it.
+
+    Topics are compared without control characters and spaces at their ends,
+    without enclosing brackets and in lower case. Tasks rank their own rows
+    first, so a first letter that millions of topics share stays small.
+    """
+    def bare(text: Column) -> Column:
+        return F.trim(text, F.lit(L.TIME_STRIP_CHARS))
+
+    raw = bare(L.topic_key("line"))
+    inner = F.when(raw.startswith("[") & raw.endswith("]") & (F.length(raw) > 1), bare(raw.substr(F.lit(2), F.length(raw) - 2))).otherwise(raw)
+    counts = derive_once(lines, "rec_id", F.lower(inner).alias("topic")).where("topic <> ''").groupBy("topic").agg(F.count("*").alias("times"))
+    typed = F.explode(F.transform(F.sequence(F.lit(1), F.least(F.length("topic"), F.lit(longest))), lambda n: F.left("topic", n)))
+    order = Window.partitionBy("typed").orderBy(F.desc("times"), "topic")
+    ranked = counts.withColumn("typed", typed).withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= most).select("typed", "rank", "topic", "times")

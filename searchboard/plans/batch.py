@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchboard.functions import lines as L
-from searchboard.operators import delivery, hours, quality, records, reports, searches, stores, topics
+from searchboard.operators import delivery, hours, quality, records, reports, searches, spans, stores, topics
 from searchboard.plans import tables
 from searchboard.session import run_folder
+from searchboard.sinks.tables import read_table
 from searchboard.sources import feeds
 
 LEADERBOARD_SIZE = 20
@@ -104,8 +105,25 @@ def topic_user_reach(spark: SparkSession, folder: str) -> DataFrame:
 def estimated_topic_reach(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct users per topic from daily sketches, which are stored by day and then merged."""
     path = run_folder(spark, "user-sketches")
-    searches.daily_user_sketches(tables.record_lines(spark, folder, "msg_ts")).write.partitionBy("day").parquet(path)
-    return searches.estimated_reach(spark.read.parquet(path))
+    sketches = searches.daily_user_sketches(tables.record_lines(spark, folder, "msg_ts"))
+    sketches.write.partitionBy("day").parquet(path)
+    return searches.estimated_reach(read_table(spark, path, sketches.schema))
+
+
+def distinct_topics_of_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact number of distinct topics in every span of days, from a stored table of returning topics."""
+    path = run_folder(spark, "topic-returns")
+    returns = spans.topic_returns(tables.record_lines(spark, folder, "msg_ts"))
+    returns.write.parquet(path)
+    return spans.distinct_topics_in_spans(read_table(spark, path, returns.schema))
+
+
+def leaders_of_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated top 20 topics of every span of days, from stored daily sketches."""
+    path = run_folder(spark, "topic-sketches")
+    sketches = spans.daily_topic_sketches(tables.record_lines(spark, folder, "msg_ts"))
+    sketches.write.parquet(path)
+    return spans.leaders_in_spans(read_table(spark, path, sketches.schema), LEADERBOARD_SIZE)
 
 
 def user_sessions(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,6 +134,10 @@ def related_topics(spark: SparkSession, folder: str) -> DataFrame:
     return searches.related_topics(tables.record_lines(spark, folder, "msg_ts"))
 
 
+def search_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    return searches.search_suggestions(tables.record_lines(spark, folder))
+
+
 def site_clicks(spark: SparkSession, folder: str) -> DataFrame:
     return searches.site_clicks(tables.record_lines(spark, folder))
 

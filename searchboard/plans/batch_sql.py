@@ -362,3 +362,20 @@ SITE_CLICKS_SQL = _RECORDS + r"""
 SELECT site, count(*) AS clicks, count(DISTINCT topic) AS topics, avg(rank) AS mean_rank
 FROM clicks WHERE site <> '' GROUP BY site
 """
+
+DISTINCT_TOPICS_OF_SPANS_SQL = _RECORDS + """
+, days AS (SELECT DISTINCT CAST(timezone('UTC', msg_ts) AS DATE) AS day, topic FROM lines WHERE topic IS NOT NULL),
+spans AS (SELECT a.day AS first_day, b.day AS last_day FROM (SELECT DISTINCT day FROM days) a JOIN (SELECT DISTINCT day FROM days) b ON a.day <= b.day)
+SELECT first_day, last_day, count(DISTINCT topic) AS topics FROM spans JOIN days ON day BETWEEN first_day AND last_day GROUP BY 1, 2
+"""
+
+SEARCH_SUGGESTIONS_SQL = _RECORDS + r"""
+, bare AS (SELECT regexp_replace(topic, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS b FROM lines WHERE topic IS NOT NULL),
+folded AS (
+    SELECT lower(CASE WHEN len(b) > 1 AND b[1] = '[' AND b[-1] = ']' THEN regexp_replace(b[2:-2], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') ELSE b END) AS topic
+    FROM bare
+), counts AS (SELECT topic, count(*) AS times FROM folded WHERE topic <> '' GROUP BY topic),
+typed AS (SELECT left(topic, n) AS typed, topic, times FROM counts, range(1, 21) r(n) WHERE n <= len(topic))
+SELECT typed, row_number() OVER (PARTITION BY typed ORDER BY times DESC, topic)::INTEGER AS rank, topic, times FROM typed
+QUALIFY rank <= 10
+"""

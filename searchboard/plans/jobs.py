@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from searchboard.functions.lines import decode_value, event_time
+from searchboard.functions.lines import decode_value, event_time, hour_key_v1, hour_key_v2, hour_weight_v2
 from searchboard.operators import quality, topics
 from searchboard.sinks import tables as sinks
 from searchboard.sources.feeds import only_feeds, read_feed_stream, read_kafka_stream, utc_day
@@ -58,11 +58,15 @@ def each_batch(handler: Callable[[DataFrame, int], None]) -> Callable[[DataFrame
     return run
 
 
-def _quarantine_query(
-    lines: DataFrame, job: str, path: str, checkpoint: str, trigger: dict
+def quarantine_query(
+    records: DataFrame, job: str, path: str, checkpoint: str, trigger: dict
 ) -> StreamingQuery:
-    """Append the records ``job`` rejects, with the reason, to the table at ``path``."""
-    rejected = quality.quarantine_for(lines, job, once_per=None, keys=("rec_id",))
+    """Append the records ``job`` rejects, with the reason, to the table at ``path``.
+
+    Copies are dropped after rejecting, so only the ids of rejected records are remembered.
+    """
+    lines = records.select("rec_id", decode_value("value").alias("line"))
+    rejected = quality.quarantine_for(lines, job, once_per=None, keys=("rec_id",)).dropDuplicates(["rec_id"])
     return (
         rejected.writeStream.format("parquet")
         .outputMode("append")
@@ -112,21 +116,11 @@ class TopicJob:
         return f"{self.checkpoint}/leaderboard_history"
 
 
-def start_top_topics_job(
-    spark: SparkSession, records: DataFrame, job: TopicJob, trigger: dict = DEFAULT_TRIGGER
-) -> list[StreamingQuery]:
-    """Stream topic totals; grow the topic set and publish the top N after each batch.
+def topic_publisher(spark: SparkSession, job: TopicJob, all_before: Callable[[int], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """A handler for changed topic totals, which grows the topic set and publishes the top N.
 
-    Only topics new to the stream are checked against the stored topic set,
-    and only in the hash buckets they fall in, so the set is not scanned
-    every batch. The leaderboard is kept incrementally: each batch merges the totals it
-    changed into the previous top N (kept in a two-slot state table under
-    the checkpoint), so no batch re-ranks every topic. ``keep_history``
-    also keeps every batch's top N. Idle batches leave both stores as they
-    are. A job resumed with a larger N ranks all running totals once.
+    ``all_before`` gives all topic totals as they were before a batch; it is asked only when N has grown.
     """
-    lines = running.stream_lines(records)
-    totals = running.running_topic_totals(lines, with_first_seen=True)
     state = sinks.SlotState(job.leaderboard_state)
 
     def publish(changed: DataFrame, batch_id: int) -> None:
@@ -136,7 +130,7 @@ def start_top_topics_job(
         previous, slot = state.previous(spark, batch_id, BOARD_SCHEMA)
         kept_size = previous.select(F.max("size")).first()[0]
         if kept_size is not None and kept_size < job.n:
-            previous = topics.top_topics(totals_before(spark, f"{job.checkpoint}/totals", batch_id), job.n)
+            previous = topics.top_topics(all_before(batch_id), job.n)
         board = merge_leaderboard(changed, previous, job.n).persist()
         try:
             state.write(board.withColumn("size", F.lit(job.n)), batch_id, slot)
@@ -146,6 +140,25 @@ def start_top_topics_job(
         finally:
             board.unpersist()
 
+    return publish
+
+
+def start_top_topics_job(
+    spark: SparkSession, records: DataFrame, job: TopicJob, trigger: dict = DEFAULT_TRIGGER
+) -> list[StreamingQuery]:
+    """Stream topic totals; grow the topic set and publish the top N after each batch.
+
+    Only topics new to the stream are checked against the stored topic set,
+    and only in the hash buckets they fall in, so the set is not scanned
+    every batch. The leaderboard is kept incrementally: each batch merges the totals it
+    changed into the previous top N (kept in a two-slot state table under
+    the checkpoint), so no batch re-ranks every topic. ``keep_history``
+    also keeps every batch's top N. Idle batches leave both stores as they
+    are. A job resumed with a larger N ranks all running totals once.
+    """
+    totals = running.running_topic_totals(running.topics_once(records), with_first_seen=True)
+    publish = topic_publisher(spark, job, lambda batch_id: totals_before(spark, f"{job.checkpoint}/totals", batch_id))
+
     main = (
         totals.writeStream.outputMode("update")
         .option("checkpointLocation", f"{job.checkpoint}/totals")
@@ -153,7 +166,7 @@ def start_top_topics_job(
         .trigger(**trigger)
         .start()
     )
-    return [main, _quarantine_query(lines, "topics", job.quarantine, job.checkpoint, trigger)]
+    return [main, quarantine_query(records, "topics", job.quarantine, job.checkpoint, trigger)]
 
 
 @dataclass
@@ -179,8 +192,8 @@ def start_hour_append_job(
     changed merged in, so no batch reads the growing snapshot table. A
     replayed batch replaces its own snapshot; an idle batch appends nothing.
     """
-    lines = running.stream_lines(records)
-    totals = running.running_hour_totals_v1(lines)
+    keyed = running.once_per_record(running.keyed_lines(records, hour=hour_key_v1("line")).where("hour IS NOT NULL"))
+    totals = keyed.groupBy("hour").agg(F.count("*").alias("times"))
 
     state = sinks.SlotState(job.snapshot_state)
 
@@ -203,7 +216,7 @@ def start_hour_append_job(
         .trigger(**trigger)
         .start()
     )
-    return [main, _quarantine_query(lines, "hours_v1", job.quarantine, job.checkpoint, trigger)]
+    return [main, quarantine_query(records, "hours_v1", job.quarantine, job.checkpoint, trigger)]
 
 
 @dataclass
@@ -224,8 +237,8 @@ def start_hour_upsert_job(
     written as an absolute total, so repeating a batch changes nothing. A
     failed write fails the batch, which is then retried from the checkpoint.
     """
-    lines = running.stream_lines(records)
-    totals = running.running_hour_totals_v2(lines)
+    keyed = running.keyed_lines(records, hour=hour_key_v2("line"), weight=hour_weight_v2("line")).where("hour IS NOT NULL")
+    totals = running.once_per_record(keyed).groupBy("hour").agg(F.sum("weight").alias("times"))
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         sinks.upsert_hours(changed, job.hour_table)
@@ -237,7 +250,7 @@ def start_hour_upsert_job(
         .trigger(**trigger)
         .start()
     )
-    return [main, _quarantine_query(lines, "hours_v2", job.quarantine, job.checkpoint, trigger)]
+    return [main, quarantine_query(records, "hours_v2", job.quarantine, job.checkpoint, trigger)]
 
 
 def start_archive_job(records: DataFrame, archive: str, checkpoint: str, trigger: dict) -> list[StreamingQuery]:
@@ -277,7 +290,7 @@ def run_top_topics(
 ) -> list[StreamingQuery]:
     """Start or resume the topic job. ``batch_interval`` None runs once over what has arrived and stops."""
     job = TopicJob(leaders, topic_set, quarantine, checkpoint, n)
-    return start_top_topics_job(spark, open_source(spark, source, feeds), job, _trigger(batch_interval))
+    return start_top_topics_job(spark, open_source(spark, source, feeds), job, trigger_every(batch_interval))
 
 
 def run_hour_append(
@@ -286,7 +299,7 @@ def run_hour_append(
 ) -> list[StreamingQuery]:
     """Start or resume the first-generation hour job."""
     job = HourAppendJob(snapshots, quarantine, checkpoint)
-    return start_hour_append_job(spark, open_source(spark, source, feeds), job, _trigger(batch_interval))
+    return start_hour_append_job(spark, open_source(spark, source, feeds), job, trigger_every(batch_interval))
 
 
 def run_hour_upsert(
@@ -295,7 +308,7 @@ def run_hour_upsert(
 ) -> list[StreamingQuery]:
     """Start or resume the second-generation hour job."""
     job = HourUpsertJob(hour_table, quarantine, checkpoint)
-    return start_hour_upsert_job(spark, open_source(spark, source, feeds), job, _trigger(batch_interval))
+    return start_hour_upsert_job(spark, open_source(spark, source, feeds), job, trigger_every(batch_interval))
 
 
 def run_archive(
@@ -303,10 +316,10 @@ def run_archive(
     feeds: str | Iterable[str] = LIVE_FEEDS, batch_interval: str | None = "1 minute",
 ) -> list[StreamingQuery]:
     """Start or resume the archive job."""
-    return start_archive_job(open_source(spark, source, feeds), archive, checkpoint, _trigger(batch_interval))
+    return start_archive_job(open_source(spark, source, feeds), archive, checkpoint, trigger_every(batch_interval))
 
 
-def _trigger(batch_interval: str | None) -> dict:
+def trigger_every(batch_interval: str | None) -> dict:
     return {"availableNow": True} if batch_interval is None else {"processingTime": batch_interval}
 
 
@@ -319,6 +332,7 @@ __all__ = [
     "each_batch",
     "merge_leaderboard",
     "only_feeds",
+    "quarantine_query",
     "run_archive",
     "run_hour_append",
     "run_hour_upsert",
@@ -327,4 +341,6 @@ __all__ = [
     "start_hour_append_job",
     "start_hour_upsert_job",
     "start_top_topics_job",
+    "topic_publisher",
+    "trigger_every",
 ]

@@ -15,12 +15,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from searchboard.functions import lines as L
 from searchboard.operators import hours, topics
-from searchboard.plans import backfill, jobs, tables
+from searchboard.plans import backfill, dashboard, jobs, tables
 from searchboard.plans.batch import LEADERBOARD_SIZE
 from searchboard.session import run_folder
 from searchboard.sinks import tables as sinks
 from searchboard.sources.feeds import SOURCE_RECORD_KEY, only_feeds
-from searchboard.streaming import running
+from searchboard.streaming import offsets, running
 from searchboard.streaming.replay import DayReplay
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -31,6 +31,10 @@ def _replay(spark: SparkSession, folder: str, name: str) -> tuple[str, DayReplay
     return run, DayReplay(tables.feed_records(spark, folder), f"{run}/landing")
 
 
+def _ddl(rows: DataFrame) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
+
+
 def _changelog_query(
     changes: DataFrame, path: str, checkpoint: str, mode: str = "update"
 ) -> StreamingQuery:
@@ -48,9 +52,9 @@ def _streamed_totals(spark: SparkSession, folder: str, name: str, totals_of, key
     """Final totals of a stream that reads the stored records where they are."""
     run = run_folder(spark, name)
     records = tables.feed_record_stream(spark, folder)
-    lines = running.stream_lines(records, None, *keep)
-    jobs.await_all([_changelog_query(totals_of(lines), f"{run}/changes", f"{run}/checkpoint")])
-    return sinks.latest_totals(spark, f"{run}/changes", keys)
+    totals = totals_of(running.stream_lines(records, None, *keep))
+    jobs.await_all([_changelog_query(totals, f"{run}/changes", f"{run}/checkpoint")])
+    return sinks.latest_totals(spark, f"{run}/changes", keys, columns=_ddl(totals))
 
 
 # Running totals -----------------------------------------------------------------
@@ -104,14 +108,15 @@ def streamed_windows_with_late_drop(spark: SparkSession, folder: str, lateness:
         jobs.await_all([query])
 
     replay.run(replay.days(), once)
-    return spark.read.parquet(out)
+    return sinks.read_table(spark, out, "window_start timestamp, topic string, times bigint")
 
 
 def archived_records(spark: SparkSession, folder: str) -> DataFrame:
     """The archive after all stored records have been streamed into it."""
     run = run_folder(spark, "archive")
-    jobs.await_all(jobs.start_archive_job(tables.feed_record_stream(spark, folder), f"{run}/records", f"{run}/checkpoint", AVAILABLE_NOW))
-    return spark.read.parquet(f"{run}/records")
+    records = tables.feed_record_stream(spark, folder)
+    jobs.await_all(jobs.start_archive_job(records, f"{run}/records", f"{run}/checkpoint", AVAILABLE_NOW))
+    return sinks.read_table(spark, f"{run}/records", f"{_ddl(records)}, event_ts timestamp, event_day date")
 
 
 # Subscriptions and previews -----------------------------------------------------
@@ -164,7 +169,7 @@ def streamed_distinct_topic_counts(spark: SparkSession, folder: str) -> DataFram
         jobs.await_all([_changelog_query(running.distinct_topic_total(lines), out, checkpoint, "complete")])
 
     replay.run(replay.days(), once)
-    return sinks.read_snapshots(spark, out).select("batch_id", F.col("total_topics").cast("bigint"))
+    return sinks.read_snapshots(spark, out, "total_topics bigint").select("batch_id", F.col("total_topics").cast("bigint"))
 
 
 def streamed_new_topics(spark: SparkSession, folder: str) -> DataFrame:
@@ -187,7 +192,7 @@ def streamed_new_topics(spark: SparkSession, folder: str) -> DataFrame:
         jobs.await_all([query])
 
     replay.run(replay.days(), once)
-    members = spark.read.parquet(topic_set)
+    members = sinks.read_table(spark, topic_set, sinks.TOPIC_SET_SCHEMA)
     return members.where(F.col("added_batch").isNotNull()).select(
         F.col("added_batch").alias("batch_id"), "topic"
     )
@@ -223,7 +228,7 @@ def streamed_leaderboards(spark: SparkSession, folder: str) -> DataFrame:
     """The top 20 after every batch, kept incrementally: (batch_id, rank, topic, times)."""
     replay, job = _topic_job(spark, folder, "leaderboard", keep_history=True)
     replay.run(replay.days(), _run_topic_job(replay, job))
-    boards = sinks.read_snapshots(spark, job.board_history)
+    boards = sinks.read_snapshots(spark, job.board_history, "topic string, times bigint")
     order = Window.partitionBy("batch_id").orderBy(F.desc("times"), F.asc("topic"))
     return boards.select(
         "batch_id", F.row_number().over(order).cast("int").alias("rank"), "topic", "times"
@@ -255,7 +260,7 @@ def leaderboard_across_idle_batches(spark: SparkSession, folder: str) -> DataFra
         once()
         stored = sinks.materialize(sinks.stored_rows(spark, job.leaders))
         sinks.append_snapshot(stored, history, trigger_id)
-    return sinks.read_snapshots(spark, history).select(
+    return sinks.read_snapshots(spark, history, "topic string, times bigint").select(
         F.col("batch_id").alias("trigger_id"), "topic", F.col("times").cast("bigint")
     )
 
@@ -277,6 +282,52 @@ def resumed_topic_totals(spark: SparkSession, folder: str, stop_after: int = 2)
     return sinks.latest_totals(spark, changelog, ["topic"])
 
 
+# Dashboard ----------------------------------------------------------------------
+
+def dashboard_figures(spark: SparkSession, folder: str, batches: int | None = None) -> DataFrame:
+    """The figures shown after one stream over the live feeds has kept all of the dashboard's tables.
+
+    With ``batches``, days are landed in so many steps and the job is stopped and resumed after each.
+    """
+    run, replay = _replay(spark, folder, "dashboard")
+    board = dashboard.Dashboard(f"{run}/leaders", f"{run}/topic_set", f"{run}/hours", f"{run}/quarantine", f"{run}/checkpoint", LEADERBOARD_SIZE)
+    sinks.store_rows(tables.topic_leaders(spark, folder), board.leaders)
+    sinks.store_rows(tables.hour_store(spark, folder), board.hour_table)
+    sinks.import_topic_set(tables.seen_topics(spark, folder), board.topic_set)
+
+    def once(records: DataFrame) -> None:
+        jobs.await_all(dashboard.start_dashboard(spark, only_feeds(records, jobs.LIVE_FEEDS), board, AVAILABLE_NOW))
+
+    if batches is None:
+        once(tables.feed_record_stream(spark, folder))
+    else:
+        replay.run(replay.days()[:batches], lambda: once(replay.stream()))
+    return dashboard.figures(spark, board)
+
+
+def daily_feed_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, feed and partition: records delivered for the first time, copies, and offsets still missing."""
+    run, replay = _replay(spark, folder, "feed-delivery")
+
+    def once() -> None:
+        jobs.await_all([_changelog_query(offsets.running_offsets(replay.stream()), f"{run}/changes", f"{run}/checkpoint")])
+
+    replay.run(replay.days(), once)
+    report = offsets.delivery_report(sinks.read_snapshots(spark, f"{run}/changes", offsets.CHANGES))
+    day = F.date_add(F.date_from_unix_date(F.lit(replay.origin)), F.col("batch_id").cast("int"))
+    return report.select(day.alias("day"), "feed", "part_idx", "records", "redelivered", "missing")
+
+
+def topic_totals_after_backfill(spark: SparkSession, folder: str, cut: str = "2026-03-06 00:00:00") -> DataFrame:
+    """Topic totals of a live job that starts from the log files' totals before ``cut`` (UTC)."""
+    run = run_folder(spark, "after-backfill")
+    lines, records = tables.log_lines(spark, folder), tables.feed_record_stream(spark, folder)
+    # Started twice on one checkpoint, as after a stop.
+    for _ in range(2):
+        jobs.await_all(backfill.start_after_backfill(lines, records, cut, f"{run}/totals", f"{run}/quarantine", f"{run}/checkpoint", AVAILABLE_NOW))
+    return sinks.latest_totals(spark, f"{run}/totals", ["topic"])
+
+
 # Hour jobs ----------------------------------------------------------------------
 
 def hour_append_job_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -289,7 +340,7 @@ def hour_append_job_run(spark: SparkSession, folder: str) -> DataFrame:
         jobs.await_all(jobs.start_hour_append_job(spark, stream, job, AVAILABLE_NOW))
 
     replay.run(replay.days(), once)
-    return sinks.read_snapshots(spark, job.snapshots).select("batch_id", "hour", "times")
+    return sinks.read_snapshots(spark, job.snapshots, "hour string, times bigint").select("batch_id", "hour", "times")
 
 
 def _hour_upsert(spark: SparkSession, folder: str, name: str, stop_after: int | None = None) -> DataFrame:
@@ -347,7 +398,7 @@ def topic_set_grown_twice(spark: SparkSession, folder: str) -> DataFrame:
     seen = topics.distinct_topics(tables.record_lines(spark, folder))
     for _ in range(2):
         sinks.add_to_topic_set(seen, target)
-    return spark.read.parquet(target).select("topic")
+    return sinks.read_table(spark, target, sinks.TOPIC_SET_SCHEMA).select("topic")
 
 
 def hour_snapshots_appended_twice(spark: SparkSession, folder: str) -> DataFrame:
@@ -369,7 +420,7 @@ def hour_snapshots_appended_twice(spark: SparkSession, folder: str) -> DataFrame
         snapshot = daily.where(F.col("day") <= day).groupBy("hour").agg(F.sum("times").alias("times"))
         for _ in range(2):
             sinks.append_snapshot(snapshot, target, day)
-    return sinks.read_snapshots(spark, target).select("batch_id", "hour", F.col("times").cast("bigint"))
+    return sinks.read_snapshots(spark, target, "hour string, times bigint").select("batch_id", "hour", F.col("times").cast("bigint"))
 
 
 # Backfills ----------------------------------------------------------------------

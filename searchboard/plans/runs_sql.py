@@ -120,3 +120,33 @@ SELECT DISTINCT rec_id, feed, part_idx, msg_offset, msg_ts, msg_key, value,
     make_timestamp(event_us) AS event_ts, CAST(make_timestamp(event_us) AS DATE) AS event_day
 FROM feed_records JOIN events USING (rec_id)
 """
+
+DASHBOARD_FIGURES_SQL = f"""
+SELECT 'total_topics' AS report, NULL AS label, count(*) AS value
+FROM (SELECT topic FROM seen_topics UNION SELECT topic FROM ({_LIVE} SELECT topic FROM lines WHERE topic IS NOT NULL))
+UNION ALL SELECT 'top_topics', topic, times FROM ({TOP_TOPICS_JOB_RUN_SQL})
+UNION ALL SELECT 'hour_topics', hour, times FROM ({HOUR_UPSERT_JOB_RUN_SQL})
+"""
+
+# Offsets known by the end of each day are counted over all deliveries up to then.
+DAILY_FEED_DELIVERY_SQL = """
+WITH d AS (SELECT CAST(timezone('UTC', msg_ts) AS DATE) AS day, feed, part_idx, msg_offset FROM feed_records),
+firsts AS (SELECT feed, part_idx, msg_offset, min(day) AS day FROM d GROUP BY ALL),
+days AS (SELECT day, feed, part_idx, count(*) AS deliveries FROM d GROUP BY ALL)
+SELECT day, feed, part_idx,
+    (SELECT count(*) FROM firsts f WHERE f.feed = days.feed AND f.part_idx = days.part_idx AND f.day = days.day) AS records,
+    deliveries - (SELECT count(*) FROM firsts f WHERE f.feed = days.feed AND f.part_idx = days.part_idx AND f.day = days.day) AS redelivered,
+    (SELECT max(msg_offset) - min(msg_offset) + 1 - count(*) FROM firsts f
+     WHERE f.feed = days.feed AND f.part_idx = days.part_idx AND f.day <= days.day) AS missing
+FROM days
+"""
+
+TOPIC_TOTALS_AFTER_BACKFILL_SQL = f"""
+SELECT topic, count(*) AS times FROM (
+    SELECT topic FROM ({_ALL} SELECT topic, msg_ts FROM lines) WHERE timezone('UTC', msg_ts) >= TIMESTAMP '2026-03-06'
+    UNION ALL
+    SELECT f[3] FROM ({_batch._LOG_LINES} SELECT f, file_name FROM lines)
+    WHERE len(f) >= 3 AND regexp_matches(file_name, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}-[0-9]{{2}}$')
+        AND try_strptime(right(file_name, 13), '%Y-%m-%d-%H') < TIMESTAMP '2026-03-06'
+) WHERE topic IS NOT NULL GROUP BY topic
+"""

@@ -50,8 +50,8 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """The table at ``path``; an empty table of ``schema`` when it does not exist yet."""
+def read_table(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
+    """The table at ``path``; an empty table of ``schema`` when it does not exist yet or no row was ever written."""
     if table_exists(spark, path):
         return spark.read.parquet(path)
     if schema is None:
@@ -131,9 +131,9 @@ def append_snapshot(df: DataFrame, path: str, batch_id: int) -> bool:
     return True
 
 
-def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
-    """All snapshot rows with ``batch_id`` as a BIGINT column."""
-    df = spark.read.parquet(path)
+def read_snapshots(spark: SparkSession, path: str, columns: str) -> DataFrame:
+    """All snapshot rows with ``batch_id`` as a BIGINT column; none, with these ``columns``, before the first batch."""
+    df = read_table(spark, path, f"{columns}, {BATCH_COL} bigint")
     return df.withColumn(BATCH_COL, F.col(BATCH_COL).cast("bigint"))
 
 
@@ -238,10 +238,10 @@ def append_changes(changes: DataFrame, path: str, batch_id: int) -> bool:
 
 
 def latest_totals(
-    spark: SparkSession, path: str, keys: Sequence[str], value: str = "times"
+    spark: SparkSession, path: str, keys: Sequence[str], value: str = "times", columns: str = "topic string, times bigint"
 ) -> DataFrame:
-    """Current totals from a changelog: the largest value seen for each key."""
-    changes = read_snapshots(spark, path)
+    """Current totals from a changelog with these ``columns``: the largest value seen for each key."""
+    changes = read_snapshots(spark, path, columns)
     return changes.groupBy(*keys).agg(F.max(value).alias(value))
 
 

@@ -19,6 +19,13 @@ def without_carriage_return(line: Column) -> Column:
     return F.regexp_replace(line, r"\r\z", "")
 
 
+def file_hour(file_name: Column | str) -> Column:
+    """The UTC hour at the end of a rotated file's name, ``yyyy-MM-dd-HH``; null if there is none."""
+    hour = F.regexp_extract(F.col(file_name) if isinstance(file_name, str) else file_name, r"([0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{2})\z", 1)
+    # The zone is part of the text, so the session's own doesn't matter.
+    return F.try_to_timestamp(F.concat(hour, F.lit(" +0000")), F.lit("yyyy-MM-dd-HH Z"))
+
+
 def clean_log_lines(rows: DataFrame) -> DataFrame:
     """Distinct (file_name, line_no) rows with file artefacts removed from ``line``.
 

@@ -11,7 +11,7 @@ Use the RocksDB state store for large topic state.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchboard.functions import lines as L
@@ -38,8 +38,22 @@ def stream_lines(records: DataFrame, horizon: str | None = None, *keep: str) ->
     return distinct.select("rec_id", decode_value("value").alias("line"), *keep)
 
 
+def keyed_lines(records: DataFrame, **keys: Column) -> DataFrame:
+    """(rec_id, keys...) of each record, from expressions over ``line``.
+
+    De-duplicating these rows sends no line through the shuffle, and a filter on the keys keeps rejected records out of the state.
+    """
+    lines = records.select("rec_id", decode_value("value").alias("line"))
+    return lines.select("rec_id", *(key.alias(name) for name, key in keys.items()))
+
+
+def topics_once(records: DataFrame) -> DataFrame:
+    """(rec_id, topic) of each record that has a topic, once."""
+    return once_per_record(keyed_lines(records, topic=L.topic_key("line")).where("topic IS NOT NULL"))
+
+
 def running_topic_totals(lines: DataFrame, with_first_seen: bool = False) -> DataFrame:
-    """Views per topic since the stream started (lines already distinct).
+    """Views per topic since the stream started, from distinct lines or, ``with_first_seen``, from :func:`topics_once`.
 
     ``with_first_seen`` adds ``first_seen_at``, the time of the micro-batch
     that first saw the topic, and ``batch_at``, the time of the current
@@ -48,7 +62,7 @@ def running_topic_totals(lines: DataFrame, with_first_seen: bool = False) -> Dat
     """
     if not with_first_seen:
         return topics.topic_counts(lines, once_per=None)
-    keyed = lines.select(L.topic_key("line").alias("topic"), F.current_timestamp().alias("_seen_at"))
+    keyed = lines.select("topic", F.current_timestamp().alias("_seen_at"))
     return (
         keyed.groupBy("topic")
         .agg(F.count("topic").alias("times"), F.min("_seen_at").alias("first_seen_at"))
