@@ -52,7 +52,7 @@ def test_hour_jobs_resume(spark, folder):
     once()
     want = [("01", 2), ("02", 2)]
     assert sorted(tuple(r) for r in sinks.stored_rows(spark, f"{folder}/hours").collect()) == want
-    last = sinks.read_snapshots(spark, f"{folder}/snapshots").where("batch_id = 1")
+    last = sinks.read_snapshots(spark, f"{folder}/snapshots", "hour string, times bigint").where("batch_id = 1")
     assert sorted((r["hour"], r["times"]) for r in last.collect()) == want
 
 

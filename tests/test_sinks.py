@@ -63,7 +63,7 @@ def test_snapshot_append_replaces_a_replayed_batch(spark, folder):
     for _ in range(2):
         sinks.append_snapshot(_table(spark, [("00", 1), ("01", 5)], hours), path, 1)
     assert not sinks.append_snapshot(_table(spark, [], hours), path, 2)
-    got = sorted(tuple(r) for r in sinks.read_snapshots(spark, path).select("batch_id", "hour", "times").collect())
+    got = sorted(tuple(r) for r in sinks.read_snapshots(spark, path, "hour string, times bigint").select("batch_id", "hour", "times").collect())
     assert got == [(0, "00", 1), (1, "00", 1), (1, "01", 5)]
 
 
