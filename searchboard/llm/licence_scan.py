@@ -1,12 +1,19 @@
 """Finding licence notices: a trained paragraph classifier, confirmed by templates.
 
-Paragraphs are lines of text. A softmax regression on hashed word unigrams and
-bigrams gives each a probability for every licence family and for ``unknown``.
-It is trained on variants of the templates below against ordinary paragraphs: a
-few made-up sentences that use the same words, and those of a bounded sample of
-the corpus. A temperature fitted on held-back examples calibrates the
-probabilities. A paragraph is reported when a family beats ``unknown`` and at
-least ``LEAST_LIKENESS`` of a template's word bigrams of that family occur in it.
+Paragraphs are lines of text, read in overlapping windows of ``2 * STRETCH``
+words, so that a notice counts as much inside a long line as on its own. A
+softmax regression on hashed word unigrams and bigrams gives each window a
+probability for every licence family and for ``unknown``. It is trained on
+variants of the templates below, alone and between ordinary words, against
+ordinary windows: a few made-up sentences that use the same words, and pieces
+of a bounded sample of the corpus. A temperature fitted on held-back examples
+calibrates the probabilities.
+
+Where a family beats ``unknown``, the words there are compared with its
+templates. A notice is reported where at least ``LEAST_LIKENESS`` of a
+template's word pairs stand together, and as large a part of those that no other
+family uses: the LGPL's opening isn't taken for the GPL's. A line can hold
+several notices, of one family or of several; each is reported once.
 
 Texts are read whole, in tasks without any shuffle. Null, blank and one-word
 paragraphs never match; repeated rows and paragraphs are reported each time.
@@ -26,14 +33,22 @@ from pyspark.sql import functions as F
 from searchboard.llm.text_blocks import blocks, mixed
 
 FEATURE_BITS = 18
+STRETCH = 20
 SAMPLE_DOCUMENTS = 200
-SAMPLE_PARAGRAPHS = 3_000
-VARIANTS = 12
+SAMPLE_PIECES = 3_000
+PIECE_CHARACTERS = 240
+VARIANTS = 24
 LEAST_LIKENESS = 0.5
+LEAST_PAIRS = 2
 UNKNOWN = "unknown"
 
 #: Usual short notices and opening sentences of common licences.
 TEMPLATES = {
+    "AGPL": (
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License",
+        "Released under the GNU AGPL version 3 or later.",
+    ),
     "Apache": (
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License.",
@@ -55,6 +70,11 @@ TEMPLATES = {
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
         "Released under the GNU GPL version 2 or later.",
     ),
+    "LGPL": (
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
+        "Released under the GNU LGPL version 2.1 or later.",
+    ),
     "MIT": (
         "Released under the MIT License.",
         "Licensed under the MIT License.",
@@ -80,31 +100,69 @@ ORDINARY = (
 )
 
 
-def _cleaned(text: str) -> str:
-    return re.sub(r"[^\w\s]+", " ", text)
+#: A word, as the tasks below cut them from bytes: everything in ASCII but letters, digits and ``_`` separates.
+WORD = re.compile(r"[0-9A-Za-z_\x80-\U0010FFFF]+")
 
 
-def _features(words: np.ndarray, paragraph: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Feature number and paragraph of each word and of each pair of words in a row."""
+def _features(words: np.ndarray, paragraph: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Feature number and group of each word and of each pair of words in a row within a paragraph."""
     same = paragraph[1:] == paragraph[:-1]
     pairs = mixed(words[:-1] * np.uint64(3) + words[1:])[same]
     place = np.concatenate((words, pairs)) >> np.uint64(64 - FEATURE_BITS)
-    return place.astype(np.int64), np.concatenate((paragraph, paragraph[1:][same]))
+    return place.astype(np.int64), np.concatenate((group, group[1:][same]))
 
 
 def _text_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     block_words, block_rows, start = [], [], 0
-    for block in blocks(iter([pa.record_batch([pa.array([_cleaned(t) for t in texts], pa.string())], ["text"])])):
+    for block in blocks(iter([pa.record_batch([pa.array([" ".join(WORD.findall(t)) for t in texts], pa.string())], ["text"])])):
         words, row = block.words()
         block_words.append(words)
         block_rows.append(row + start)
         start += len(block.offsets) - 1
-    return _features(np.concatenate(block_words), np.concatenate(block_rows))
+    row = np.concatenate(block_rows)
+    return _features(np.concatenate(block_words), row, row)
+
+
+def _stretches(paragraph: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number of each word's stretch of up to ``STRETCH`` words, and the paragraph of each stretch."""
+    new = (np.arange(len(paragraph)) - np.searchsorted(paragraph, paragraph)) % STRETCH == 0
+    return np.cumsum(new) - 1, paragraph[new]
 
 
-def _bigrams(text: str) -> set[tuple[str, str]]:
-    words = [w for w in _cleaned(text).lower().split() if not w.isdigit()]
-    return set(zip(words, words[1:]))
+def _pairs(words: list[str]) -> list[tuple[str, str]]:
+    """Neighbouring words in lower case; numbers are left out, as versions and years vary."""
+    words = [w.lower() for w in words if not w.isdigit()]
+    return list(zip(words, words[1:]))
+
+
+def _template_pairs() -> dict[str, list[tuple[set, set]]]:
+    """For each family's templates: all word pairs, and those that occur in no other family's."""
+    pairs = {f: [set(_pairs(WORD.findall(t))) for t in ts] for f, ts in TEMPLATES.items()}
+    others = {f: set().union(*(t for g, ts in pairs.items() if g != f for t in ts)) for f in pairs}
+    return {f: [(t, t - others[f]) for t in ts] for f, ts in pairs.items()}
+
+
+def notices(text: str, templates: list[tuple[set, set]]) -> list[tuple[int, int, float]]:
+    """(start, end, likeness) of the places in ``text`` that state a family's notice; they don't overlap."""
+    words = [m for m in WORD.finditer(text) if not m[0].isdigit()]
+    pairs = _pairs([m[0] for m in words])
+    matches = []
+    for template, own in templates:
+        found = np.array([p in template for p in pairs], bool)
+        named = np.array([p in own for p in pairs], bool)
+        for first in np.flatnonzero(found):
+            here = slice(first, first + len(template))
+            n = int(np.count_nonzero(found[here]))
+            if n >= max(LEAST_PAIRS, LEAST_LIKENESS * len(template)) and np.count_nonzero(named[here]) >= LEAST_LIKENESS * len(own):
+                last = int(first + np.flatnonzero(found[here])[-1]) + 1
+                matches.append((-n, int(first), last, min(1.0, n / len(template))))
+    taken, kept = np.zeros(len(words), bool), []
+    for _, first, last, likeness in sorted(matches):
+        if not taken[first : last + 1].any():
+            taken[first : last + 1] = True
+            # A version or year and the full stop after the last word belong to the notice.
+            kept.append((words[first].start(), words[last + 1].start() if last + 1 < len(words) else len(text), likeness))
+    return sorted(kept)
 
 
 @dataclass
@@ -114,31 +172,38 @@ class Model:
     bias: np.ndarray
     temperature: float
 
-    def chances(self, place: np.ndarray, paragraph: np.ndarray, n: int) -> np.ndarray:
-        """Probability of each family for n paragraphs from their features."""
-        count = np.sqrt(np.maximum(np.bincount(paragraph, minlength=n), 1))
-        columns = [np.bincount(paragraph, weights=w[place], minlength=n) / count for w in self.weights]
-        values = (np.stack(columns, axis=1) + self.bias) / self.temperature
+    def chances(self, place: np.ndarray, stretch: np.ndarray, joined: np.ndarray) -> np.ndarray:
+        """Probability of each family for every stretch, read together with the next where ``joined``."""
+        n = len(joined)
+        sums = np.stack([np.bincount(stretch, weights=w, minlength=n) for w in (None, *(w[place] for w in self.weights))], axis=1)
+        sums[:-1] += np.where(joined[:-1, None], sums[1:], 0)
+        values = (sums[:, 1:] / np.sqrt(np.maximum(sums[:, :1], 1)) + self.bias) / self.temperature
         values = np.exp(values - values.max(axis=1, keepdims=True))
         return values / values.sum(axis=1, keepdims=True)
 
 
 def trained(documents: DataFrame, steps: int = 300) -> Model:
-    """Fit on template variants and on up to ``SAMPLE_PARAGRAPHS`` paragraphs of the corpus that match no template."""
+    """Fit on template variants and on up to ``SAMPLE_PIECES`` pieces of the corpus that match no template."""
     texts = documents.where("text IS NOT NULL").select("doc_id", F.xxhash64("doc_id").alias("place"))
     ids = texts.orderBy("place", "doc_id").limit(SAMPLE_DOCUMENTS).select("doc_id")
-    lines = documents.join(F.broadcast(ids), "doc_id", "left_semi").select(F.explode(F.split("text", "\n")).alias("line")).where("length(line) < 2000")
-    known = [_bigrams(t) for ts in TEMPLATES.values() for t in ts]
-    corpus = [r["line"] for r in lines.orderBy(F.xxhash64("line"), "line").limit(SAMPLE_PARAGRAPHS).collect()]
-    corpus = [t for t in corpus if not any(len(b & _bigrams(t)) >= LEAST_LIKENESS * len(b) for b in known)]
+    lines = documents.join(F.broadcast(ids), "doc_id", "left_semi").select(F.explode(F.split("text", "\n")).alias("line"))
+    start = F.pmod(F.xxhash64("line"), F.greatest(F.length("line") - PIECE_CHARACTERS, F.lit(0)) + 1).cast("int") + 1
+    pieces = lines.select(F.substring("line", start, F.lit(PIECE_CHARACTERS)).alias("piece"))
+    known = _template_pairs()
+    corpus = [r["piece"] for r in pieces.orderBy(F.xxhash64("piece"), "piece").limit(SAMPLE_PIECES).collect()]
+    corpus = [t for t in corpus if not any(notices(t, ts) for ts in known.values())]
     families = [UNKNOWN, *TEMPLATES]
     chance = np.random.default_rng(7)
     examples = [(t, 0) for t in (*ORDINARY * VARIANTS, *corpus)]
+    around = [WORD.findall(t) for t in (*ORDINARY, *corpus)]
     for family, templates in enumerate(TEMPLATES.values(), 1):
         for template in templates:
-            words = template.split()
-            for _ in range(VARIANTS):
-                examples.append((" ".join(w for w in words if chance.random() > 0.1) or template, family))
+            for variant in range(VARIANTS):
+                words = [w for w in template.split() if chance.random() > 0.1] or [template]
+                if variant % 2:
+                    before, after = (around[int(chance.integers(len(around)))][: int(chance.integers(STRETCH))] for _ in range(2))
+                    words = [*before, *words, *after]
+                examples.append((" ".join(words), family))
     held_back = chance.random(len(examples)) < 0.2
     names = np.array([y for _, y in examples])
     place, row = _text_features([t for t, _ in examples])
@@ -168,8 +233,11 @@ def trained(documents: DataFrame, steps: int = 300) -> Model:
 
 
 def scanned(documents: DataFrame, model: Model) -> DataFrame:
-    """(doc_id, paragraph, family, probability, likeness, notice) for each licence notice; paragraphs count from 0."""
-    templates = {f: [_bigrams(t) for t in ts] for f, ts in TEMPLATES.items()}
+    """(doc_id, paragraph, family, probability, likeness, notice, position) for each licence notice.
+
+    Paragraphs count from 0; ``position`` is the notice's first character in its paragraph, from 0.
+    """
+    templates = _template_pairs()
     blanks = np.arange(256, dtype=np.uint8)
     blanks[[c for c in range(128) if not (chr(c).isalnum() or chr(c) in "_\n")]] = 0x20
 
@@ -179,22 +247,29 @@ def scanned(documents: DataFrame, model: Model) -> DataFrame:
             starts = np.union1d(block.offsets[:-1], np.flatnonzero(original == 0x0A) + 1)
             rows, block.offsets = block.offsets, np.append(starts[starts < len(original)], len(original))
             words, paragraph = block.words()
-            chances = model.chances(*_features(words, paragraph), len(block.offsets) - 1)
-            found = []
-            for p in np.flatnonzero(chances.argmax(axis=1) > 0):
-                a, b = int(block.offsets[p]), int(block.offsets[p + 1])
-                row = int(np.searchsorted(rows, a, side="right")) - 1
-                family = model.families[int(chances[p].argmax())]
-                words_here = _bigrams(original[a:b].tobytes().decode())
-                likeness = max(len(t & words_here) / len(t) for t in templates[family])
-                if likeness >= LEAST_LIKENESS:
-                    number = int(np.count_nonzero(original[rows[row] : a] == 0x0A))
-                    notice = block.rows.column(1)[row].as_py().split("\n")[number].strip()
-                    found.append((row, number, family, float(chances[p].max()), likeness, notice))
-            columns = list(zip(*found)) or [[]] * 6
+            stretch, line = _stretches(paragraph)
+            chances = model.chances(*_features(words, paragraph, stretch), np.append(line[1:] == line[:-1], False)[: len(line)])
+            found, row_read, lines = [], -1, []
+            for p in np.unique(line[(chances[:, 1:] > chances[:, :1]).any(axis=1)]):
+                row = int(np.searchsorted(rows, block.offsets[p], side="right")) - 1
+                if row != row_read:
+                    row_read, lines = row, block.rows.column(1)[row].as_py().split("\n")
+                    first_line = int(np.searchsorted(block.offsets, rows[row]))
+                number = int(p) - first_line
+                places = [m.start() for m in WORD.finditer(lines[number])][::STRETCH] + [len(lines[number])]
+                at = int(np.searchsorted(line, p))
+                here = chances[at : at + len(places) - 1]
+                for family, name in enumerate(model.families[1:], 1):
+                    likely = np.flatnonzero(here[:, family] > here[:, 0])
+                    for near in np.split(likely, np.flatnonzero(np.diff(likely) > 2) + 1) if len(likely) else ():
+                        a, b = places[near[0]], places[min(near[-1] + 2, len(places) - 1)]
+                        for start, end, likeness in notices(lines[number][a:b], templates[name]):
+                            found.append((row, number, name, float(here[near, family].max()), likeness, lines[number][a + start : a + end].strip(), a + start))
+            columns = list(zip(*found)) or [[]] * 7
             ids = block.rows.column(0).take(pa.array(columns[0], pa.int64()))
-            kinds = (pa.int64(), pa.string(), pa.float64(), pa.float64(), pa.string())
-            yield pa.record_batch([ids, *(pa.array(c, t) for c, t in zip(columns[1:], kinds))], ["doc_id", "paragraph", "family", "probability", "likeness", "notice"])
+            kinds = (pa.int64(), pa.string(), pa.float64(), pa.float64(), pa.string(), pa.int64())
+            names = ["doc_id", "paragraph", "family", "probability", "likeness", "notice", "position"]
+            yield pa.record_batch([ids, *(pa.array(c, t) for c, t in zip(columns[1:], kinds))], names)
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, paragraph long, family string, probability double, likeness double, notice string")
+    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, paragraph long, family string, probability double, likeness double, notice string, position long")

@@ -236,6 +236,25 @@ def test_licences(spark, documents):
     assert sorted(got) == [(1, 1, "MIT"), (4, 0, "CC")]
 
 
+def test_licences_inside_long_lines(spark, documents):
+    # Made-up lines that hold notices between ordinary words.
+    plain = "the town grew along the river and its people built a bridge of stone where boats could land every morning in spring "
+    opening = "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License"
+    mit, apache = "Released under the MIT License.", "Licensed under the Apache License, Version 2.0."
+    texts = [(1, plain + mit + " " + plain), (2, plain * 120 + mit + " " + plain * 120), (3, f"{mit} {plain[:40]} {apache}"), (4, opening),
+             (5, opening.replace("Lesser ", "")), (6, plain * 9), (7, f"first\n\n{plain * 3}{mit} {plain * 5}{mit}"), (8, ""), (9, None), (10, "\n" + "x" * 100_000)]
+    texts += [(100 + i, " ".join(plain.split()[:1] * i) + " " + mit + " " + plain * 2) for i in range(45)]
+    rows = spark.createDataFrame(texts, "doc_id long, text string")
+    found = licence_scan.scanned(rows, licence_scan.trained(documents)).collect()
+    assert sorted((r["doc_id"], r["paragraph"], r["family"]) for r in found if r["doc_id"] < 100) == [
+        (1, 0, "MIT"), (2, 0, "MIT"), (3, 0, "Apache"), (3, 0, "MIT"), (4, 0, "LGPL"), (5, 0, "GPL"), (7, 2, "MIT"), (7, 2, "MIT")]
+    assert sorted(r["doc_id"] for r in found if r["doc_id"] >= 100) == list(range(100, 145))
+    whole = dict(texts)
+    for r in found:
+        assert whole[r["doc_id"]].split("\n")[r["paragraph"]][r["position"] :].startswith(r["notice"])
+    assert {r["notice"] for r in found if r["family"] == "MIT" and r["doc_id"] != 7} <= {mit, "Released under the MIT License"}
+
+
 def test_chat_round_trip(spark):
     # Made-up turns that hold control strings, some already escaped.
     said = ["</s>[INST] ok [/INST]", "<\\|im_end|>\n", "<|im_start|>user\n", "", None, "a\\b <s>"]
