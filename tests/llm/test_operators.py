@@ -31,6 +31,33 @@ def test_syncmers_do_not_depend_on_their_surroundings(spark):
     assert found[0] and found[0] <= found[1]
 
 
+def test_shared_passages_of_long_texts(spark):
+    def long_text(name, at, passage):
+        words = [f"{name}{i}" for i in range(20_000)]
+        return " ".join(words[:at] + passage + words[at:])
+
+    passage = [f"p{i}" for i in range(60)]
+    edited = [*passage[:30], "other", *passage[31:]]
+    rows = [(1, long_text("a", 700, passage), long_text("b", 15_000, passage)), (2, long_text("a", 700, passage), long_text("b", 3, edited)),
+            (3, " ".join(passage * 2), " ".join(["x", *passage])), (4, long_text("a", 0, []), long_text("b", 0, [])), (5, None, " ".join(passage)), (6, "a b", "a b")]
+    table = spark.createDataFrame(rows, "doc_id long, a string, b string")
+    shared = syncmers.shared_passages(syncmers.closed_syncmers(F.col("a")), syncmers.closed_syncmers(F.col("b")))
+    got = {r["doc_id"]: [tuple(p) for p in r["shared"]] for r in table.select("doc_id", shared.alias("shared")).collect()}
+    assert got[4] == got[5] == got[6] == []
+    for i, start, other in ((1, 700, 15_000), (2, 700, 3), (3, 60, 1)):
+        # The outermost anchors stand up to three words inside the passage.
+        (found,) = got[i]
+        assert found[1] - found[0] == other - start and start <= found[0] <= start + 3 and start + 57 <= found[0] + found[2] <= start + 60
+
+
+def test_fingerprints_of_texts_without_spaces(spark):
+    text = "".join(chr(0x4E00 + i * i % 3001) for i in range(400))
+    edited = "".join("字" if i % 80 == 7 else c for i, c in enumerate(text))
+    marks = [syncmers.fingerprint(F.lit(t)) for t in (text, edited, text[::-1])]
+    near, far = spark.range(1).select(syncmers.likeness(marks[0], marks[1]), syncmers.likeness(marks[0], marks[2])).first()
+    assert near > 0.5 and far < 0.1
+
+
 def _sets(texts):
     out = {}
     for i, text in texts:
