@@ -18,6 +18,7 @@ from searchboard.operators import hours, topics
 from searchboard.plans import backfill, dashboard, jobs, tables
 from searchboard.plans.batch import LEADERBOARD_SIZE
 from searchboard.session import run_folder
+from searchboard.sinks import external
 from searchboard.sinks import tables as sinks
 from searchboard.sources.feeds import SOURCE_RECORD_KEY, only_feeds
 from searchboard.streaming import offsets, running
@@ -401,6 +402,18 @@ def topic_set_grown_twice(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.read_table(spark, target, sinks.TOPIC_SET_SCHEMA).select("topic")
 
 
+def topic_set_pushed(spark: SparkSession, folder: str) -> DataFrame:
+    """A set outside Spark that held the seen topics, after every topic in the records was added through its client."""
+    target = run_folder(spark, "pushed-topics")
+
+    def connect() -> external.SetClient:
+        return external.FolderSet(target)
+
+    external.add_members(tables.seen_topics(spark, folder), connect)
+    external.add_members(topics.distinct_topics(tables.record_lines(spark, folder)), connect)
+    return sinks.read_table(spark, target, "topic string").distinct()
+
+
 def hour_snapshots_appended_twice(spark: SparkSession, folder: str) -> DataFrame:
     """First-generation hour snapshots after each day-long batch, each batch written twice.
 

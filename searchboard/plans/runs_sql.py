@@ -96,6 +96,8 @@ TOPIC_SET_GROWN_TWICE_SQL = _ALL + """
 SELECT topic FROM seen_topics UNION SELECT topic FROM lines WHERE topic IS NOT NULL
 """
 
+TOPIC_SET_PUSHED_SQL = TOPIC_SET_GROWN_TWICE_SQL
+
 SUBSCRIBED_FEED_RECORDS_SQL = """
 SELECT feed, part_idx, msg_offset, any_value(msg_ts) AS msg_ts, any_value(msg_key) AS msg_key,
     any_value(value) AS value

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 from itertools import batched
 from typing import Protocol
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, Row
 
 MEMBERS_AT_ONCE = 1000
@@ -19,6 +23,27 @@ class SetClient(Protocol):
     def close(self) -> None: ...
 
 
+class FolderSet:
+    """A set kept as Parquet files in a shared folder, for programs that read such files without Spark.
+
+    Every call adds one file, which appears under its name only when it is
+    whole. Members added twice are in two files, so readers take distinct ones.
+    """
+
+    def __init__(self, folder: str) -> None:
+        self.files, self.folder = fs.FileSystem.from_uri(folder)
+
+    def add(self, members: list[str]) -> None:
+        self.files.create_dir(self.folder)
+        name = f"{uuid.uuid4().hex}.parquet"
+        # Spark's readers leave out files whose names begin with an underscore.
+        pq.write_table(pa.table({"topic": pa.array(members, pa.string())}), f"{self.folder}/_{name}", filesystem=self.files)
+        self.files.move(f"{self.folder}/_{name}", f"{self.folder}/{name}")
+
+    def close(self) -> None:
+        """Nothing stays open between calls."""
+
+
 def add_members(topics: DataFrame, connect: Callable[[], SetClient]) -> None:
     """Add each distinct non-null ``topic`` to the set that ``connect`` opens.
 

@@ -6,9 +6,9 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from compare import spark_rows
+from compare import diff, duckdb_over, duckdb_rows, spark_rows
 from searchboard.operators import quality
-from searchboard.plans import batch, jobs, runs, tables
+from searchboard.plans import batch, jobs, runs, runs_sql, tables
 from searchboard.sinks import external
 from searchboard.sinks import tables as sinks
 from searchboard.sources.feeds import only_feeds
@@ -80,3 +80,10 @@ def test_external_set_is_whole_after_a_failed_write(spark, tmp_path):
     with sqlite3.connect(path) as db:
         assert sorted(db.execute("SELECT topic FROM members").fetchall()) == [("",), ("[A]",), ("[a]",), ("[b]",)]
     external.add_members(topics.limit(0), lambda: 1 / 0)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_folder"])
+def test_pushed_topic_set_equals_sql(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    got, want = spark_rows(runs.topic_set_pushed(spark, path)), duckdb_rows(duckdb_over(path), runs_sql.TOPIC_SET_PUSHED_SQL)
+    assert got == want, diff(got, want)
