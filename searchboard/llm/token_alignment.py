@@ -47,6 +47,11 @@ FAN = 8
 UNIT_PIECES = 300_000
 UNIT_BYTES = 16 << 20
 DOCUMENTS_AT_ONCE = 256
+#: A unit is stored in rows of at most so many bytes or pairs, since Spark holds several copies of a row and many rows at a time.
+ROW_BYTES = 1 << 16
+ROW_PAIRS = 1 << 12
+#: Rows written or read at once.
+ROWS_AT_ONCE = 128
 #: Pieces are tokenized in strings of about this many characters.
 ENCODED_CHARS = 4000
 _CUT = re.compile(r"(?<=\S) (?=\S)")
@@ -259,17 +264,14 @@ def fragment(text: str, low: int, high: int, known: Tokenizers) -> Fragment:
     return out
 
 
-_UNIT = pa.schema(
-    [("unit", pa.int64())]
-    + [(name, pa.list_(pa.int64())) for name in ("doc_id", "n_a", "n_b", "n_groups")]
+#: The tables of a unit, kept as one record batch whose bytes are cut into rows.
+_TABLES = pa.schema(
+    [(name, pa.list_(pa.int64())) for name in ("doc_id", "n_a", "n_b", "n_groups")]
     + [("groups", pa.list_(pa.string()))]
     + [(name, pa.binary()) for name in ("words", "word_ends", "links", "times", "link_ends")]
-    + [(name, pa.list_(pa.int64())) for name in ("pairs", "held")]
-)
-_UNIT_DDL = (
-    "unit long, doc_id array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, groups array<string>, "
-    "words binary, word_ends binary, links binary, times binary, link_ends binary, pairs array<long>, held array<long>"
 )
+_UNIT = pa.schema([("unit", pa.int64()), ("at", pa.int32()), ("data", pa.binary()), ("pairs", pa.list_(pa.int64())), ("held", pa.list_(pa.int64()))])
+_UNIT_DDL = "unit long, at int, data binary, pairs array<long>, held array<long>"
 
 
 class Unit:
@@ -285,8 +287,8 @@ class Unit:
         self.groups.append(text)
         self.words.append(np.array(words, np.int32))
 
-    def batch(self, name: int, counts: np.ndarray, codes: np.ndarray, links: np.ndarray, link_ends: np.ndarray, times: np.ndarray | None = None) -> pa.RecordBatch:
-        """The unit as one row, from the tables of its pieces; ``times`` says how often each link counts, if not once."""
+    def rows(self, name: int, counts: np.ndarray, codes: np.ndarray, links: np.ndarray, link_ends: np.ndarray, times: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+        """The unit as rows of bounded size, from the tables of its pieces; ``times`` says how often each link counts, if not once."""
         sums, held = [], np.zeros(len(codes), np.int64)
         for at in range(0, len(self.words), DOCUMENTS_AT_ONCE):
             some = self.words[at : at + DOCUMENTS_AT_ONCE]
@@ -296,8 +298,15 @@ class Unit:
             owner, link = _spread(once & 0xFFFFFFFF, link_ends)
             held += np.bincount(distinct((once >> 32)[owner] * len(codes) + links[link]) % max(len(codes), 1), minlength=len(codes))
         packed = (np.concatenate(self.words), np.cumsum([len(w) for w in self.words]), links, [] if times is None else times, link_ends)
-        row = [name, self.ids, *np.concatenate(sums, axis=1), self.groups, *(np.asarray(x, "<i4").tobytes() for x in packed), codes, held]
-        return pa.record_batch([pa.array([x], f.type) for x, f in zip(row, _UNIT)], schema=_UNIT)
+        tables = [self.ids, *np.concatenate(sums, axis=1), self.groups, *(np.asarray(x, "<i4").tobytes() for x in packed)]
+        stream = pa.BufferOutputStream()
+        with pa.ipc.new_stream(stream, _TABLES) as writer:
+            writer.write_batch(pa.record_batch([pa.array([x], f.type) for x, f in zip(tables, _TABLES)], schema=_TABLES))
+        data = stream.getvalue()
+        for at in range(max(-(-data.size // ROW_BYTES), -(-len(codes) // ROW_PAIRS))):
+            some = slice(at * ROW_PAIRS, (at + 1) * ROW_PAIRS)
+            row = [name, at, data[at * ROW_BYTES : (at + 1) * ROW_BYTES].to_pybytes(), codes[some], held[some]]
+            yield pa.record_batch([pa.array([x], f.type) for x, f in zip(row, _UNIT)], schema=_UNIT)
 
 
 def _units(a_path: str, b_path: str, as_text: bool):
@@ -317,11 +326,11 @@ def _units(a_path: str, b_path: str, as_text: bool):
                     unit.add(doc_id, words, b"".join([pieces.groups[w] for w in words]))
                 size += rows.column("text").nbytes
                 if size > UNIT_BYTES or len(pieces.groups) > UNIT_PIECES:
-                    yield unit.batch(name, *pieces.tables())
+                    yield from unit.rows(name, *pieces.tables())
                     unit, pieces, size, name = Unit(as_text), Pieces(known), 0, name + 1
                     pieces.learn([""])
         if unit.ids:
-            yield unit.batch(name, *pieces.tables())
+            yield from unit.rows(name, *pieces.tables())
 
     return run
 
@@ -381,7 +390,7 @@ def _long_texts(documents: DataFrame, a_path: str, b_path: str, as_text: bool) -
                 closed = whole.closed if whole.kept else Aligned()
                 unit.add(r["doc_id"], [0], closed.groups)
                 n = len(closed.pairs)
-                yield unit.batch(r["row"] | 1 << 62, closed.counts[None], closed.pairs, np.arange(n), np.array([n]), closed.times)
+                yield from unit.rows(r["row"] | 1 << 62, closed.counts[None], closed.pairs, np.arange(n), np.array([n]), closed.times)
 
     parts = documents.mapInArrow(_ranges, "row long, at long, doc_id long, text string, low long, high long").repartition("row", "at")
     fragments = kept(parts.mapInArrow(cut, _FRAGMENT_DDL))
@@ -394,10 +403,12 @@ def _long_texts(documents: DataFrame, a_path: str, b_path: str, as_text: bool) -
 
 def _counted(unit: pa.Table, pairs: pa.Table) -> pa.Table:
     """Sums over the links of each document of a unit, given the counts of its pairs."""
-    row = {name: unit.column(name)[0] for name in unit.column_names}
+    unit = unit.sort_by("at")
+    tables = pa.ipc.open_stream(b"".join(unit.column("data").to_pylist())).read_all()
+    row = {name: tables.column(name)[0] for name in tables.column_names}
     words, word_ends, links, times, link_ends = (np.frombuffer(row[n].as_py(), "<i4") for n in ("words", "word_ends", "links", "times", "link_ends"))
     times = times if len(times) else np.ones(len(links), np.int64)
-    codes = row["pairs"].values.to_numpy()
+    codes = np.concatenate([part.flatten().to_numpy() for part in unit.column("pairs").chunks])
     # Pairs come in any order; each of the unit's is there once.
     order = np.argsort(pairs.column("pair").to_numpy())[np.argsort(np.argsort(codes))]
 
@@ -426,7 +437,7 @@ def aligned_documents(documents: DataFrame, a_path: str, b_path: str, as_text: b
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     is_long = F.coalesce(F.octet_length("text") > CHUNK_BYTES, F.lit(False))
     units = texts.where(~is_long).mapInArrow(_units(a_path, b_path, as_text), _UNIT_DDL)
-    units.unionByName(_long_texts(texts.where(is_long), a_path, b_path, as_text)).write.parquet(f"{folder}/units")
+    units.unionByName(_long_texts(texts.where(is_long), a_path, b_path, as_text)).write.option("parquet.block.row.count.limit", ROWS_AT_ONCE).parquet(f"{folder}/units")
     units = spark.read.schema(_UNIT_DDL).parquet(f"{folder}/units")
     held = units.select("unit", F.explode(F.arrays_zip("pairs", "held")).alias("p")).select("unit", F.col("p.pairs").alias("pair"), F.col("p.held").alias("held"))
     held.groupBy("pair").agg(F.sum("held").alias("n")).withColumn("a", F.shiftright("pair", _CODE_BITS)).write.parquet(f"{folder}/pairs")

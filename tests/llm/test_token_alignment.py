@@ -3,6 +3,7 @@
 import os
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from searchboard.llm import queries, token_alignment
@@ -62,6 +63,23 @@ def test_fragments_join_in_any_order():
     assert left.closed.groups == right.closed.groups and left.next_a == right.next_a and any(f.open_a or f.next_a for f in (b, c))
 
 
+def test_units_are_stored_in_small_rows(spark, monkeypatch):
+    """Large rows would fill the memory of executors, which hold many rows at a time."""
+    known = token_alignment.tokenizers(*FILES)
+    unit, pieces = token_alignment.Unit(False), token_alignment.Pieces(known)
+    pieces.learn(f"boats{i}" for i in range(300))
+    for i in range(300):
+        unit.add(i, [i, i // 2], b"")
+    whole = pa.Table.from_batches(unit.rows(0, *pieces.tables()))
+    monkeypatch.setattr(token_alignment, "ROW_BYTES", 1000)
+    monkeypatch.setattr(token_alignment, "ROW_PAIRS", 10)
+    rows = list(unit.rows(0, *pieces.tables()))
+    assert max(row.nbytes for row in rows) < 1500 and len(whole) == 1
+    codes = whole.column("pairs")[0].values
+    answers = pa.table({"pair": codes, "n": whole.column("held")[0].values, "best": pa.array([True] * len(codes))})
+    assert token_alignment._counted(pa.Table.from_batches(rows[::-1]), answers) == token_alignment._counted(whole, answers)
+
+
 def test_query_digests_every_document(spark, sf0001):
     got = queries.aligned_tokenizers(spark, sf0001)
     assert got.count() == spark.read.parquet(f"{sf0001}/documents.parquet").count()
