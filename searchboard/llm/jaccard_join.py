@@ -291,8 +291,9 @@ def without_near_duplicates(documents: DataFrame) -> DataFrame:
     classes = near_duplicate_classes(documents.select(row_key().alias("doc_id"), "text"))
     ids = classes.groupBy("doc_id").agg(F.count("*").alias("times"), F.max(F.col("doc_id") == F.col("component_id")).alias("first"))
     first = kept(ids.where("first").select(F.col("doc_id").alias("key"), "times"))
-    rows = documents.select(F.struct("*").alias("row"), row_key().alias("key"), F.xxhash64("text").alias("mark"))
+    # Both joins read the same columns of the documents, so that Spark shuffles the texts for them once.
+    rows = documents.select(F.struct("*").alias("row"), row_key().alias("key"))
     once = rows.join(first.where("times = 1"), "key", "left_semi").select("row.*")
-    # Only repeated ids send their texts through a shuffle, one row from each task.
-    repeated = rows.join(first.where("times > 1"), "key", "left_semi").groupBy("key", "mark").agg(F.min("row").alias("row"))
+    # Only repeated ids send their texts through another shuffle, one row from each task.
+    repeated = rows.join(first.where("times > 1"), "key", "left_semi").groupBy("key", F.xxhash64("row.text")).agg(F.min("row").alias("row"))
     return once.unionByName(repeated.select("row.*"))

@@ -227,6 +227,21 @@ def test_mix_meets_targets(documents):
     assert mix.columns == documents.columns and mix.where("text IS NULL").isEmpty()
 
 
+def test_texts_are_shuffled_once_to_keep_one_of_each(spark):
+    texts = [(1, "a b c d e f"), (1, "a b c d e f"), (2, "a b c d e f"), (3, "g h i j k l")]
+    kept = jaccard_join.without_near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"))
+    changed = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        assert "ReusedExchange" in kept._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r["doc_id"] for r in kept.collect()) == [1, 3]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_mix_of_repeated_ids_does_not_depend_on_row_order(spark):
     rows = [(i % 3, "s", "w " * (i + 1)) for i in range(12)] + [(None, "s", "w"), (None, "s", "w w w")]
     found = []
