@@ -24,6 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from searchboard.llm.components import kept
+
 WEIGHT_CYCLE = (3.0, 1.0, 2.0)
 BUDGET = 1.5
 MAX_REPEATS = 2
@@ -70,14 +72,18 @@ def source_plan(sized: DataFrame, budget: float = BUDGET, max_repeats: int = MAX
 
 
 def _before(sized: DataFrame) -> DataFrame:
-    """Adds ``before``: words of the same source that stand before the document in its fixed order."""
+    """Adds ``before``: words of the same source that stand before the document in its fixed order.
+
+    ``bucket`` and ``nth`` tell the rows of a source apart.
+    """
     placed = sized.withColumn("place", F.xxhash64("doc_id", F.lit(17))).withColumn("bucket", F.pmod("place", F.lit(BUCKETS)))
     by_bucket = placed.groupBy("source", "bucket").agg(F.sum("size").alias("words"))
     ahead = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = by_bucket.select(F.col("source").alias("s"), F.col("bucket").alias("b"), F.coalesce(F.sum("words").over(ahead), F.lit(0)).alias("start"))
-    inside = Window.partitionBy("source", "bucket").orderBy("place", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    order = Window.partitionBy("source", "bucket").orderBy("place", "doc_id", "size")
+    inside = order.rowsBetween(Window.unboundedPreceding, -1)
     return (
-        placed.withColumn("within", F.coalesce(F.sum("size").over(inside), F.lit(0)))
+        placed.withColumns({"within": F.coalesce(F.sum("size").over(inside), F.lit(0)), "nth": F.row_number().over(order)})
         .join(starts, F.col("source").eqNullSafe(F.col("s")) & (F.col("bucket") == F.col("b")))
         .withColumn("before", F.col("start") + F.col("within"))
     )
@@ -94,10 +100,11 @@ def training_time(share: Column, slope: Column) -> Column:
 
 
 def scheduled(documents: DataFrame, budget: float = BUDGET, max_repeats: int = MAX_REPEATS) -> DataFrame:
-    """(doc_id, source, size, source_size, target, times, row), one for each row of ``documents``.
+    """(doc_id, source, size, source_size, target, times, bucket, nth, row), one for each row of ``documents``.
 
-    ``times`` are the training times of the passes that take the document and
-    ``row`` holds its columns; Spark drops them from the plan when unused.
+    ``times`` are the training times of the passes that take the document,
+    source, ``bucket`` and ``nth`` identify it and ``row`` holds its columns;
+    Spark drops them from the plan when unused.
     """
     sized = documents.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.struct("*").alias("row"))
     plan = source_plan(sized, budget, max_repeats).withColumnRenamed("source", "s2")
@@ -108,10 +115,33 @@ def scheduled(documents: DataFrame, budget: float = BUDGET, max_repeats: int = M
         return F.when((F.col("size") > 0) & (middle < F.col("target")), training_time(middle / F.col("target"), F.col("slope")))
 
     times = F.filter(F.transform(F.sequence(F.lit(0), F.lit(max_repeats - 1)), pass_time), lambda t: t.isNotNull())
-    return rows.select("doc_id", "source", "size", "source_size", "target", times.alias("times"), "row")
+    return rows.select("doc_id", "source", "size", "source_size", "target", times.alias("times"), "bucket", "nth", "row")
 
 
 def mixed_documents(documents: DataFrame, budget: float = BUDGET, max_repeats: int = MAX_REPEATS) -> DataFrame:
     """The training mix: each document once per pass that takes it, range-sorted by training time, with its own columns."""
     taken = scheduled(documents, budget, max_repeats).select("row", "doc_id", F.explode("times").alias("training_time"))
     return taken.orderBy("training_time", "doc_id").select("row.*")
+
+
+def mix_places(documents: DataFrame, budget: float = BUDGET, max_repeats: int = MAX_REPEATS) -> DataFrame:
+    """(doc_id, source, size, source_size, target, taken, times, places), one for each row of ``documents``.
+
+    The mix is put in training order and numbered from 0, as ``mixed_documents``
+    writes it. ``places`` are the document's numbers there and ``taken`` the words
+    that it gives at these places. Numbers are counted within short spans of
+    training time, so no task holds the whole mix.
+    """
+    document = ["doc_id", "source", "size", "source_size", "target", "bucket", "nth"]
+    passes = kept(scheduled(documents, budget, max_repeats).select(*document, F.explode_outer("times").alias("time")))
+    span = F.floor(F.col("time") * BUCKETS)
+    mix = passes.where("time IS NOT NULL").withColumn("span", span)
+    ahead = Window.orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    starts = mix.groupBy("span").count().select("span", F.coalesce(F.sum("count").over(ahead), F.lit(0)).alias("start"))
+    order = Window.partitionBy("span").orderBy("time", "doc_id", "source", "bucket", "nth")
+    numbered = mix.withColumn("number", F.row_number().over(order)).join(F.broadcast(starts), "span")
+    found = numbered.groupBy(*document).agg(
+        F.sum("size").alias("taken"), F.sort_array(F.collect_list("time")).alias("times"), F.sort_array(F.collect_list(F.col("start") + F.col("number") - 1)).alias("places"))
+    left_out = passes.where("time IS NULL").select(
+        *document, F.lit(0).cast("long").alias("taken"), F.array().cast("array<double>").alias("times"), F.array().cast("array<long>").alias("places"))
+    return found.unionByName(left_out).drop("bucket", "nth")

@@ -18,9 +18,8 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """What a training mix takes of each document, to check it against the sources' targets."""
-    mix = curriculum.scheduled(_table(spark, folder, "documents"))
-    return mix.select("doc_id", "size", "source_size", "target", (F.size("times") * F.col("size")).alias("taken"), "times")
+    """What a training mix takes of each document and where it stands in training order, to check it against the sources' targets and schedules."""
+    return curriculum.mix_places(_table(spark, folder, "documents")).select("doc_id", "size", "source_size", "target", "taken", "times", "places")
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -242,6 +242,17 @@ def test_texts_are_shuffled_once_to_keep_one_of_each(spark):
             spark.conf.set(name, value)
 
 
+def test_query_puts_the_mix_in_training_order(spark, tmp_path):
+    rows = [(i, f"s{i % 3}" if i % 4 else None, "w " * (i % 6)) for i in range(60)]
+    documents = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.mixed_sources(spark, str(tmp_path)).collect()
+    placed = {place: r["doc_id"] for r in found for place in r["places"]}
+    order = [r["doc_id"] for r in curriculum.mixed_documents(documents).collect()]
+    assert len(found) == len(rows) and [placed[i] for i in range(len(placed))] == order
+    assert all(r["taken"] == r["size"] * order.count(r["doc_id"]) for r in found)
+
+
 def test_mix_of_repeated_ids_does_not_depend_on_row_order(spark):
     rows = [(i % 3, "s", "w " * (i + 1)) for i in range(12)] + [(None, "s", "w"), (None, "s", "w w w")]
     found = []
