@@ -73,7 +73,7 @@ def field(line: Column | str, position: int) -> Column:
 
 def topic_key(line: Column | str = "line") -> Column:
     """Third field verbatim when there are at least three fields, else NULL."""
-    return F.when(field_count(line) >= MIN_TOPIC_FIELDS, field(line, 3))
+    return field(line, MIN_TOPIC_FIELDS)
 
 
 def hour_key_v1(line: Column | str = "line") -> Column:
