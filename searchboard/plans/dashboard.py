@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from searchboard.functions import lines as L
 from searchboard.operators import quality
 from searchboard.plans import jobs
+from searchboard.session import state_on_disk
 from searchboard.sinks import tables as sinks
 from searchboard.streaming import running
 
@@ -79,7 +80,8 @@ def start_dashboard(spark: SparkSession, records: DataFrame, board: Dashboard, t
         sinks.append_snapshot(rejected, board.quarantine, batch_id)
 
     query = running_totals(records).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    return [query.foreachBatch(jobs.each_batch(publish)).trigger(**trigger).start()]
+    with state_on_disk(spark):
+        return [query.foreachBatch(jobs.each_batch(publish)).trigger(**trigger).start()]
 
 
 def run_dashboard(

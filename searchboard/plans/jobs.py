@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from searchboard.functions.lines import decode_value, event_time, hour_key_v1, hour_key_v2, hour_weight_v2
 from searchboard.operators import quality, topics
+from searchboard.session import state_on_disk
 from searchboard.sinks import tables as sinks
 from searchboard.sources.feeds import only_feeds, read_feed_stream, read_kafka_stream, utc_day
 from searchboard.streaming import running
@@ -67,14 +68,15 @@ def quarantine_query(
     """
     lines = records.select("rec_id", decode_value("value").alias("line"))
     rejected = quality.quarantine_for(lines, job, once_per=None, keys=("rec_id",)).dropDuplicates(["rec_id"])
-    return (
-        rejected.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", path)
-        .option("checkpointLocation", f"{checkpoint}/quarantine")
-        .trigger(**trigger)
-        .start()
-    )
+    with state_on_disk(records.sparkSession):
+        return (
+            rejected.writeStream.format("parquet")
+            .outputMode("append")
+            .option("path", path)
+            .option("checkpointLocation", f"{checkpoint}/quarantine")
+            .trigger(**trigger)
+            .start()
+        )
 
 
 def merge_leaderboard(changed: DataFrame, previous: DataFrame, n: int) -> DataFrame:
@@ -159,13 +161,14 @@ def start_top_topics_job(
     totals = running.running_topic_totals(running.topics_once(records), with_first_seen=True)
     publish = topic_publisher(spark, job, lambda batch_id: totals_before(spark, f"{job.checkpoint}/totals", batch_id))
 
-    main = (
-        totals.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{job.checkpoint}/totals")
-        .foreachBatch(each_batch(publish))
-        .trigger(**trigger)
-        .start()
-    )
+    with state_on_disk(spark):
+        main = (
+            totals.writeStream.outputMode("update")
+            .option("checkpointLocation", f"{job.checkpoint}/totals")
+            .foreachBatch(each_batch(publish))
+            .trigger(**trigger)
+            .start()
+        )
     return [main, quarantine_query(records, "topics", job.quarantine, job.checkpoint, trigger)]
 
 
@@ -209,13 +212,14 @@ def start_hour_append_job(
         finally:
             snapshot.unpersist()
 
-    main = (
-        totals.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{job.checkpoint}/totals")
-        .foreachBatch(each_batch(append))
-        .trigger(**trigger)
-        .start()
-    )
+    with state_on_disk(spark):
+        main = (
+            totals.writeStream.outputMode("update")
+            .option("checkpointLocation", f"{job.checkpoint}/totals")
+            .foreachBatch(each_batch(append))
+            .trigger(**trigger)
+            .start()
+        )
     return [main, quarantine_query(records, "hours_v1", job.quarantine, job.checkpoint, trigger)]
 
 
@@ -243,13 +247,14 @@ def start_hour_upsert_job(
     def upsert(changed: DataFrame, batch_id: int) -> None:
         sinks.upsert_hours(changed, job.hour_table)
 
-    main = (
-        totals.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{job.checkpoint}/totals")
-        .foreachBatch(each_batch(upsert))
-        .trigger(**trigger)
-        .start()
-    )
+    with state_on_disk(spark):
+        main = (
+            totals.writeStream.outputMode("update")
+            .option("checkpointLocation", f"{job.checkpoint}/totals")
+            .foreachBatch(each_batch(upsert))
+            .trigger(**trigger)
+            .start()
+        )
     return [main, quarantine_query(records, "hours_v2", job.quarantine, job.checkpoint, trigger)]
 
 
@@ -262,7 +267,8 @@ def start_archive_job(records: DataFrame, archive: str, checkpoint: str, trigger
     timed = running.once_per_record(records).withColumn("event_ts", event_time(decode_value("value"), "msg_ts"))
     dated = timed.withColumn("event_day", F.date_from_unix_date(utc_day("event_ts").cast("int")))
     query = dated.writeStream.format("parquet").partitionBy("event_day").option("checkpointLocation", checkpoint)
-    return [query.trigger(**trigger).start(archive)]
+    with state_on_disk(records.sparkSession):
+        return [query.trigger(**trigger).start(archive)]
 
 
 def await_all(queries: Iterable[StreamingQuery]) -> None:

@@ -17,7 +17,7 @@ from searchboard.functions import lines as L
 from searchboard.operators import hours, topics
 from searchboard.plans import backfill, dashboard, jobs, tables
 from searchboard.plans.batch import LEADERBOARD_SIZE
-from searchboard.session import run_folder
+from searchboard.session import run_folder, state_on_disk
 from searchboard.sinks import external
 from searchboard.sinks import tables as sinks
 from searchboard.sources.feeds import SOURCE_RECORD_KEY, only_feeds
@@ -40,13 +40,14 @@ def _changelog_query(
     changes: DataFrame, path: str, checkpoint: str, mode: str = "update"
 ) -> StreamingQuery:
     """Keep every batch's emitted rows in a changelog table, by batch id."""
-    return (
-        changes.writeStream.outputMode(mode)
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(jobs.each_batch(lambda df, batch_id: sinks.append_changes(df, path, batch_id)))
-        .trigger(**AVAILABLE_NOW)
-        .start()
-    )
+    with state_on_disk(changes.sparkSession):
+        return (
+            changes.writeStream.outputMode(mode)
+            .option("checkpointLocation", checkpoint)
+            .foreachBatch(jobs.each_batch(lambda df, batch_id: sinks.append_changes(df, path, batch_id)))
+            .trigger(**AVAILABLE_NOW)
+            .start()
+        )
 
 
 def _streamed_totals(spark: SparkSession, folder: str, name: str, totals_of, keys: list[str], keep=()) -> DataFrame:

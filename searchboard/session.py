@@ -11,10 +11,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+ROW_COUNT_CONF = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 
 
 def build_local_session(cores: int | str = "*", shuffle_partitions: int = 8) -> SparkSession:
@@ -29,12 +34,34 @@ def build_local_session(cores: int | str = "*", shuffle_partitions: int = 8) ->
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.streaming.stateStore.providerClass",
-                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        .config(STATE_STORE_CONF, DISK_STATE_STORE)
         .getOrCreate()
     )
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB, unless the session names a state store.
+
+    Spark's own default holds every remembered record id in the executors'
+    memory, which a long stream fills. A stream takes its settings when it
+    starts, and the session's are put back afterwards.
+    """
+    if spark.conf.get(STATE_STORE_CONF, None):
+        yield
+        return
+    spark.conf.set(STATE_STORE_CONF, DISK_STATE_STORE)
+    counted = spark.conf.get(ROW_COUNT_CONF, None)
+    # Counting the rows of the state costs a second lookup for each id.
+    spark.conf.set(ROW_COUNT_CONF, counted or "false")
+    try:
+        yield
+    finally:
+        spark.conf.unset(STATE_STORE_CONF)
+        if counted is None:
+            spark.conf.unset(ROW_COUNT_CONF)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session, set up if it is missing.
 

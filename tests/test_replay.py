@@ -1,10 +1,13 @@
-"""Replays read the stored records once."""
+"""Replays read the stored records once, and their jobs keep no record ids in memory."""
 
+import json
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 
 from searchboard.plans import jobs
+from searchboard.session import DISK_STATE_STORE, STATE_STORE_CONF
 from searchboard.sources.feeds import FEED_RECORD_SCHEMA
 from searchboard.streaming.replay import DayReplay
 
@@ -39,3 +42,19 @@ def test_days_are_split_in_one_pass(spark, records, tmp_path):
     replay.run([0, 1, 2], once)
     assert batches == [(0, [0, 1]), (1, []), (2, [2, 3])]
     assert read.value == 4
+
+
+def test_job_state_is_kept_on_disk(spark, records, tmp_path):
+    before = spark.conf.get(STATE_STORE_CONF)
+    spark.conf.unset(STATE_STORE_CONF)
+    try:
+        records.write.parquet(f"{tmp_path}/landing")
+        stream = spark.readStream.schema(FEED_RECORD_SCHEMA).parquet(f"{tmp_path}/landing")
+        job = jobs.HourUpsertJob(f"{tmp_path}/hours", f"{tmp_path}/quarantine", f"{tmp_path}/checkpoint")
+        jobs.await_all(jobs.start_hour_upsert_job(spark, stream, job, {"availableNow": True}))
+        assert spark.conf.get(STATE_STORE_CONF, None) is None
+    finally:
+        spark.conf.set(STATE_STORE_CONF, before)
+    for query in ("totals", "quarantine"):
+        settings = json.loads(Path(f"{tmp_path}/checkpoint/{query}/offsets/0").read_text().splitlines()[1])["conf"]
+        assert settings[STATE_STORE_CONF] == DISK_STATE_STORE
