@@ -100,8 +100,12 @@ def quarantine(
 def quarantine_for(
     lines: DataFrame, job: str, once_per: str | None = "rec_id", keys: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Rejected records of one job."""
-    return quarantine(lines, once_per, keys).where(F.col("job") == job)
+    """Rejected records of one job; only that job's rule is applied to the lines."""
+    line = F.col("line")
+    reason = rejection_reasons(line)[job]
+    keep = ([once_per] if once_per else []) + list(keys)
+    rows = derive_once(lines.where(reason.isNotNull()), once_per, *[F.col(k) for k in keys], line)
+    return rows.select(*keep, F.lit(job).alias("job"), reason.alias("reason"), "line")
 
 
 def fail_on_rejects(lines: DataFrame, job: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from searchboard.operators import quality
 from searchboard.plans import jobs
 from searchboard.session import DISK_STATE_STORE, STATE_STORE_CONF
 from searchboard.sources.feeds import FEED_RECORD_SCHEMA
@@ -58,3 +59,10 @@ def test_job_state_is_kept_on_disk(spark, records, tmp_path):
     for query in ("totals", "quarantine"):
         settings = json.loads(Path(f"{tmp_path}/checkpoint/{query}/offsets/0").read_text().splitlines()[1])["conf"]
         assert settings[STATE_STORE_CONF] == DISK_STATE_STORE
+
+
+def test_quarantine_of_a_job_applies_only_its_rule(spark):
+    lines = spark.createDataFrame([(1, "a"), (2, None), (3, "12:00\t1\tb")], "rec_id bigint, line string")
+    rejected = quality.quarantine_for(lines, "topics", once_per=None, keys=("rec_id",))
+    assert sorted(map(tuple, rejected.select("rec_id", "job", "reason").collect())) == [(1, "topics", "too_few_fields"), (2, "topics", "null_value")]
+    assert "no_colon" not in rejected._jdf.queryExecution().toString()
