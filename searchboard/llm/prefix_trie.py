@@ -1,16 +1,16 @@
 """The trie of all conversation prefixes: which openings conversations share, and what sharing their computation saves.
 
-The trie is peeled from its deepest level up. On each level the conversations
-that end there meet the nodes that are left of longer ones, equal sequences of
-turns become one node, and its last turn is stripped to find its parent on the
-level above. Counts, leaves and savings are summed on the way, so one pass over
-the levels finds all nodes and all their figures.
+Every node is a sum over the conversations that pass through it, so all nodes of all
+depths are found at once, and long conversations take no more steps than short ones.
+Figures of a whole subtree become such sums by giving each node one owner, the first
+conversation through it. An owner also owns all further nodes on its way, so one
+depth for each conversation says which nodes it has to count. A first pass over the
+nodes finds these depths, a second one sums the figures.
 
 Sequences are told apart by 128-bit hashes, one for each turn of a conversation,
-each over all turns up to there. Nodes carry those of their turns, so rows grow with
-the length of a conversation, but texts are read once and never shuffled. Every
-level is written to the shared checkpoint folder before the next begins. An opening
-that a third of all conversations share sends one row from each task.
+each over all turns up to there, so texts are read once and never shuffled. Equal conversations
+with neighbouring ids are kept as one row. These rows and the nodes are written to the shared
+checkpoint folder. An opening that a third of all conversations share sends one row from each task.
 
 A null role or text counts as empty, and a conversation without turns ends at the root.
 Conversations that are equal, or have the same id, each count. Without conversations there is no root.
@@ -29,24 +29,29 @@ from searchboard.session import run_folder
 
 #: Ids are joined to texts for ranges of so many ids, which are then hashed in order.
 IDS_AT_ONCE = 4096
+#: For each turn the hash of all turns up to it, and the bytes of their texts.
 _PATH = "array<struct<mark: binary, size: bigint>>"
-_COLUMNS = ("path", "mark", "conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256")
-_NODE = f"path {_PATH}, mark binary, conv_id long, n_convs long, n_children long, n_leaves long, saved_tokens long, ends_sha256 string"
+_ENDED = f"number long, mark binary, range long, path {_PATH}, conv_id long, n_convs long, ids string"
+_NODE = "mark binary, above binary, depth long, conv_id long, n_convs long, n_children long, n_leaves long, saved_tokens long, ends_sha256 string"
 
 
 def _marked_path(turns: Column) -> Column:
-    """For each turn the hash of all turns up to it and the bytes of its text."""
     def add(path: Column, turn: Column) -> Column:
         role, text = (F.coalesce(turn[name], F.lit("")) for name in ("role", "text"))
-        before = F.coalesce(F.get(path, F.size(path) - 1)["mark"], F.lit(b""))
+        last = F.get(path, F.size(path) - 1)
         said = F.concat(F.octet_length(role).cast("string"), F.lit(":"), role, text).cast("binary")
-        return F.array_append(path, F.struct(F.unhex(F.md5(F.concat(before, said))).alias("mark"), F.octet_length(text).cast("long").alias("size")))
+        mark = F.unhex(F.md5(F.concat(F.coalesce(last["mark"], F.lit(b"")), said)))
+        return F.array_append(path, F.struct(mark.alias("mark"), (_size(last) + F.octet_length(text)).alias("size")))
 
     return F.aggregate(F.coalesce(turns, F.array()), F.array().cast(_PATH), add)
 
 
-def _last_mark(path: Column) -> Column:
-    return F.coalesce(F.get(path, F.size(path) - 1)["mark"], F.lit(b""))
+def _mark(step: Column) -> Column:
+    return F.coalesce(step["mark"], F.lit(b""))
+
+
+def _size(step: Column) -> Column:
+    return F.coalesce(step["size"], F.lit(0).cast("long"))
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,13 +74,58 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _ended(conversations: DataFrame) -> DataFrame:
-    """One row for each distinct whole conversation, as a node that only its own members reach."""
-    rows = conversations.select("conv_id", _marked_path(F.col("turns")).alias("path")).withColumn("mark", _last_mark(F.col("path")))
-    whole = rows.groupBy("mark").agg(F.any_value("path").alias("path"), F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs"))
+    """Numbered rows of equal whole conversations, one for each range of ids."""
+    path = F.col("path")
+    rows = conversations.select("conv_id", _marked_path(F.col("turns")).alias("path")).withColumn("mark", _mark(F.get(path, F.size(path) - 1)))
     ids = F.array_join(F.transform(F.array_sort(F.collect_list("conv_id")), lambda i: i.cast("string")), ",")
-    ranges = rows.groupBy("mark", F.floor(F.col("conv_id") / IDS_AT_ONCE).alias("range")).agg(ids.alias("ids"))
-    digests = ranges.repartition("mark").sortWithinPartitions("mark", "range").select("mark", "ids").mapInArrow(_digests, "mark binary, ends_sha256 string")
-    return whole.join(digests, "mark").withColumns({c: F.lit(0).cast("long") for c in ("n_children", "n_leaves", "saved_tokens")})
+    ranges = rows.groupBy("mark", F.floor(F.col("conv_id") / IDS_AT_ONCE).alias("range")).agg(
+        F.any_value("path").alias("path"), F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs"), ids.alias("ids"))
+    return ranges.withColumn("number", F.monotonically_increasing_id())
+
+
+def _steps(rows: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` for each node on a conversation's way, from the root at depth 0, with the bytes said before the node's own turn."""
+    path = F.col("path")
+
+    def step(depth: Column) -> Column:
+        own, before = F.get(path, depth - 1), F.get(path, depth - 2)
+        above = F.when(depth > 0, _mark(before))
+        return F.struct(depth.cast("long").alias("depth"), _mark(own).alias("mark"), above.alias("above"), _size(before).alias("before"))
+
+    # The length is found first, since a path that is still needed later would be copied into each of its steps.
+    rows = rows.withColumn("length", F.size(path))
+    return rows.select(*columns, "length", F.inline(F.transform(F.sequence(F.lit(0), F.col("length")), step)))
+
+
+def _owners(ended: DataFrame) -> DataFrame:
+    """(number, first, leaf): the depth from which a conversation owns its nodes, and 1 if nothing follows its end.
+
+    Conversations that own no node have no row.
+    """
+    nodes = _steps(ended, "number").groupBy("mark").agg(
+        F.min("number").alias("number"), F.max("depth").alias("depth"), F.max("length").alias("longest"))
+    return nodes.groupBy("number").agg(F.min("depth").alias("first"), F.max((F.col("longest") == F.col("depth")).cast("long")).alias("leaf"))
+
+
+def _summed(ended: DataFrame) -> DataFrame:
+    """All nodes with their figures, and the marks of the nodes above them."""
+    path, depth, first = F.col("path"), F.col("depth"), F.col("first")
+    total = _size(F.get(path, F.size(path) - 1))
+    owned = F.when(first.isNull(), 0).otherwise(total - _size(F.get(path, (first - 2).cast("int"))))
+    rows = ended.join(_owners(ended), "number", "left").withColumns({"total": total, "owned": owned})
+    steps = _steps(rows, "conv_id", "n_convs", "first", "leaf", "total", "owned")
+    below = F.col("total") - F.col("before")
+    nodes = steps.groupBy("mark").agg(
+        F.any_value("above").alias("above"),
+        F.max("depth").alias("depth"),
+        F.min("conv_id").alias("conv_id"),
+        F.sum("n_convs").alias("n_convs"),
+        F.sum(((F.col("length") > depth) & (first <= depth + 1)).cast("long")).alias("n_children"),
+        F.sum("leaf").alias("n_leaves"),
+        F.sum(F.col("n_convs") * below - F.least(below, "owned")).alias("saved_tokens"),
+    )
+    ids = ended.select("mark", "range", "ids").repartition("mark").sortWithinPartitions("mark", "range").select("mark", "ids")
+    return nodes.join(ids.mapInArrow(_digests, "mark binary, ends_sha256 string"), "mark", "left")
 
 
 def prefix_nodes(conversations: DataFrame) -> DataFrame:
@@ -87,28 +137,11 @@ def prefix_nodes(conversations: DataFrame) -> DataFrame:
     """
     spark = conversations.sparkSession
     folder = run_folder(spark, "prefix-trie")
-    ended = _ended(conversations).select(*_COLUMNS, F.size("path").alias("depth"))
-    ended.repartition("depth", F.xxhash64("mark") % 64).write.partitionBy("depth").parquet(f"{folder}/ended")
-    ended = spark.read.schema(f"{_NODE}, depth int").parquet(f"{folder}/ended")
-    deepest = ended.agg(F.max("depth")).first()[0]
-    for depth in range(-1 if deepest is None else deepest, -1, -1):
-        rows = ended.where(F.col("depth") == depth).drop("depth")
-        if depth < deepest:
-            below = spark.read.schema(_NODE).parquet(f"{folder}/nodes/depth={depth + 1}")
-            parents = below.withColumns({"path": F.slice("path", 1, depth), "n_children": F.lit(1).cast("long"), "ends_sha256": F.lit(None).cast("string")})
-            rows = rows.unionByName(parents.withColumn("mark", _last_mark(F.col("path"))))
-        sums = {c: F.sum(c).alias(c) for c in ("n_convs", "n_children", "n_leaves", "saved_tokens")}
-        nodes = rows.groupBy("mark").agg(F.any_value("path").alias("path"), F.min("conv_id").alias("conv_id"), *sums.values(), F.max("ends_sha256").alias("ends_sha256"))
-        own = (F.col("n_convs") - 1) * F.coalesce(F.get("path", F.lit(depth - 1))["size"], F.lit(0)) if depth else F.lit(0)
-        nodes = nodes.withColumns({"n_leaves": F.greatest("n_leaves", F.lit(1)), "saved_tokens": F.col("saved_tokens") + own})
-        nodes.select(*_COLUMNS).write.parquet(f"{folder}/nodes/depth={depth}")
-    if deepest is None:
-        nodes = spark.createDataFrame([], f"{_NODE}, depth int")
-    else:
-        nodes = spark.read.schema(f"{_NODE}, depth int").parquet(f"{folder}/nodes")
+    _ended(conversations).write.parquet(f"{folder}/ended")
+    _summed(spark.read.schema(_ENDED).parquet(f"{folder}/ended")).write.parquet(f"{folder}/nodes")
+    nodes = spark.read.schema(_NODE).parquet(f"{folder}/nodes")
     above = nodes.where("n_children > 0").select(F.col("mark").alias("above"), F.col("conv_id").alias("parent_conv_id"))
-    parent = F.when(F.col("depth") > 0, _last_mark(F.slice("path", F.lit(1), F.greatest(F.col("depth") - 1, F.lit(0)))))
-    return nodes.withColumn("above", parent).join(above, "above", "left").select(
-        "conv_id", F.col("depth").cast("long").alias("depth"), "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+    return nodes.join(above, "above", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
         F.coalesce("ends_sha256", F.lit(hashlib.sha256(b"").hexdigest())).alias("ends_sha256"),
     )

@@ -40,5 +40,20 @@ def test_trie_equals_brute_force(spark):
     assert Counter(map(tuple, prefix_trie.prefix_nodes(table).collect())) == brute_force(rows)
 
 
+def test_long_conversations_take_no_more_jobs(spark):
+    # Made-up turns: conversations that part after more and more common turns, and one that ends on the way of others.
+    common = [("user", f"turn {i}") for i in range(150)]
+    rows = [(i, common[: 15 * i] + [("assistant", f"end {i}")]) for i in range(10)] + [(10, common), (11, common[:70])]
+    context = spark.sparkContext
+    context.setJobGroup("long-conversations", "the trie of long conversations")
+    try:
+        found = prefix_trie.prefix_nodes(spark.createDataFrame(rows, f"conv_id long, turns {TURNS}")).collect()
+    finally:
+        for name in ("spark.jobGroup.id", "spark.job.description"):
+            context.setLocalProperty(name, None)
+    assert Counter(map(tuple, found)) == brute_force(rows)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("long-conversations")) < 50
+
+
 def test_no_conversations_have_no_root(spark):
     assert prefix_trie.prefix_nodes(spark.createDataFrame([], f"conv_id long, turns {TURNS}")).isEmpty()
