@@ -31,13 +31,15 @@ PER_LANGUAGE = 300
 LANDMARKS_PER_LANGUAGE = 60
 RIDGE = 0.01
 ROWS_AT_ONCE = 512
+#: Tasks hold n-gram presence, some 160 KB a text with its scores, for so many texts at a time.
+TEXTS_AT_ONCE = 64
 UNKNOWN = "und"
 
 
 def _presence(block: Block) -> Iterator[tuple[slice, np.ndarray]]:
-    """Rows of a block with their matrix of n-gram presence, some hundred rows at a time."""
-    for a in range(0, len(block.offsets) - 1, ROWS_AT_ONCE):
-        offsets = block.offsets[a : a + ROWS_AT_ONCE + 1]
+    """Rows of a block with their matrix of n-gram presence, ``TEXTS_AT_ONCE`` at a time."""
+    for a in range(0, len(block.offsets) - 1, TEXTS_AT_ONCE):
+        offsets = block.offsets[a : a + TEXTS_AT_ONCE + 1]
         data = block.data[offsets[0] : offsets[-1]].astype(np.uint32)
         row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
         present = np.zeros((len(offsets) - 1, 1 << FEATURE_BITS), bool)
@@ -105,14 +107,12 @@ def identified(documents: DataFrame, languages: list[str], weights: np.ndarray)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            lettered = block.column("has letter").astype(bool)
-            for part, present in _presence(block):
-                value = _unit(present) @ weights
-                best = value.argmax(axis=1)
-                score = np.clip(value[np.arange(len(best)), best], 0, 1).astype(float)
-                own = [block.rows.column(i).slice(part.start, len(best)) for i in range(len(columns))]
-                known = lettered[part]
-                yield pa.record_batch([*own, pa.array(np.where(known, names[best], UNKNOWN), pa.string()), pa.array(np.where(known, score, 0.0))], [*columns, "lang_pred", "score"])
+            known = block.column("has letter").astype(bool)
+            values = (_unit(present) @ weights for _, present in _presence(block))
+            best, score = (np.concatenate(x) for x in zip(*((v.argmax(axis=1), v.max(axis=1)) for v in values)))
+            score = np.clip(score, 0, 1).astype(float)
+            own = block.rows.columns[: len(columns)]
+            yield pa.record_batch([*own, pa.array(np.where(known, names[best], UNKNOWN), pa.string()), pa.array(np.where(known, score, 0.0))], [*columns, "lang_pred", "score"])
 
     schema = T.StructType([*rows.schema.fields, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
     return rows.withColumn("has letter", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))).mapInArrow(run, schema)

@@ -17,6 +17,8 @@ import pyarrow as pa
 
 BLOCK_BYTES = 2 << 20
 BLOCK_ROWS = 1 << 16
+#: Words are hashed a span of about so many bytes at a time, since hashing takes some 40 bytes of memory for each.
+SPAN_BYTES = 1 << 16
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _SPACE = np.zeros(256, bool)
@@ -72,10 +74,18 @@ class Block:
         after = np.concatenate((solid[1:], [False]))
         starts = np.flatnonzero(solid & (~before | edge[:-1]))
         ends = np.flatnonzero(solid & (~after | edge[1:])) + 1
-        powers, inverse = _powers_to(n + 1)
-        sums = np.zeros(n + 1, np.uint64)
-        np.cumsum((self.data.astype(np.uint64) + np.uint64(1)) * powers[:-1], out=sums[1:])
-        return mixed((sums[ends] - sums[starts]) * inverse[starts]), np.searchsorted(self.offsets, starts, side="right") - 1
+        hashes, at = np.empty(len(starts), np.uint64), 0
+        while at < len(starts):
+            # Equal words have equal hashes wherever their span begins.
+            first = starts[at]
+            to = max(int(np.searchsorted(ends, first + SPAN_BYTES, side="right")), at + 1)
+            span, a, b = self.data[first : ends[to - 1]], starts[at:to] - first, ends[at:to] - first
+            powers, inverse = _powers_to(max(len(span), SPAN_BYTES))
+            sums = np.zeros(len(span) + 1, np.uint64)
+            np.cumsum((span.astype(np.uint64) + np.uint64(1)) * powers[: len(span)], out=sums[1:])
+            hashes[at:to] = (sums[b] - sums[a]) * inverse[a]
+            at = to
+        return mixed(hashes), np.searchsorted(self.offsets, starts, side="right") - 1
 
 
 def blocks(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[Block]:
